@@ -210,12 +210,21 @@ def column_value_profile(df: DataFrame) -> DataFrame:
 def approx_distinct_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per column: exact row count and a HyperLogLog++ estimate of distinct non-null values.
 
-    One pass with fixed-size sketches; ``rsd`` is the relative standard
-    deviation of the estimate.
+    Columns are unpivoted to (column, value-as-text) pairs and sketched with
+    one fixed-size HyperLogLog++ per column, merged from per-task partial
+    sketches. One sketch expression keyed by column keeps the aggregation
+    buffer small however many columns there are; ``rsd`` is the relative
+    standard deviation of each estimate.
     """
+    spark = df.sparkSession
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_n")] + [
-        F.approx_count_distinct(F.col(f"`{f.name}`"), rsd).alias(f"_d{i}") for i, f in enumerate(fields)]
-    rows = [F.struct(F.lit(f.name).alias("column_name"), F.col("_n").alias("n_rows"),
-                     F.col(f"_d{i}").cast("bigint").alias("approx_distinct")) for i, f in enumerate(fields)]
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+    parts = [F.struct(F.lit(i + 1).alias("position"), F.col(f"`{f.name}`").cast("string").alias("value"))
+             for i, f in enumerate(fields)]
+    long = df.select(F.explode(F.array(*parts)).alias("_p")).select("_p.*")
+    sketches = long.groupBy("position").agg(F.count(F.lit(1)).alias("n_rows"),
+                                            F.approx_count_distinct("value", rsd).alias("approx_distinct"))
+    names = spark.createDataFrame([(i + 1, f.name) for i, f in enumerate(fields)], "position int, column_name string")
+    n_rows = df.agg(F.count(F.lit(1)).alias("_n"))
+    return (names.join(sketches, "position", "left").crossJoin(F.broadcast(n_rows))
+            .select("column_name", F.col("_n").alias("n_rows"),
+                    F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct")))

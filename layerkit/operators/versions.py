@@ -20,14 +20,18 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
               columns: Sequence[Column | str]) -> DataFrame:
     """One row per ``keys``: the ``columns`` of the row whose ``order`` is greatest.
 
-    ``order`` is compared field by field; rows tied on all of it are
-    interchangeable and any one of them is kept.
+    ``order`` is compared field by field (null lowest); rows tied on all of it
+    are told apart by their ``columns`` in the same way, so the pick never
+    depends on input order and reruns give identical results.
     """
-    payload = F.struct(*[F.col(c) if isinstance(c, str) else c for c in columns])
-    rank = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    names = df.select(*cols).columns
+    ords = [F.col(c) if isinstance(c, str) else c for c in order]
+    ranked = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(ords)],
+                      *[c.alias(f"_p{j}") for j, c in enumerate(cols)])
     return (df.groupBy(*keys)
-              .agg(F.max_by(payload, rank).alias("_latest"))
-              .select(*keys, "_latest.*"))
+              .agg(F.max(ranked).alias("_latest"))
+              .select(*keys, *[F.col(f"_latest._p{j}").alias(n) for j, n in enumerate(names)]))
 
 
 def version_rank(updated_at: str = "updated_at", fetched_at: str = "fetched_at",

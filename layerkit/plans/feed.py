@@ -88,3 +88,31 @@ def partition_value(c: Column | str) -> Column:
     folder: the empty string reads back as null."""
     c = F.col(c) if isinstance(c, str) else c
     return F.when(c != "", c)
+
+
+# -- reference SQL (DuckDB) shared by the jobs' own checks --------------------
+
+# The newest successful load.
+LATEST_SUCCESSFUL_LOAD_SQL = (
+    "SELECT load_id FROM load_runs WHERE status = 'success' ORDER BY started_at DESC, load_id DESC LIMIT 1")
+
+# Silver of the newest successful load as it reads back (empty state as null).
+LATEST_SILVER_SQL = f"""
+SELECT id, name, country, NULLIF(state, '') AS state, city, address_2 AS village, postal_code, street,
+       latitude, longitude, phone, brewery_type, website_url
+FROM brewery_raw WHERE load_id = ({LATEST_SUCCESSFUL_LOAD_SQL})"""
+
+# Ties on every ordering column go to the greatest content, column by column.
+CONTENT_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in [
+    "name", "country", "state", "city", "address_2", "postal_code", "street", "latitude", "longitude", "phone",
+    "brewery_type", "website_url", "updated_at", "load_id", "fetched_at"])
+
+# The current directory: each id's newest version.
+CURRENT_DIRECTORY_SQL = f"""
+SELECT id, name, country, state, city, village, postal_code, street, latitude, longitude, phone,
+       brewery_type, website_url, updated_at, load_id, fetched_at
+FROM (SELECT *, address_2 AS village,
+             row_number() OVER (PARTITION BY id ORDER BY TRY_CAST(updated_at AS TIMESTAMPTZ) DESC NULLS LAST,
+                                fetched_at DESC, load_id DESC, page DESC, {CONTENT_ORDER}) AS rn
+      FROM brewery_raw)
+WHERE rn = 1"""
