@@ -17,7 +17,8 @@ from layerkit.functions.text import as_text, same_value
 
 
 def _comparable(dt: T.DataType) -> bool:
-    return not isinstance(dt, (T.MapType, T.VariantType)) if hasattr(T, "VariantType") else not isinstance(dt, T.MapType)
+    """Whether values of the type can be ordered and compared (maps and variants cannot)."""
+    return not isinstance(dt, (T.MapType, T.VariantType))
 
 
 def null_profile(df: DataFrame) -> DataFrame:

@@ -184,3 +184,19 @@ def test_incremental_merge_restarts_and_reruns_without_change(spark, scratch):
     assert got == {"a": "new", "b": "b"}
     again = merge.merge_loads(spark, rawdf, [1, 2, 3], path)
     assert {r["id"]: r["name"] for r in again.collect()} == got
+
+
+def test_version_history_merged_in_batches_equals_one_batch(spark, data_root, scratch):
+    from layerkit.plans import feed, loads
+
+    raw = feed.raw(spark, f"{data_root}/odd")
+    ids = sorted(r[0] for r in raw.select("load_id").distinct().collect())
+    first = raw.where(F.col("load_id").isin(ids[: len(ids) // 2]))
+    rest = raw.where(~F.col("load_id").isin(ids[: len(ids) // 2]))
+    first_history = loads.merge_versions(None, first)
+    first_history.write.parquet(f"{scratch}/h1")
+    merged = loads.merge_versions(spark.read.parquet(f"{scratch}/h1"), rest)
+    whole = loads.merge_versions(None, raw)
+    cols = SILVER_COLUMNS + ["valid_from", "valid_to", "is_current"]
+    assert sorted(map(tuple, merged.select(*cols).collect()), key=str) == \
+        sorted(map(tuple, whole.select(*cols).collect()), key=str)
