@@ -176,28 +176,33 @@ def rank_partition_keys(df: DataFrame, candidates: Sequence[str], max_share: flo
 def column_value_profile(df: DataFrame) -> DataFrame:
     """Per column: exact distinct count, text lengths and the most frequent value.
 
-    Columns are unpivoted to (column, value) pairs and counted per pair, then
-    per column; both steps are partial aggregations. Timestamps are grouped by
+    Columns are unpivoted to (column, value-as-text) pairs and counted per
+    pair with a hash aggregation (only fixed-size counters per group), then
+    reduced per column over the distinct values. Timestamps are grouped by
     their exact instant and shown in UTC to the second.
     """
+    from layerkit.functions.text import utc_text
+
     spark = df.sparkSession
     parts = []
     for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, T.TimestampType):
-            key = F.unix_micros(c).cast("string")
+            kind, key = "timestamp", F.unix_micros(c).cast("string")
         else:
-            key = c.cast("string")
-        length = F.char_length(c) if isinstance(f.dataType, T.StringType) else F.lit(None).cast("int")
-        parts.append(F.struct(F.lit(i + 1).alias("position"), key.alias("key"),
-                              as_text(c, f.dataType).alias("display"), length.alias("len")))
+            kind, key = ("string" if isinstance(f.dataType, T.StringType) else "other"), c.cast("string")
+        parts.append(F.struct(F.lit(i + 1).alias("position"), F.lit(kind).alias("kind"), key.alias("key")))
     long = df.select(F.explode(F.array(*parts)).alias("_p")).select("_p.*").where(F.col("key").isNotNull())
-    per_value = long.groupBy("position", "key").agg(
-        F.count(F.lit(1)).alias("n"), F.any_value("display").alias("display"), F.any_value("len").alias("len"))
-    per_column = per_value.groupBy("position").agg(
-        F.count(F.lit(1)).alias("n_distinct"),
-        F.min("len").alias("min_length"), F.max("len").alias("max_length"),
-        F.min_by(F.struct("display", "n"), F.struct((-F.col("n")).alias("neg_n"), F.col("display"))).alias("_top"))
+    per_value = long.groupBy("position", "kind", "key").agg(F.count(F.lit(1)).alias("n"))
+    display = F.when(F.col("kind") == "timestamp", utc_text(F.timestamp_micros(F.col("key").cast("long")))) \
+               .otherwise(F.col("key"))
+    length = F.when(F.col("kind") == "string", F.char_length("key"))
+    per_column = (per_value.select("position", "n", display.alias("display"), length.alias("len"))
+                  .groupBy("position").agg(
+                      F.count(F.lit(1)).alias("n_distinct"),
+                      F.min("len").alias("min_length"), F.max("len").alias("max_length"),
+                      F.min_by(F.struct("display", "n"), F.struct((-F.col("n")).alias("neg_n"), F.col("display")))
+                      .alias("_top")))
     names = spark.createDataFrame([(i + 1, f.name) for i, f in enumerate(df.schema.fields)],
                                   "position int, column_name string")
     return (names.join(per_column, "position", "left")
