@@ -33,22 +33,43 @@ def repeated_rows_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "n_ids", "n_ids_multi_version"))
 
 
+# Loads are grouped into blocks of this many microseconds of run start time
+# (one hour). Block order agrees with load order, so running maxima can be
+# taken per block and within a block, and no window ever spans all loads of
+# an id however many loads it appears in.
+LOAD_BLOCK_MICROS = 3_600_000_000
+
+
+def load_order(runs: DataFrame) -> DataFrame:
+    """(load_id, _load_key, _block): run order key and time block of each load."""
+    return runs.select("load_id", feed.load_key().alias("_load_key"),
+                       F.floor(F.unix_micros("started_at") / F.lit(LOAD_BLOCK_MICROS)).alias("_block"))
+
+
 def newest_before(raw: DataFrame, runs: DataFrame) -> DataFrame:
     """Per (id, load): the newest updated_at of that id in earlier loads.
 
-    Loads are ordered by run start, then load id. Rows are first reduced to
-    one per (id, load) (pre-aggregated in each task); the running maximum is a
-    window per id over its loads only.
+    Loads are ordered by run start, then load id (loads missing from the run
+    table first). Rows are first reduced to one per (id, load), pre-aggregated
+    in each task. The running maximum over earlier loads combines two bounded
+    windows: over the id's earlier time blocks, and over its earlier loads
+    within the same block.
     """
     per_load = (raw.select("id", "load_id", F.struct(parse_timestamp("updated_at").alias("ts"),
                                                       F.col("updated_at").alias("text")).alias("_v"))
                 .where(F.col("_v.ts").isNotNull())
                 .groupBy("id", "load_id").agg(F.max("_v").alias("_max")))
-    order = runs.select("load_id", feed.load_key().alias("_load_key"))
-    w = (Window.partitionBy("id").orderBy(F.col("_load_key").asc_nulls_first())
-         .rowsBetween(Window.unboundedPreceding, -1))
-    return (per_load.join(order, "load_id", "left")
-            .select("id", "load_id", F.max("_max").over(w).alias("_newest_before")))
+    x = per_load.join(load_order(runs), "load_id", "left")
+    within = (Window.partitionBy("id", "_block").orderBy(F.col("_load_key").asc_nulls_first())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    x = x.withColumn("_in_block", F.max("_max").over(within))
+    blocks = x.groupBy("id", "_block").agg(F.max("_max").alias("_block_max"))
+    earlier = (Window.partitionBy("id").orderBy(F.col("_block").asc_nulls_first())
+               .rowsBetween(Window.unboundedPreceding, -1))
+    blocks = blocks.select(F.col("id").alias("_bid"), F.col("_block").alias("_bblock"),
+                           F.max("_block_max").over(earlier).alias("_before_block"))
+    j = x.join(blocks, (x["id"] == blocks["_bid"]) & x["_block"].eqNullSafe(blocks["_bblock"]))
+    return j.select("id", "load_id", F.greatest("_in_block", "_before_block").alias("_newest_before"))
 
 
 def late_rows(raw: DataFrame, runs: DataFrame) -> DataFrame:
@@ -90,13 +111,29 @@ def load_snapshots(raw: DataFrame, loads: DataFrame) -> DataFrame:
     return latest_by(rows, ["load_id", "id"], order, [F.struct(*API_FIELDS).alias("_fields")])
 
 
+def previous_loads(loads: DataFrame) -> DataFrame:
+    """(load_id, prev_load_id): each load's predecessor in run order.
+
+    Within a time block the predecessor is the previous load of the block;
+    the first load of a block takes the last load of the nearest earlier
+    block. The only window over all blocks holds one row per block.
+    """
+    o = load_order(loads)
+    in_block = o.select("load_id", "_block", F.lag("load_id").over(
+        Window.partitionBy("_block").orderBy("_load_key")).alias("_prev_in_block"))
+    last = o.groupBy("_block").agg(F.max_by("load_id", "_load_key").alias("_last"))
+    # One row per block: ordering blocks never orders the loads themselves.
+    prev_block = last.select(F.col("_block").alias("_b"), F.lag("_last").over(
+        Window.orderBy(F.col("_block").asc_nulls_first())).alias("_prev_block_last"))
+    j = in_block.join(prev_block, in_block["_block"].eqNullSafe(prev_block["_b"]))
+    return j.select("load_id", F.coalesce("_prev_in_block", "_prev_block_last").alias("prev_load_id"))
+
+
 def load_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Breweries added, removed or changed in each successful load since the previous one."""
     raw = feed.raw(spark, tables_dir)
     ok = feed.successful_loads(feed.load_runs(spark, tables_dir))
-    # One row per successful load; the window orders loads, not records.
-    w = Window.orderBy(F.col("started_at"), F.col("load_id"))
-    pairs = ok.select("load_id", F.lag("load_id").over(w).alias("prev_load_id")).where(F.col("prev_load_id").isNotNull())
+    pairs = previous_loads(ok).where(F.col("prev_load_id").isNotNull())
     snaps = load_snapshots(raw, ok)
     cur = snaps.join(pairs, "load_id").select("load_id", "prev_load_id", "id", F.col("_fields").alias("_cur"))
     prev = (snaps.join(pairs.withColumnRenamed("load_id", "_next").withColumnRenamed("prev_load_id", "load_id"), "load_id")
