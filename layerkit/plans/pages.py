@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,9 +27,17 @@ def bronze_ingest_pages(spark: SparkSession, tables_dir: str, path: str | None =
     landed records as they read back with the declared schema.
     """
     path = (path or new_work_dir(spark, "bronze_pages")).rstrip("/")
-    pages = feed.api_pages(spark, tables_dir)
-    write_json_lines(page_records(pages), f"{path}/records")
-    quarantined_pages(pages).write.mode("overwrite").parquet(f"{path}/quarantine")
+    # Bodies are parsed once: both outputs come from the persisted classification
+    # (spilled to disk when large; lost blocks are recomputed).
+    classified = classify_pages(feed.api_pages(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        records = (classified.where(F.col("reason").isNull())
+                   .select("response_id", "load_id", "fetched_at", F.inline("records")).select(*BRONZE_PAGE_COLUMNS))
+        write_json_lines(records, f"{path}/records")
+        (classified.where(F.col("reason").isNotNull()).select("response_id", "load_id", "page", "status", "reason")
+         .write.mode("overwrite").parquet(f"{path}/quarantine"))
+    finally:
+        classified.unpersist()
     return read_json(spark, f"{path}/records", schema=BRONZE_PAGE_SCHEMA, mode="FAILFAST").select(*BRONZE_PAGE_COLUMNS)
 
 
