@@ -65,22 +65,30 @@ def same_type_pairs(df: DataFrame, columns: Sequence[str] | None = None) -> list
 def redundant_columns(df: DataFrame, pairs: Sequence[tuple[str, str]] | None = None) -> DataFrame:
     """Per pair: n_rows, n_equal (equal or both null) and whether they always agree.
 
-    All pairs are counted in one aggregation. The number of pairs grows with
-    the square of the column count, so pass explicit ``pairs`` for wide tables.
+    One scan computes every pair: each row yields one (pair, equal) flag per
+    pair, which feeds a hash aggregation keyed by the pair number inside the
+    same generated code, so nothing is materialised and each task ships one
+    counter per pair. (A single aggregation with one counter per pair would
+    pass Spark's field limit for generated code and run interpreted.) The
+    number of pairs grows with the square of the column count; pass explicit
+    ``pairs`` for wide tables.
     """
     pairs = list(pairs) if pairs is not None else same_type_pairs(df)
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, (a, b) in enumerate(pairs):
-        aggs.append(F.count_if(same_value(F.col(f"`{a}`"), F.col(f"`{b}`"))).alias(f"_e{i}"))
-    totals = df.agg(*aggs)
-    rows = [F.struct(F.lit(a).alias("left_column"), F.lit(b).alias("right_column"),
-                     F.col("_n").alias("n_rows"), F.col(f"_e{i}").alias("n_equal"))
-            for i, (a, b) in enumerate(pairs)]
-    if not rows:
-        schema = "left_column string, right_column string, n_rows bigint, n_equal bigint, redundant boolean"
-        return df.sparkSession.createDataFrame([], schema)
-    return (totals.select(F.inline(F.array(*rows)))
-            .withColumn("redundant", F.col("n_equal") == F.col("n_rows")))
+    spark = df.sparkSession
+    schema = "left_column string, right_column string, n_rows bigint, n_equal bigint, redundant boolean"
+    if not pairs:
+        return spark.createDataFrame([], schema)
+    flags = F.array(*[same_value(F.col(f"`{a}`"), F.col(f"`{b}`")) for a, b in pairs])
+    counts = (df.select(F.posexplode(flags).alias("pair", "eq"))
+              .groupBy("pair").agg(F.count(F.lit(1)).alias("_n"), F.count_if("eq").alias("_e")))
+    names = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)],
+                                  "pair int, left_column string, right_column string")
+    return (names.join(counts, "pair", "left")
+            .select("pair", "left_column", "right_column",
+                    F.coalesce("_n", F.lit(0)).cast("bigint").alias("n_rows"),
+                    F.coalesce("_e", F.lit(0)).cast("bigint").alias("n_equal"))
+            .withColumn("redundant", F.col("n_equal") == F.col("n_rows"))
+            .orderBy("pair").drop("pair"))
 
 
 def prune_plan(df: DataFrame, columns: Sequence[str] | None = None,

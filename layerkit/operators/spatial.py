@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerkit.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_xyz
+from layerkit.workspace import checkpointed
 
 _OFFSETS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
 
@@ -63,7 +64,9 @@ def nearest_neighbours(points: DataFrame, max_km: float, id_col: str = "id", lat
     coarse ones.
     """
     pts = points.select(F.col(id_col).alias("id"), F.col(lat).alias("lat"), F.col(lon).alias("lon"))
-    pos = positions(pts)
+    # Every grid level reads the positions: checkpoint them once instead of
+    # recomputing the input per level.
+    pos = checkpointed(positions(pts))
     # Positions holding several points: the neighbour is the smallest other id there.
     stacked = (pts.join(pos.where(F.col("n") > 1), ["lat", "lon"])
                .select("id", F.when(F.col("id") == F.col("first_id"), F.col("second_id"))
@@ -97,7 +100,7 @@ def proximity_links(points: DataFrame, within_km: float, id_col: str = "id", lat
     positions in adjacent cubes are compared once per pair.
     """
     pts = points.select(F.col(id_col).alias("id"), F.col(lat).alias("lat"), F.col(lon).alias("lon"))
-    pos = positions(pts)
+    pos = checkpointed(positions(pts))
     same = (pts.join(pos.select("lat", "lon", "first_id"), ["lat", "lon"])
             .where(F.col("id") != F.col("first_id")).select(F.col("id").alias("src"), F.col("first_id").alias("dst")))
     reps = pos.select("lat", "lon", F.col("first_id").alias("pid"))

@@ -9,6 +9,7 @@ from layerkit.operators.components import connected_components, key_links
 from layerkit.operators.spatial import nearest_neighbours, proximity_links
 from layerkit.plans import feed
 from layerkit.plans.directory import coordinates, phones, websites
+from layerkit.workspace import checkpointed
 
 
 def valid_points(d: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def brewery_chain_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     Phones count when they have at least 10 digits. Only groups of two or more
     are listed; ``group_id`` is the group's smallest id.
     """
-    d = feed.directory(spark, tables_dir).cache()
+    d = checkpointed(feed.directory(spark, tables_dir))
     domain_links = key_links(websites(d), "id", "domain")
     p = phones(d)
     phone_links = key_links(p.where(F.length("phone_digits") >= 10), "id", "phone_digits")
@@ -47,7 +48,7 @@ def nearby_brewery_clusters(spark: SparkSession, tables_dir: str, within_km: flo
     Every point is listed; a point with no neighbour is a cluster of one.
     ``cluster_id`` is the cluster's smallest id.
     """
-    pts = valid_points(feed.directory(spark, tables_dir)).cache()
+    pts = checkpointed(valid_points(feed.directory(spark, tables_dir)))
     labels = connected_components(proximity_links(pts, within_km))
     assigned = (pts.select("id").join(labels.withColumnRenamed("node", "id"), "id", "left")
                 .select("id", F.coalesce("component", "id").alias("cluster_id")))

@@ -19,6 +19,7 @@ from layerkit.functions.contact import zip5
 from layerkit.functions.text import parse_timestamp, squash_space
 from layerkit.operators.components import connected_components, key_links
 from layerkit.plans import feed
+from layerkit.workspace import checkpointed
 
 MERGED_COLUMNS = ["name", "street", "city", "state", "postal_code", "phone", "website_url", "brewery_type"]
 
@@ -64,7 +65,7 @@ def merge_groups(d: DataFrame, groups: DataFrame) -> DataFrame:
 
 def fuzzy_duplicate_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids that match another entry, each with its group id, size and merged record."""
-    d = feed.directory(spark, tables_dir).cache()
-    groups = duplicate_groups(d).cache()
+    d = checkpointed(feed.directory(spark, tables_dir))
+    groups = checkpointed(duplicate_groups(d))
     merged = merge_groups(d, groups)
     return groups.join(merged, "match_id").select("id", "match_id", "group_size", *MERGED_COLUMNS)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from layerkit.functions.contact import url_domain
 from layerkit.functions.text import strip_space
 from layerkit.plans import feed
+from layerkit.workspace import checkpointed
 
 # Separators between words: anything that is not a letter or a digit.
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
@@ -87,7 +88,7 @@ def brewery_type_from_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``filled_type`` is the known type (trimmed, lower-cased) when there is
     one, else the prediction; ``type_source`` says which.
     """
-    rows = type_terms(feed.directory(spark, tables_dir)).cache()
+    rows = checkpointed(type_terms(feed.directory(spark, tables_dir)))
     model = fit_type_model(rows)
     p = predict(model, rows)
     return p.select("id", "name", "brewery_type", "predicted_type", "confidence",
@@ -98,10 +99,8 @@ def brewery_type_from_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 def type_model_accuracy(spark: SparkSession, tables_dir: str, test_fraction: float = 0.2,
                         seed: int = 7) -> DataFrame:
     """Held-out accuracy of the type model next to the majority-type rate."""
-    rows = type_terms(feed.directory(spark, tables_dir)).where(F.col("label_type").isNotNull())
+    rows = checkpointed(type_terms(feed.directory(spark, tables_dir)).where(F.col("label_type").isNotNull()))
     train, test = rows.randomSplit([1 - test_fraction, test_fraction], seed=seed)
-    train = train.cache()
-    test = test.cache()
     p = predict(fit_type_model(train), test)
     majority = train.groupBy("label_type").count().orderBy(F.col("count").desc(), "label_type").first()
     top = majority["label_type"] if majority else None

@@ -200,3 +200,14 @@ def test_version_history_merged_in_batches_equals_one_batch(spark, data_root, sc
     cols = SILVER_COLUMNS + ["valid_from", "valid_to", "is_current"]
     assert sorted(map(tuple, merged.select(*cols).collect()), key=str) == \
         sorted(map(tuple, whole.select(*cols).collect()), key=str)
+
+
+def test_inferred_schema_lists_fields_alphabetically(spark, scratch):
+    from layerkit.operators.inspect import describe_schema
+
+    with open(f"{scratch}/array.json", "w") as f:
+        f.write('[{"state": "Ohio", "id": "a", "address_3": null}, {"id": "b", "name": "B"}]')
+    schema = describe_schema(spark, read_json(spark, f"{scratch}/array.json")).collect()
+    assert [(r["position"], r["column_name"], r["data_type"], r["nullable"]) for r in schema] == [
+        (1, "address_3", "string", True), (2, "id", "string", True), (3, "name", "string", True),
+        (4, "state", "string", True)]
