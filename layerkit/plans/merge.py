@@ -1,9 +1,12 @@
-"""Incremental upsert of loads into the current directory.
-
-Loads are merged in run order. Each merge writes a new version of the
-directory and then records the load in a ledger, so a restart resumes after
-the last recorded load and re-merging a load changes nothing (merging is an
-idempotent maximum per id).
+"""Incremental upsert of loads into the current directory (merge on read).
+
+Loads are merged in run order. Merging a load writes only that load's newest
+row per id as a delta and records the load in a ledger; the directory is the
+base plus its deltas, reduced by the same newest-version order. Every
+``compact_every`` deltas are folded into a new base. So a merge costs as
+much as its load, not as much as the directory; a restart resumes after the
+last recorded load; and merging a load again changes nothing, because the
+newest version wins whatever the order or number of merges.
 """
 
 from __future__ import annotations
@@ -19,13 +22,13 @@ from layerkit.workspace import new_work_dir
 
 # The directory on disk keeps the page so later merges can break ties.
 STORED_COLUMNS = feed.DIRECTORY_COLUMNS + ["page"]
-LEDGER_SCHEMA = "seq int, load_id bigint, version string"
+LEDGER_SCHEMA = "seq int, load_id bigint, kind string, path string"
 
 
 def merge_rows(current: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """Upsert rows into a stored directory: new ids are inserted, and an id's
-    row is replaced only by a newer version (updated_at, fetched_at, load_id,
-    page)."""
+    """Upsert raw rows into stored directory rows: new ids are inserted, and an
+    id's row is replaced only by a newer version (updated_at, fetched_at,
+    load_id, page)."""
     incoming = rows.select(*[F.col(s).alias(a) for s, a in SILVER_PROJECTION], "updated_at", "load_id",
                            "fetched_at", "page")
     if current is not None:
@@ -34,40 +37,83 @@ def merge_rows(current: DataFrame | None, rows: DataFrame) -> DataFrame:
     return latest_by(incoming, ["id"], version_rank(), payload).select(*STORED_COLUMNS)
 
 
-def _read_ledger(spark: SparkSession, path: str):
+def _reduce_stored(stored: DataFrame) -> DataFrame:
+    payload = [c for c in STORED_COLUMNS if c != "id"]
+    return latest_by(stored, ["id"], version_rank(), payload).select(*STORED_COLUMNS)
+
+
+def read_ledger(spark: SparkSession, path: str) -> list:
     try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(f"{path}/ledger").orderBy("seq").collect()
+        return spark.read.schema(LEDGER_SCHEMA).parquet(f"{path}/ledger").orderBy("seq", "load_id").collect()
     except AnalysisException:
         return []
 
 
+def _live_paths(ledger: list) -> list[str]:
+    """The newest base and the deltas recorded after it."""
+    bases = [r for r in ledger if r["kind"] == "base"]
+    base_seq = bases[-1]["seq"] if bases else 0
+    paths = [bases[-1]["path"]] if bases else []
+    paths += sorted({r["path"] for r in ledger if r["kind"] == "delta" and r["seq"] > base_seq})
+    return paths
+
+
+def read_directory(spark: SparkSession, path: str) -> DataFrame:
+    """The current directory held at ``path``: base and deltas, newest version per id."""
+    paths = _live_paths(read_ledger(spark, path))
+    if not paths:
+        raise ValueError(f"no directory has been merged at {path}")
+    stored = spark.read.parquet(*paths)
+    return _reduce_stored(stored).select(*feed.DIRECTORY_COLUMNS)
+
+
+def _append_ledger(spark: SparkSession, path: str, entries: list[tuple]) -> None:
+    spark.createDataFrame(entries, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/ledger")
+
+
+def compact(spark: SparkSession, path: str) -> None:
+    """Fold the deltas into a new base version of the directory."""
+    ledger = read_ledger(spark, path)
+    paths = _live_paths(ledger)
+    if len(paths) <= 1:
+        return
+    seq = max(r["seq"] for r in ledger) + 1
+    base = f"{path}/base-{seq:06d}"
+    _reduce_stored(spark.read.parquet(*paths)).write.mode("overwrite").parquet(base)
+    _append_ledger(spark, path, [(seq, None, "base", base)])
+
+
 def merge_loads(spark: SparkSession, raw: DataFrame, load_order: list[int], path: str,
-                loads_per_merge: int = 1) -> DataFrame:
-    """Merge the loads of ``load_order`` into the directory stored at ``path``.
+                loads_per_merge: int = 1, compact_every: int = 16) -> DataFrame:
+    """Merge the loads of ``load_order`` into the directory held at ``path``.
 
     Loads already in the ledger are skipped, so calling this again after a
-    stop continues where it left off. ``loads_per_merge`` merges several loads
-    per write; the result is the same because the newest version wins either
-    way.
+    stop continues where it left off. Each merge writes one delta (the
+    newest row per id of ``loads_per_merge`` loads); every ``compact_every``
+    deltas, and at the end, deltas are folded into a new base.
     """
-    ledger = _read_ledger(spark, path)
-    merged = {r["load_id"] for r in ledger}
-    seq = ledger[-1]["seq"] if ledger else 0
-    version = ledger[-1]["version"] if ledger else None
+    ledger = read_ledger(spark, path)
+    merged = {r["load_id"] for r in ledger if r["kind"] == "delta"}
+    seq = max((r["seq"] for r in ledger), default=0)
+    pending = len(_live_paths(ledger)) - (1 if any(r["kind"] == "base" for r in ledger) else 0)
     todo = [l for l in load_order if l not in merged]
     for start in range(0, len(todo), loads_per_merge):
         batch = todo[start:start + loads_per_merge]
-        current = spark.read.parquet(version) if version else None
-        rows = raw.where(F.col("load_id").isin(batch))
         seq += 1
-        version = f"{path}/v{seq:06d}"
-        merge_rows(current, rows).write.mode("overwrite").parquet(version)
-        spark.createDataFrame([(seq, l, version) for l in batch], LEDGER_SCHEMA) \
-            .write.mode("append").parquet(f"{path}/ledger")
-    if version is None:
-        return spark.createDataFrame([], raw.select(*[F.col(s).alias(a) for s, a in SILVER_PROJECTION],
-                                                   "updated_at", "load_id", "fetched_at").schema)
-    return spark.read.parquet(version).select(*feed.DIRECTORY_COLUMNS)
+        delta = f"{path}/delta-{seq:06d}"
+        merge_rows(None, raw.where(F.col("load_id").isin(batch))).write.mode("overwrite").parquet(delta)
+        _append_ledger(spark, path, [(seq, l, "delta", delta) for l in batch])
+        pending += 1
+        if pending >= compact_every:
+            compact(spark, path)
+            seq += 1
+            pending = 0
+    if pending:
+        compact(spark, path)
+    if not _live_paths(read_ledger(spark, path)):
+        schema = merge_rows(None, raw).select(*feed.DIRECTORY_COLUMNS).schema
+        return spark.createDataFrame([], schema)
+    return read_directory(spark, path)
 
 
 def run_order(spark: SparkSession, tables_dir: str) -> list[int]:

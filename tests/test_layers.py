@@ -211,3 +211,18 @@ def test_inferred_schema_lists_fields_alphabetically(spark, scratch):
     assert [(r["position"], r["column_name"], r["data_type"], r["nullable"]) for r in schema] == [
         (1, "address_3", "string", True), (2, "id", "string", True), (3, "name", "string", True),
         (4, "state", "string", True)]
+
+
+def test_incremental_merge_with_compaction_equals_batch_directory(spark, data_root, scratch):
+    from layerkit.plans import feed
+
+    d = f"{data_root}/odd"
+    raw = feed.raw(spark, d)
+    order = merge.run_order(spark, d)
+    half = order[: len(order) // 2]
+    merge.merge_loads(spark, raw, half, f"{scratch}/dir", compact_every=2)
+    # a restart, and a load merged again out of order, change nothing
+    merge.merge_loads(spark, raw, order + [order[0]], f"{scratch}/dir", compact_every=2)
+    got = merge.read_directory(spark, f"{scratch}/dir")
+    want = feed.current_directory(raw)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
