@@ -16,7 +16,7 @@ from layerkit.operators.aggregate import count_by
 from layerkit.operators.inspect import preview
 from layerkit.operators.joins import broadcast_if_small, with_totals
 from layerkit.plans import feed
-from layerkit.sources.parquet_files import write_partitioned
+from layerkit.sources.parquet_files import read_partitioned, write_partitioned
 from layerkit.workspace import new_work_dir
 
 # Brewery types with a column of their own in the per-state pivot.
@@ -34,9 +34,9 @@ def silver_current_directory(spark: SparkSession, tables_dir: str, path: str | N
     itself keeps its exact text (an empty state stays empty).
     """
     path = path or new_work_dir(spark, "current_directory")
-    d = feed.directory(spark, tables_dir)
-    write_partitioned(d.withColumn("state_partition", F.col("state")), path, ["state_partition"])
-    return spark.read.parquet(path).select(*feed.DIRECTORY_COLUMNS)
+    d = feed.directory(spark, tables_dir).withColumn("state_partition", F.col("state"))
+    write_partitioned(d, path, ["state_partition"])
+    return read_partitioned(spark, path, d.schema).select(*feed.DIRECTORY_COLUMNS)
 
 
 def current_counts_by_country_state_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -271,7 +271,7 @@ def silver_standardized(spark: SparkSession, tables_dir: str, path: str | None =
         F.when(ok, F.col("latitude_value")).alias("latitude"), F.when(ok, F.col("longitude_value")).alias("longitude"),
         contact.national_number("phone").alias("phone"))
     write_partitioned(clean, f"{path}/directory", ["state"])
-    return spark.read.parquet(f"{path}/directory").select(*clean.columns)
+    return read_partitioned(spark, f"{path}/directory", clean.schema)
 
 
 # -- spelling and duplicates ------------------------------------------------
