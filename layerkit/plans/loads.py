@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerkit.functions.text import parse_timestamp, utc_date
-from layerkit.operators.versions import latest_by, version_history, version_rank
+from layerkit.operators.versions import latest_by, version_history
 from layerkit.plans import feed
 from layerkit.sources.schemas import API_FIELDS, RAW_COLUMNS, SILVER_COLUMNS, SILVER_PROJECTION
 from layerkit.workspace import new_work_dir

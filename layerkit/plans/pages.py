@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layerkit.plans import feed
-from layerkit.sources.api_pages import classify_pages, page_records, quarantined_pages
+from layerkit.sources.api_pages import classify_pages, quarantined_pages
 from layerkit.sources.json_files import read_json, write_json_lines
 from layerkit.sources.schemas import RECORD_FIELDS, RECORD_SCHEMA
 from layerkit.workspace import new_work_dir

@@ -15,7 +15,7 @@ from layerkit.operators.versions import version_rank
 from layerkit.plans import feed
 from layerkit.plans.pages import BRONZE_PAGE_COLUMNS, QUARANTINED_RESPONSES_SQL
 from layerkit.sources.api_pages import classify_pages
-from layerkit.sources.schemas import API_PAGES_SCHEMA, RAW_SCHEMA, RECORD_FIELDS, SILVER_PROJECTION
+from layerkit.sources.schemas import API_PAGES_SCHEMA, RAW_SCHEMA, SILVER_PROJECTION
 from layerkit.streaming.sinks import batch_folder_writer, latest_per_key, read_batches, run_until_caught_up
 from layerkit.workspace import new_work_dir
 

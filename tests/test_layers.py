@@ -13,9 +13,9 @@ from layerkit.operators.transform import project
 from layerkit.plans import layers, merge
 from layerkit.plans.layers import PageValidationError
 from layerkit.sources.jdbc import embedded_database_url
-from layerkit.sources.json_files import read_json, write_json_lines
-from layerkit.sources.parquet_files import read_partitioned, write_partitioned
-from layerkit.sources.schemas import RECORD_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, TABLE_SCHEMAS
+from layerkit.sources.json_files import read_json
+from layerkit.sources.parquet_files import write_partitioned
+from layerkit.sources.schemas import RECORD_SCHEMA, SILVER_COLUMNS, TABLE_SCHEMAS
 from tests.tables import T0, page_row, raw_row, run_row, write_tables
 
 

@@ -3,8 +3,6 @@
 import itertools
 from collections import defaultdict
 
-from pyspark.sql import functions as F
-
 from layerkit.plans import feed, matching, type_model
 from tests.tables import raw_row, run_row, T0, write_tables
 from tests.test_links import UnionFind

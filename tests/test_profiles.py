@@ -5,11 +5,9 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from layerkit.functions.text import parse_timestamp
-from layerkit.operators import profiling
 from layerkit.plans import feed, pages, raw_profile
 from layerkit.sources.schemas import API_FIELDS
 from tests.test_api_pages import brute_force

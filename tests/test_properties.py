@@ -5,7 +5,6 @@ import datetime as dt
 
 from hypothesis import given, settings, HealthCheck
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from layerkit.functions.text import equal_flag
 from layerkit.operators.aggregate import count_by
