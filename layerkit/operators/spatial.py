@@ -52,16 +52,43 @@ def candidate_pairs(query: DataFrame, target: DataFrame, lat: str, lon: str, sid
     return q.join(t, ["_cx", "_cy", "_cz"]).drop("_cx", "_cy", "_cz")
 
 
+def neighbourhood_sizes(pos: DataFrame, side_km: float) -> DataFrame:
+    """Per cube (``_cx``, ``_cy``, ``_cz``): the positions in it and its 26 neighbours.
+
+    Two small aggregations over cubes; no pair of points is formed.
+    """
+    cx, cy, cz = _cells(pos, "lat", "lon", side_km)
+    counts = pos.groupBy(cx.alias("_x"), cy.alias("_y"), cz.alias("_z")).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(k).alias("k"))
+                        for i, j, k in _OFFSETS])
+    spread = counts.select("_x", "_y", "_z", "_n", F.explode(offsets).alias("_o"))
+    return (spread.groupBy((F.col("_x") + F.col("_o.i")).alias("_cx"), (F.col("_y") + F.col("_o.j")).alias("_cy"),
+                           (F.col("_z") + F.col("_o.k")).alias("_cz"))
+            .agg(F.sum("_n").alias("_around")))
+
+
+def _closest(pending: DataFrame, target: DataFrame, side: float, max_km: float) -> DataFrame:
+    """Per pending position: the nearest other position within ``min(side, max_km)``."""
+    pairs = candidate_pairs(pending, target, "lat", "lon", side).where(F.col("pid") != F.col("t_pid"))
+    d = haversine_km("lat", "lon", "t_lat", "t_lon")
+    return (pairs.select("pid", d.alias("dist"), F.col("t_pid").alias("nid"))
+            .where(F.col("dist") <= min(side, max_km))
+            .groupBy("pid").agg(F.min(F.struct("dist", "nid")).alias("_b"))
+            .select("pid", F.col("_b.nid").alias("neighbor_id"), F.col("_b.dist").alias("distance_km")))
+
+
 def nearest_neighbours(points: DataFrame, max_km: float, id_col: str = "id", lat: str = "lat",
-                       lon: str = "lon", levels_km: Sequence[float] = (1.0, 10.0)) -> DataFrame:
+                       lon: str = "lon", levels_km: Sequence[float] = (1.0, 10.0),
+                       direct_budget: int = 2000) -> DataFrame:
     """For each point, the nearest other point within ``max_km`` (ties: smallest id).
 
     Returns (id, neighbor_id, distance_km). Points sharing a position are each
-    other's neighbours at distance 0. Other points are searched on grids of
-    growing cube size (``levels_km``, then ``max_km``); a point whose best
-    match at one level lies within that level's cube side is final, so dense
-    areas are resolved on fine grids and only isolated points reach the
-    coarse ones.
+    other's neighbours at distance 0. Other points compare with the positions
+    in the 27 cubes of side ``max_km`` around them, unless those hold more than
+    ``direct_budget`` positions: such points in dense areas are first searched
+    on finer grids (``levels_km``), where a match within the cube side is
+    final, and only the rest reach the coarse grid. So the number of pairs per
+    point stays small in cities while sparse areas take one pass.
     """
     pts = points.select(F.col(id_col).alias("id"), F.col(lat).alias("lat"), F.col(lon).alias("lon"))
     # Every grid level reads the positions: checkpoint them once instead of
@@ -74,21 +101,26 @@ def nearest_neighbours(points: DataFrame, max_km: float, id_col: str = "id", lat
                        F.lit(0.0).alias("distance_km")))
     # Other positions search all positions, each represented by its smallest id.
     target = pos.select("lat", "lon", F.col("first_id").alias("pid"))
-    pending = pos.where(F.col("n") == 1).select("lat", "lon", F.col("first_id").alias("pid"))
+    single = pos.where(F.col("n") == 1).select("lat", "lon", F.col("first_id").alias("pid"))
+    dense_cells = neighbourhood_sizes(pos, max_km).where(F.col("_around") > direct_budget).select(
+        "_cx", "_cy", "_cz")
+    dense = dense_cells.limit(1).count() > 0
+    if dense:
+        cx, cy, cz = _cells(single, "lat", "lon", max_km)
+        keyed = single.select("*", cx.alias("_cx"), cy.alias("_cy"), cz.alias("_cz"))
+        direct = keyed.join(dense_cells, ["_cx", "_cy", "_cz"], "left_anti").select("lat", "lon", "pid")
+        pending = keyed.join(dense_cells, ["_cx", "_cy", "_cz"], "left_semi").select("lat", "lon", "pid")
+    else:
+        direct, pending = single, single.limit(0)
     found = []
-    sides = sorted({s for s in levels_km if s < max_km}) + [max_km]
-    for side in sides:
-        pairs = candidate_pairs(pending, target, "lat", "lon", side).where(F.col("pid") != F.col("t_pid"))
-        d = haversine_km("lat", "lon", "t_lat", "t_lon")
-        best = (pairs.select("pid", d.alias("dist"), F.col("t_pid").alias("nid"))
-                .where(F.col("dist") <= min(side, max_km))
-                .groupBy("pid").agg(F.min(F.struct("dist", "nid")).alias("_b")))
-        found.append(best.select(F.col("pid").alias("id"), F.col("_b.nid").alias("neighbor_id"),
-                                 F.col("_b.dist").alias("distance_km")))
+    for side in sorted({s for s in levels_km if s < max_km}) if dense else []:
+        best = _closest(pending, target, side, max_km)
+        found.append(best)
         pending = pending.join(best.select("pid"), "pid", "left_anti")
+    found.append(_closest(direct.unionByName(pending), target, max_km, max_km))
     out = stacked
     for f in found:
-        out = out.unionByName(f)
+        out = out.unionByName(f.withColumnRenamed("pid", "id"))
     return out
 
 

@@ -88,7 +88,12 @@ def _points(spark, tables_dir):
     return ids, lat, lon
 
 
-def test_nearest_brewery_matches_brute_force(spark, odd):
+@pytest.mark.parametrize("budget", [None, 0])
+def test_nearest_brewery_matches_brute_force(spark, odd, budget):
+    """Default settings take one coarse pass here; budget 0 sends every point
+    through the fine grids first."""
+    from layerkit.operators.spatial import nearest_neighbours
+
     ids, lat, lon = _points(spark, odd)
     want = {}
     for i in range(len(ids)):
@@ -98,7 +103,11 @@ def test_nearest_brewery_matches_brute_force(spark, odd):
         if len(ok):
             best = min(ok, key=lambda j: (d[j], ids[j]))
             want[ids[i]] = (ids[best], d[best])
-    got = {r["id"]: (r["neighbor_id"], r["distance_km"]) for r in links.nearest_brewery(spark, odd).collect()}
+    if budget is None:
+        result = links.nearest_brewery(spark, odd)
+    else:
+        result = nearest_neighbours(links.valid_points(feed.directory(spark, odd)), 50.0, direct_budget=budget)
+    got = {r["id"]: (r["neighbor_id"], r["distance_km"]) for r in result.collect()}
     assert set(got) == set(want)
     for k, (nid, dist) in want.items():
         assert got[k][1] == pytest.approx(dist, abs=1e-9)
