@@ -9,17 +9,56 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def batch_folder_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
+def batch_folder_writer(path: str, fmt: str = "parquet", keys: Sequence[str] | None = None,
+                        columns: Sequence[str] | None = None,
+                        compact_every: int = 0) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch to ``<path>/batch_id=<n>``.
 
     Overwriting the batch's own folder makes a replay after a failure
-    idempotent: the same batch id always carries the same input.
+    idempotent: the same batch id always carries the same input. With
+    ``compact_every`` (and the ``keys`` and ``columns`` of a changelog), every
+    that many batches the newest entry per key so far is written to
+    ``<path>_compacted/upto=<n>``, so readers skip the older batch folders;
+    nothing is deleted.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").format(fmt).save(f"{path}/batch_id={batch_id}")
+        if compact_every and keys and batch_id > 0 and batch_id % compact_every == 0:
+            compact_changelog(batch.sparkSession, path, keys, columns, upto=batch_id)
     return write
 
 
+def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str],
+                      upto: int) -> None:
+    """Write the newest entry per key over batches up to ``upto`` as a compacted base."""
+    entries = read_changelog(spark, path, batch_limit=upto)
+    (latest_per_key(entries, keys, columns).withColumn("batch_id", F.lit(upto).cast("long"))
+     .write.mode("overwrite").parquet(f"{path}_compacted/upto={upto}"))
+
+
+def read_changelog(spark: SparkSession, path: str, batch_limit: int | None = None) -> DataFrame:
+    """Changelog entries: the newest compacted base plus the batches after it.
+
+    ``batch_limit`` ignores batches after that id.
+    """
+    from pyspark.sql.utils import AnalysisException
+
+    batches = spark.read.parquet(path)
+    if batch_limit is not None:
+        batches = batches.where(F.col("batch_id") <= batch_limit)
+    try:
+        bases = spark.read.parquet(f"{path}_compacted")
+    except AnalysisException:
+        return batches
+    if batch_limit is not None:
+        bases = bases.where(F.col("upto") <= batch_limit)
+    newest = bases.agg(F.max("upto")).first()[0]
+    if newest is None:
+        return batches
+    base = bases.where(F.col("upto") == newest).drop("upto")
+    return base.unionByName(batches.where(F.col("batch_id") > newest))
+
+
 def run_until_caught_up(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
                         output_mode: str = "append", name: str | None = None) -> StreamingQuery:
     """Process everything available now, then stop; progress is kept in ``checkpoint``."""
@@ -34,15 +73,6 @@ def run_until_caught_up(stream: DataFrame, write: Callable[[DataFrame, int], Non
     return query
 
 
-def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """All micro-batch folders of a sink, with their ``batch_id``."""
-    reader = spark.read
-    if schema is not None:
-        from pyspark.sql import types as T
-        reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())]))
-    return reader.parquet(path)
-
-
 def latest_per_key(batches: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Each key's entry from its newest micro-batch (the state after the last update)."""
     newest = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in columns])).alias("_v")
