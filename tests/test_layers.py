@@ -226,3 +226,13 @@ def test_incremental_merge_with_compaction_equals_batch_directory(spark, data_ro
     got = merge.read_directory(spark, f"{scratch}/dir")
     want = feed.current_directory(raw)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_silver_file_layout_accounts_for_every_row(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    layout = layers.silver_file_layout(spark, d).collect()
+    silver = layers.silver_build(spark, d)
+    assert sum(r["n_rows"] for r in layout) == silver.count()
+    assert {r["state"] for r in layout} == {r["state"] for r in silver.select("state").distinct().collect()}
+    # the write is rebalanced on the state, so each state lands in few files
+    assert all(1 <= r["n_files"] <= 2 and r["min_file_bytes"] > 0 for r in layout)
