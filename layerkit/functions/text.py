@@ -61,9 +61,26 @@ def utc_date(ts: ColumnOrName) -> Column:
 
 
 def utc_text(ts: ColumnOrName) -> Column:
-    """An instant as 'YYYY-MM-DD HH:MM:SS' in UTC, whatever the session time zone."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-    return F.date_format(wall, "yyyy-MM-dd HH:mm:ss")
+    """An instant as 'YYYY-MM-DD HH:MM:SS' in UTC, whatever the session time zone.
+
+    Built from the instant's seconds since the epoch, never from a local wall
+    clock, so daylight-saving gaps and overlaps of the session zone cannot
+    shift it.
+    """
+    secs = F.floor(F.unix_micros(_col(ts)) / F.lit(1_000_000))
+    days = F.floor(secs / F.lit(86_400))
+    sod = secs - days * F.lit(86_400)
+
+    def two(v):
+        return F.lpad(v.cast("string"), 2, "0")
+
+    return F.concat(F.date_from_unix_date(days.cast("int")).cast("string"), F.lit(" "),
+                    two(F.floor(sod / 3600)), F.lit(":"), two(F.floor(sod % 3600 / 60)), F.lit(":"), two(sod % 60))
+
+
+def days_before(later: ColumnOrName, earlier: ColumnOrName) -> Column:
+    """Exact days (24-hour periods) from ``earlier`` to ``later``, as a double."""
+    return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(86_400_000_000.0)
 
 
 def as_text(c: ColumnOrName, data_type) -> Column:

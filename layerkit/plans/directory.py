@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerkit.functions import contact, geo
-from layerkit.functions.text import fold_case, parse_timestamp, squash_space, strip_space
+from layerkit.functions.text import days_before, fold_case, parse_timestamp, squash_space, strip_space
 from layerkit.operators.aggregate import count_by
 from layerkit.operators.inspect import preview
 from layerkit.operators.joins import broadcast_if_small, with_totals
@@ -107,7 +107,7 @@ def freshness_by_state(spark: SparkSession, tables_dir: str, stale_days: int = 3
     more than ``stale_days`` before the directory's latest fetch."""
     d = feed.directory(spark, tables_dir).withColumn("_upd", parse_timestamp("updated_at"))
     last = d.agg(F.max("fetched_at").alias("_last_fetch_all"))
-    stale = F.col("_upd") < F.col("_last_fetch_all") - F.make_interval(days=F.lit(stale_days))
+    stale = days_before("_last_fetch_all", "_upd") > stale_days
     return (with_totals(d, last).groupBy("state")
             .agg(_n(), F.max("_upd").alias("last_update"), F.max("fetched_at").alias("last_fetch"),
                  F.count_if(stale).alias("n_stale")))

@@ -4,6 +4,7 @@ newest-version pick ignores input order and partitioning."""
 import datetime as dt
 
 from hypothesis import given, settings, HealthCheck
+from pyspark.sql import functions as F
 from hypothesis import strategies as st
 
 from layerkit.functions.text import equal_flag
@@ -51,3 +52,21 @@ def test_directory_ignores_order_and_partitioning(spark, rows, parts, rnd):
     b = feed.current_directory(spark.createDataFrame(shuffled, RAW_SCHEMA).repartition(parts)).collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
     assert len(a) == len({r[0] for r in rows})
+
+
+def test_utc_text_and_day_ignore_daylight_saving(spark):
+    from layerkit.functions.text import utc_date, utc_text
+
+    # UTC instants around the Los Angeles clock changes: 08:30 and 09:30 on
+    # 2024-11-03 share the local wall time 01:30.
+    instants = ["2024-03-10 10:30:00", "2024-11-03 08:30:00", "2024-11-03 09:30:00", "1969-12-31 23:59:59"]
+    epoch = [int(dt.datetime.strptime(t, "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc).timestamp())
+             for t in instants]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([(e,) for e in epoch], "e long").select(F.timestamp_seconds("e").alias("ts"))
+        got = [(r[0], str(r[1])) for r in df.select(utc_text("ts"), utc_date("ts")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [(t, t[:10]) for t in instants]
