@@ -23,6 +23,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
     parser.add_argument("--mode", default="errorifexists", help="save mode for --out (default errorifexists)")
     parser.add_argument("--show", type=int, default=0, help="print this many rows instead of writing")
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
 
     module, _, name = args.job.partition(":")
@@ -30,7 +31,8 @@ def main(argv: list[str] | None = None) -> None:
 
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"layerkit {name}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"layerkit {name}")
+             .config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate())
     result = job(spark, args.tables_dir)
     if args.show:
         result.show(args.show, truncate=False)
