@@ -123,6 +123,42 @@ def json_pretty_and_lines_scan(spark: SparkSession, tables_dir: str, path: str |
     return out
 
 
+def unknown_body_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys of valid response objects outside the declared record schema, per load.
+
+    A declared-schema read drops such keys silently; this report shows when
+    the API starts sending new fields (n_objects objects carry the key, over
+    n_responses responses).
+    """
+    v = classify_pages(feed.api_pages(spark, tables_dir)).where(F.col("reason").isNull())
+    keys = F.from_json("body", T.ArrayType(T.MapType(T.StringType(), T.StringType())))
+    objects = v.select("load_id", "response_id", F.explode(keys).alias("_o"))
+    found = (objects.select("load_id", "response_id", F.explode(F.map_keys("_o")).alias("field_name"))
+             .where(~F.col("field_name").isin(*RECORD_FIELDS)))
+    return found.groupBy("load_id", "field_name").agg(
+        F.count(F.lit(1)).alias("n_objects"), F.count_distinct("response_id").alias("n_responses"))
+
+
+def load_page_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: pages it reported against the responses stored for it.
+
+    n_responses counts stored responses, n_pages distinct pages among them,
+    n_valid_pages distinct pages with a valid response; matched tells whether
+    the reported count equals n_pages.
+    """
+    runs = feed.load_runs(spark, tables_dir).select("load_id", "status", "pages_fetched")
+    c = classify_pages(feed.api_pages(spark, tables_dir).select("load_id", "page", "status", "body"))
+    stats = c.groupBy("load_id").agg(
+        F.count(F.lit(1)).alias("n_responses"), F.count_distinct("page").alias("n_pages"),
+        F.count_distinct(F.when(F.col("reason").isNull(), F.col("page"))).alias("n_valid_pages"))
+    j = runs.join(stats, "load_id", "left")
+    return j.select("load_id", "status", "pages_fetched",
+                    F.coalesce("n_responses", F.lit(0)).alias("n_responses"),
+                    F.coalesce("n_pages", F.lit(0)).alias("n_pages"),
+                    F.coalesce("n_valid_pages", F.lit(0)).alias("n_valid_pages"),
+                    F.col("pages_fetched").eqNullSafe(F.coalesce("n_pages", F.lit(0))).alias("matched"))
+
+
 # -- reference SQL (DuckDB) for the checks of these jobs ----------------------
 
 # Why a response cannot feed bronze, or null when it can.
@@ -158,3 +194,21 @@ r AS (SELECT unnest(json_extract(body, '$[*]')) AS o FROM v),
 k AS (SELECT o ->> 'id' AS id, o ->> 'name' AS name, o ->> 'state' AS state, o ->> 'brewery_type' AS brewery_type,
              o ->> 'updated_at' AS updated_at FROM r)
 SELECT 'array' AS form, * FROM k UNION ALL SELECT 'pretty', * FROM k UNION ALL SELECT 'lines', * FROM k"""
+
+_RECORD_KEYS = ", ".join(f"'{c}'" for c in RECORD_FIELDS)
+
+UNKNOWN_FIELDS_SQL = f"""
+WITH v AS (SELECT * FROM (SELECT *, {_REASON} AS reason FROM api_pages) WHERE reason IS NULL),
+o AS (SELECT load_id, response_id, unnest(json_extract(body, '$[*]')) AS o FROM v),
+k AS (SELECT load_id, response_id, unnest(json_keys(o)) AS field_name FROM o)
+SELECT load_id, field_name, count(*)::BIGINT AS n_objects, count(DISTINCT response_id)::BIGINT AS n_responses
+FROM k WHERE field_name NOT IN ({_RECORD_KEYS}) GROUP BY ALL"""
+
+PAGE_COMPLETENESS_SQL = f"""
+WITH c AS (SELECT load_id, page, {_REASON} AS reason FROM api_pages),
+s AS (SELECT load_id, count(*) AS n_responses, count(DISTINCT page) AS n_pages,
+             count(DISTINCT CASE WHEN reason IS NULL THEN page END) AS n_valid_pages FROM c GROUP BY load_id)
+SELECT r.load_id, r.status, r.pages_fetched, coalesce(s.n_responses, 0)::BIGINT AS n_responses,
+       coalesce(s.n_pages, 0)::BIGINT AS n_pages, coalesce(s.n_valid_pages, 0)::BIGINT AS n_valid_pages,
+       r.pages_fetched IS NOT DISTINCT FROM coalesce(s.n_pages, 0) AS matched
+FROM load_runs r LEFT JOIN s USING (load_id)"""
