@@ -1,14 +1,17 @@
 """Streaming jobs over the landed feed.
 
-The ``start_*`` functions take a streaming DataFrame and run it until the
-available input is processed; the ``streaming_*`` jobs wire them to a table
-folder and return what the sink holds afterwards.
+The ``start_*`` functions take a streaming DataFrame and run it: until the
+available input is processed, or continuously when given a trigger such as
+``{"processingTime": "1 minute"}`` (the running query is returned). The
+``streaming_*`` jobs wire them to a table folder and return what the sink
+holds afterwards; the ``read_*`` functions read a sink at any time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from layerkit.functions.text import utc_date
 from layerkit.operators.versions import version_rank
@@ -16,7 +19,7 @@ from layerkit.plans import feed
 from layerkit.plans.pages import BRONZE_PAGE_COLUMNS, QUARANTINED_RESPONSES_SQL
 from layerkit.sources.api_pages import classify_pages
 from layerkit.sources.schemas import API_PAGES_SCHEMA, RAW_SCHEMA, SILVER_PROJECTION
-from layerkit.streaming.sinks import batch_folder_writer, latest_per_key, read_changelog, run_until_caught_up
+from layerkit.streaming.sinks import batch_folder_writer, latest_per_key, read_changelog, run_stream
 from layerkit.workspace import new_work_dir
 
 
@@ -41,7 +44,7 @@ def _source(spark: SparkSession, tables_dir: str, table: str, schema, source: st
 
 # -- page ingestion (stateless) -----------------------------------------------
 
-def start_page_ingest(pages: DataFrame, out: str, checkpoint: str) -> None:
+def start_page_ingest(pages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Split each micro-batch of responses into records and quarantined pages."""
     def write(batch: DataFrame, batch_id: int) -> None:
         c = classify_pages(batch).persist()
@@ -51,7 +54,7 @@ def start_page_ingest(pages: DataFrame, out: str, checkpoint: str) -> None:
         (c.where(F.col("reason").isNotNull()).select("response_id", "load_id", "page", "status", "reason")
          .write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}"))
         c.unpersist()
-    run_until_caught_up(pages, write, checkpoint)
+    return run_stream(pages, write, checkpoint, trigger=trigger)
 
 
 def read_page_ingest(spark: SparkSession, out: str) -> DataFrame:
@@ -81,7 +84,7 @@ COMPACT_EVERY = 20
 _DIRECTORY_VALUES = [c for c in feed.DIRECTORY_COLUMNS if c != "id"]
 
 
-def start_current_directory(raw: DataFrame, out: str, checkpoint: str) -> None:
+def start_current_directory(raw: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep each id's newest version in the state store; write changed ids per batch.
 
     The state holds one ordering struct per id (the same order as the batch
@@ -93,7 +96,7 @@ def start_current_directory(raw: DataFrame, out: str, checkpoint: str) -> None:
     latest = raw.groupBy("id").agg(F.max(ranked).alias("_v"))
     updates = latest.select("id", *[F.col(f"_v.{name}").alias(name) for name, _ in _DIRECTORY_PAYLOAD])
     writer = batch_folder_writer(out, keys=["id"], columns=_DIRECTORY_VALUES, compact_every=COMPACT_EVERY)
-    run_until_caught_up(updates, writer, checkpoint, output_mode="update")
+    return run_stream(updates, writer, checkpoint, output_mode="update", trigger=trigger)
 
 
 def read_current_directory(spark: SparkSession, out: str) -> DataFrame:
@@ -112,13 +115,13 @@ def streaming_current_directory(spark: SparkSession, tables_dir: str, out: str |
 
 # -- counts per fetch day and state ---------------------------------------------
 
-def start_fetch_counts(raw: DataFrame, out: str, checkpoint: str) -> None:
+def start_fetch_counts(raw: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Count rows per (UTC fetch day, state, id) in the state store, with no watermark,
     so late rows still update their day; changed counts are written per batch."""
     counts = (raw.select(utc_date("fetched_at").alias("day"), "state", "id")
               .groupBy("day", "state", "id").agg(F.count(F.lit(1)).alias("n_rows")))
     writer = batch_folder_writer(out, keys=["day", "state", "id"], columns=["n_rows"], compact_every=COMPACT_EVERY)
-    run_until_caught_up(counts, writer, checkpoint, output_mode="update")
+    return run_stream(counts, writer, checkpoint, output_mode="update", trigger=trigger)
 
 
 def read_fetch_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -139,7 +142,7 @@ def streaming_fetch_counts_by_day(spark: SparkSession, tables_dir: str, out: str
 
 # -- response statuses per load ---------------------------------------------------
 
-def start_status_counts(pages: DataFrame, out: str, checkpoint: str) -> None:
+def start_status_counts(pages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Responses, valid responses and last fetch per (load, status), in the state store."""
     c = classify_pages(pages)
     counts = c.groupBy("load_id", "status").agg(
@@ -147,7 +150,7 @@ def start_status_counts(pages: DataFrame, out: str, checkpoint: str) -> None:
         F.max("fetched_at").alias("last_fetch"))
     columns = ["n_responses", "n_valid", "last_fetch"]
     writer = batch_folder_writer(out, keys=["load_id", "status"], columns=columns, compact_every=COMPACT_EVERY)
-    run_until_caught_up(counts, writer, checkpoint, output_mode="update")
+    return run_stream(counts, writer, checkpoint, output_mode="update", trigger=trigger)
 
 
 def read_status_counts(spark: SparkSession, out: str) -> DataFrame:

@@ -59,20 +59,34 @@ def read_changelog(spark: SparkSession, path: str, batch_limit: int | None = Non
     return base.unionByName(batches.where(F.col("batch_id") > newest))
 
 
-def run_until_caught_up(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
-                        output_mode: str = "append", name: str | None = None) -> StreamingQuery:
-    """Process everything available now, then stop; progress is kept in ``checkpoint``."""
+def run_stream(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
+               output_mode: str = "append", trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+    """Start a ``foreachBatch`` query with its progress kept in ``checkpoint``.
+
+    Without ``trigger`` the query processes everything available now, stops,
+    and is returned after it finished (raising its error, if any). With a
+    trigger such as ``{"processingTime": "1 minute"}`` it keeps running and
+    is returned at once.
+    """
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(write)
-              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(**trigger) if trigger else writer.trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
     query = writer.start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    if not trigger:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
     return query
 
 
+def run_until_caught_up(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
+                        output_mode: str = "append", name: str | None = None) -> StreamingQuery:
+    """Process everything available now, then stop; progress is kept in ``checkpoint``."""
+    return run_stream(stream, write, checkpoint, output_mode, None, name)
+
+
 def latest_per_key(batches: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Each key's entry from its newest micro-batch (the state after the last update)."""
     newest = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in columns])).alias("_v")

@@ -74,3 +74,21 @@ def test_compacted_changelogs_read_the_same(spark, odd, scratch, monkeypatch):
     counts = _two_phase(spark, "brewery_raw", "load_id", odd, f"{scratch}/counts",
                         jobs.streaming_fetch_counts_by_day, jobs.read_fetch_counts)
     assert compare(counts, duck(odd), jobs.FETCH_DAY_COUNTS_SQL) is None
+
+
+def test_continuous_directory_picks_up_new_files(spark, odd, scratch):
+    from layerkit.sources.schemas import RAW_SCHEMA
+
+    df = spark.read.parquet(f"{odd}/brewery_raw.parquet")
+    loads = sorted((r[0] for r in df.select("load_id").distinct().collect()), reverse=True)
+    source, out, ckpt = f"{scratch}/source", f"{scratch}/out", f"{scratch}/ckpt"
+    _land(spark, df, source, "load_id", loads[:1])
+    query = jobs.start_current_directory(jobs.table_stream(spark, source, RAW_SCHEMA), out, ckpt,
+                                         trigger={"processingTime": "1 second"})
+    try:
+        for load in loads[1:]:
+            _land(spark, df, source, "load_id", [load])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert compare(jobs.read_current_directory(spark, out), duck(odd), jobs.STREAMED_DIRECTORY_SQL) is None
