@@ -42,29 +42,52 @@ def _reduce_stored(stored: DataFrame) -> DataFrame:
     return latest_by(stored, ["id"], version_rank(), payload).select(*STORED_COLUMNS)
 
 
-def read_ledger(spark: SparkSession, path: str) -> list:
+def _ledger(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(f"{path}/ledger").orderBy("seq", "load_id").collect()
+        return spark.read.schema(LEDGER_SCHEMA).parquet(f"{path}/ledger")
     except AnalysisException:
+        return None
+
+
+def _ledger_state(spark: SparkSession, path: str) -> tuple[int, int, str | None]:
+    """(last sequence number, sequence of the newest base, its path), by one aggregation."""
+    ledger = _ledger(spark, path)
+    if ledger is None:
+        return 0, 0, None
+    base = F.when(F.col("kind") == "base", F.struct("seq", "path"))
+    row = ledger.agg(F.max("seq").alias("last"), F.max(base).alias("base")).first()
+    if row["last"] is None:
+        return 0, 0, None
+    if row["base"] is None:
+        return row["last"], 0, None
+    return row["last"], row["base"]["seq"], row["base"]["path"]
+
+
+def _live_paths(spark: SparkSession, path: str) -> list[str]:
+    """The newest base and the deltas recorded after it (at most ``compact_every``)."""
+    _, base_seq, base_path = _ledger_state(spark, path)
+    ledger = _ledger(spark, path)
+    if ledger is None:
         return []
+    deltas = (ledger.where((F.col("kind") == "delta") & (F.col("seq") > base_seq))
+              .select("path").distinct().orderBy("path").collect())
+    return ([base_path] if base_path else []) + [r["path"] for r in deltas]
 
 
-def _live_paths(ledger: list) -> list[str]:
-    """The newest base and the deltas recorded after it."""
-    bases = [r for r in ledger if r["kind"] == "base"]
-    base_seq = bases[-1]["seq"] if bases else 0
-    paths = [bases[-1]["path"]] if bases else []
-    paths += sorted({r["path"] for r in ledger if r["kind"] == "delta" and r["seq"] > base_seq})
-    return paths
+def _already_merged(spark: SparkSession, path: str, loads: list[int]) -> set[int]:
+    ledger = _ledger(spark, path)
+    if ledger is None or not loads:
+        return set()
+    rows = ledger.where((F.col("kind") == "delta") & F.col("load_id").isin(loads)).select("load_id").distinct()
+    return {r["load_id"] for r in rows.collect()}
 
 
 def read_directory(spark: SparkSession, path: str) -> DataFrame:
     """The current directory held at ``path``: base and deltas, newest version per id."""
-    paths = _live_paths(read_ledger(spark, path))
+    paths = _live_paths(spark, path)
     if not paths:
         raise ValueError(f"no directory has been merged at {path}")
-    stored = spark.read.parquet(*paths)
-    return _reduce_stored(stored).select(*feed.DIRECTORY_COLUMNS)
+    return _reduce_stored(spark.read.parquet(*paths)).select(*feed.DIRECTORY_COLUMNS)
 
 
 def _append_ledger(spark: SparkSession, path: str, entries: list[tuple]) -> None:
@@ -73,11 +96,10 @@ def _append_ledger(spark: SparkSession, path: str, entries: list[tuple]) -> None
 
 def compact(spark: SparkSession, path: str) -> None:
     """Fold the deltas into a new base version of the directory."""
-    ledger = read_ledger(spark, path)
-    paths = _live_paths(ledger)
+    paths = _live_paths(spark, path)
     if len(paths) <= 1:
         return
-    seq = max(r["seq"] for r in ledger) + 1
+    seq = _ledger_state(spark, path)[0] + 1
     base = f"{path}/base-{seq:06d}"
     _reduce_stored(spark.read.parquet(*paths)).write.mode("overwrite").parquet(base)
     _append_ledger(spark, path, [(seq, None, "base", base)])
@@ -92,11 +114,20 @@ def merge_loads(spark: SparkSession, raw: DataFrame, load_order: list[int], path
     newest row per id of ``loads_per_merge`` loads); every ``compact_every``
     deltas, and at the end, deltas are folded into a new base.
     """
-    ledger = read_ledger(spark, path)
-    merged = {r["load_id"] for r in ledger if r["kind"] == "delta"}
-    seq = max((r["seq"] for r in ledger), default=0)
-    pending = len(_live_paths(ledger)) - (1 if any(r["kind"] == "base" for r in ledger) else 0)
-    todo = [l for l in load_order if l not in merged]
+    _merge(spark, raw, load_order, path, loads_per_merge, compact_every)
+    compact(spark, path)
+    if not _live_paths(spark, path):
+        schema = merge_rows(None, raw).select(*feed.DIRECTORY_COLUMNS).schema
+        return spark.createDataFrame([], schema)
+    return read_directory(spark, path)
+
+
+def _merge(spark: SparkSession, raw: DataFrame, loads: list[int], path: str, loads_per_merge: int,
+           compact_every: int) -> None:
+    merged = _already_merged(spark, path, loads)
+    todo = [l for l in dict.fromkeys(loads) if l not in merged]
+    seq = _ledger_state(spark, path)[0]
+    pending = len(_live_paths(spark, path))
     for start in range(0, len(todo), loads_per_merge):
         batch = todo[start:start + loads_per_merge]
         seq += 1
@@ -104,25 +135,41 @@ def merge_loads(spark: SparkSession, raw: DataFrame, load_order: list[int], path
         merge_rows(None, raw.where(F.col("load_id").isin(batch))).write.mode("overwrite").parquet(delta)
         _append_ledger(spark, path, [(seq, l, "delta", delta) for l in batch])
         pending += 1
-        if pending >= compact_every:
+        if pending > compact_every:
             compact(spark, path)
             seq += 1
-            pending = 0
-    if pending:
-        compact(spark, path)
-    if not _live_paths(read_ledger(spark, path)):
-        schema = merge_rows(None, raw).select(*feed.DIRECTORY_COLUMNS).schema
-        return spark.createDataFrame([], schema)
-    return read_directory(spark, path)
+            pending = 1
+
 
+def merge_in_run_order(spark: SparkSession, raw: DataFrame, runs: DataFrame, path: str,
+                       loads_per_merge: int = 1, compact_every: int = 16, window: int = 100) -> DataFrame:
+    """Merge every load of ``raw`` in run order (start time, then id; loads
+    missing from ``runs`` first), resuming after the loads already merged.
 
-def run_order(spark: SparkSession, tables_dir: str) -> list[int]:
-    """Load ids with raw rows, in run order (start time, then id); loads
-    missing from the run table come first. One id per load reaches the driver."""
-    raw_loads = feed.raw(spark, tables_dir).select("load_id").distinct()
-    runs = feed.load_runs(spark, tables_dir).select("load_id", "started_at")
-    ordered = raw_loads.join(runs, "load_id", "left").orderBy(F.col("started_at").asc_nulls_first(), "load_id")
-    return [r["load_id"] for r in ordered.collect()]
+    The load order is written once next to the directory, and the driver
+    fetches the next ``window`` unmerged loads at a time, so it never holds
+    the list of all loads or the whole ledger.
+    """
+    order_path = f"{path}/load_order"
+    try:
+        order = spark.read.parquet(order_path)
+    except AnalysisException:
+        (raw.select("load_id").distinct().join(runs.select("load_id", "started_at"), "load_id", "left")
+         .write.mode("overwrite").parquet(order_path))
+        order = spark.read.parquet(order_path)
+    while True:
+        ledger = _ledger(spark, path)
+        todo = order if ledger is None else order.join(
+            ledger.where(F.col("kind") == "delta").select("load_id"), "load_id", "left_anti")
+        batch = [r["load_id"] for r in todo.orderBy(F.col("started_at").asc_nulls_first(), "load_id")
+                 .limit(window).collect()]
+        if not batch:
+            break
+        _merge(spark, raw, batch, path, loads_per_merge, compact_every)
+    compact(spark, path)
+    if not _live_paths(spark, path):
+        return spark.createDataFrame([], merge_rows(None, raw).select(*feed.DIRECTORY_COLUMNS).schema)
+    return read_directory(spark, path)
 
 
 def silver_incremental_merge(spark: SparkSession, tables_dir: str, path: str | None = None,
@@ -130,4 +177,5 @@ def silver_incremental_merge(spark: SparkSession, tables_dir: str, path: str | N
     """Merge every load of the feed, one at a time in run order, into the
     current directory and return the result."""
     path = path or new_work_dir(spark, "incremental_directory")
-    return merge_loads(spark, feed.raw(spark, tables_dir), run_order(spark, tables_dir), path, loads_per_merge)
+    return merge_in_run_order(spark, feed.raw(spark, tables_dir), feed.load_runs(spark, tables_dir), path,
+                              loads_per_merge)

@@ -217,12 +217,15 @@ def test_incremental_merge_with_compaction_equals_batch_directory(spark, data_ro
     from layerkit.plans import feed
 
     d = f"{data_root}/odd"
-    raw = feed.raw(spark, d)
-    order = merge.run_order(spark, d)
-    half = order[: len(order) // 2]
-    merge.merge_loads(spark, raw, half, f"{scratch}/dir", compact_every=2)
-    # a restart, and a load merged again out of order, change nothing
-    merge.merge_loads(spark, raw, order + [order[0]], f"{scratch}/dir", compact_every=2)
+    raw, runs = feed.raw(spark, d), feed.load_runs(spark, d)
+    order = [r["load_id"] for r in raw.select("load_id").distinct()
+             .join(runs.select("load_id", "started_at"), "load_id", "left")
+             .orderBy(F.col("started_at").asc_nulls_first(), "load_id").collect()]
+    merge.merge_loads(spark, raw, order[: len(order) // 2], f"{scratch}/dir", compact_every=2)
+    # a restart in run order, fetching two loads at a time, resumes after the merged half
+    merge.merge_in_run_order(spark, raw, runs, f"{scratch}/dir", compact_every=2, window=2)
+    # a load merged again out of order changes nothing
+    merge.merge_loads(spark, raw, [order[0]], f"{scratch}/dir", compact_every=2)
     got = merge.read_directory(spark, f"{scratch}/dir")
     want = feed.current_directory(raw)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
