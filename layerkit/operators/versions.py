@@ -1,9 +1,11 @@
 """Latest-version selection, version histories and late-row detection.
 
-Choosing the latest row per key is a hash aggregate with ``max_by`` over an
-ordering struct, not a sort or a window: the partial step keeps only each
-task's best row per key, so a key repeated across a third of the input is
-reduced inside every task before it is shuffled.
+Choosing the latest row per key is one aggregation, ``max`` over a struct of
+the ordering columns and the row, not a window: the partial step keeps only
+each task's best row per key, so a key repeated across a third of the input
+is reduced inside every task before it is shuffled. (Because the struct holds
+text, Spark runs it as a sort-based aggregate; a window would also sort, but
+would shuffle every row.)
 """
 
 from __future__ import annotations

@@ -70,8 +70,8 @@ def current_directory(raw_df: DataFrame) -> DataFrame:
 
     Newest means the greatest ``updated_at`` as a timestamp (unparseable text
     is oldest), then ``fetched_at``, ``load_id`` and ``page``; so a late row
-    carrying an older version never replaces a newer one. One hash aggregation
-    with a map-side partial step.
+    carrying an older version never replaces a newer one. One aggregation
+    with a map-side partial step (no window over the raw rows).
     """
     payload = [F.col(src).alias(alias) for src, alias in SILVER_PROJECTION if alias != "id"]
     payload += [F.col("updated_at"), F.col("load_id"), F.col("fetched_at")]
