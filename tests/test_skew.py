@@ -1,6 +1,5 @@
 """Results stay exact when one key holds a third of all rows."""
 
-from pyspark.sql import functions as F
 
 from layerkit.operators.components import connected_components, key_links
 from layerkit.plans import feed
