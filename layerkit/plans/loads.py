@@ -209,6 +209,48 @@ def failed_runs_with_landed_data(spark: SparkSession, tables_dir: str) -> DataFr
             .where((F.col("n_rows") > 0) | (F.col("n_pages") > 0)))
 
 
+def vanished_breweries(spark: SparkSession, tables_dir: str, recent: int = 3) -> DataFrame:
+    """Ids seen in earlier successful loads but in none of the last ``recent`` ones.
+
+    Candidates for closure or removal at the source, with the last successful
+    load that carried them and its fetch time. Only the ``recent`` newest load
+    ids reach the driver.
+    """
+    raw = feed.raw(spark, tables_dir)
+    ok = feed.successful_loads(feed.load_runs(spark, tables_dir))
+    newest = [r["load_id"] for r in ok.orderBy(F.col("started_at").desc(), F.col("load_id").desc())
+              .limit(recent).collect()]
+    rows = raw.join(ok, "load_id", "left_semi")
+    recent_ids = rows.where(F.col("load_id").isin(newest)).select("id").distinct()
+    earlier = rows.where(~F.col("load_id").isin(newest)).join(ok, "load_id")
+    last = earlier.groupBy("id").agg(F.max(F.struct(feed.load_key().alias("k"), F.col("fetched_at"))).alias("_l"))
+    return (last.join(recent_ids, "id", "left_anti")
+            .select("id", F.col("_l.k.load_id").alias("last_load_id"), F.col("_l.fetched_at").alias("last_fetch")))
+
+
+def silver_as_of_load(spark: SparkSession, tables_dir: str, load_id: int | None = None) -> DataFrame:
+    """The current directory as it stood right after ``load_id`` was merged.
+
+    Rows of that load and of every load before it in run order (loads missing
+    from the run table come first) are reduced to each id's newest version.
+    By default, the second newest successful load.
+    """
+    raw = feed.raw(spark, tables_dir)
+    runs = feed.load_runs(spark, tables_dir)
+    if load_id is None:
+        load_id = feed.latest_successful_load(runs, offset=1)
+        if load_id is None:
+            raise ValueError("fewer than two successful loads in load_runs")
+    # load_id is unique in the run table, so the cut is one row and safe to broadcast.
+    cut = runs.where(F.col("load_id") == F.lit(load_id)).select(feed.load_key().alias("_cut"))
+    order = runs.select("load_id", feed.load_key().alias("_k"))
+    keep = (raw.select("load_id").distinct().join(order, "load_id", "left")
+            .crossJoin(F.broadcast(cut)).where(F.col("_k").isNull() | (F.col("_k") <= F.col("_cut")))
+            .select("load_id"))
+    # One row per load: the optimizer broadcasts it only when it measures small.
+    return feed.current_directory(raw.join(keep, "load_id", "left_semi"))
+
+
 # -- reference SQL (DuckDB) for the checks of these jobs ----------------------
 
 REPEATS_PER_LOAD_SQL = """
@@ -302,3 +344,24 @@ p AS (SELECT load_id, count(*) AS n FROM api_pages GROUP BY ALL)
 SELECT l.load_id, l.status, l.notes, coalesce(r.n, 0)::BIGINT AS n_rows, coalesce(p.n, 0)::BIGINT AS n_pages
 FROM load_runs l LEFT JOIN r USING (load_id) LEFT JOIN p USING (load_id)
 WHERE l.status <> 'success' AND (r.n > 0 OR p.n > 0)"""
+
+_OK_ORDERED = "SELECT load_id, started_at FROM load_runs WHERE status = 'success'"
+
+VANISHED_SQL = f"""
+WITH ok AS ({_OK_ORDERED}),
+newest AS (SELECT load_id FROM ok ORDER BY started_at DESC, load_id DESC LIMIT 3),
+r AS (SELECT b.id, b.load_id, b.fetched_at, ok.started_at FROM brewery_raw b JOIN ok USING (load_id)),
+recent AS (SELECT DISTINCT id FROM r WHERE load_id IN (SELECT load_id FROM newest)),
+earlier AS (SELECT * FROM r WHERE load_id NOT IN (SELECT load_id FROM newest))
+SELECT id, arg_max(load_id, (started_at, load_id, fetched_at)) AS last_load_id,
+       arg_max(fetched_at, (started_at, load_id, fetched_at)) AS last_fetch
+FROM earlier WHERE id NOT IN (SELECT id FROM recent) GROUP BY id"""
+
+_AS_OF = f"""(SELECT load_id FROM ({_OK_ORDERED}) ORDER BY started_at DESC, load_id DESC LIMIT 1 OFFSET 1)"""
+
+DIRECTORY_AS_OF_SQL = feed.CURRENT_DIRECTORY_SQL.replace(
+    "FROM brewery_raw)",
+    f"""FROM brewery_raw b WHERE b.load_id IN (
+        SELECT x.load_id FROM (SELECT DISTINCT load_id FROM brewery_raw) x LEFT JOIN load_runs l USING (load_id)
+        WHERE l.started_at IS NULL OR (l.started_at, l.load_id) <=
+              (SELECT (started_at, load_id) FROM load_runs WHERE load_id = {_AS_OF})))""")
