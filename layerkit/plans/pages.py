@@ -97,21 +97,29 @@ def inferred_body_schema(spark: SparkSession, tables_dir: str, path: str | None
     return counts.select(F.inline(F.array(*rows)))
 
 
-def json_pretty_and_lines_scan(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Write each valid body's records as a one-line array, a pretty array and
-    JSON lines, read each form back with the declared schema, and stack them.
-
-    The pretty form gets one file per page, since a multi-line JSON document is
-    read a whole file at a time.
+def json_pretty_and_lines_scan(spark: SparkSession, tables_dir: str, path: str | None = None,
+                               pages_per_file: int = 1000) -> DataFrame:
+    """Write valid bodies' records as one-line arrays, pretty arrays and JSON
+    lines, read each form back with the declared schema, and stack them.
+
+    A multi-line JSON document is read a whole file at a time, so the pretty
+    form puts one indented array per file, holding the records of about
+    ``pages_per_file`` pages (pages are hashed into buckets): file count and
+    file size both stay bounded however many pages there are.
     """
     path = (path or new_work_dir(spark, "json_forms")).rstrip("/")
     v = classify_pages(feed.api_pages(spark, tables_dir)).where(F.col("reason").isNull())
-    records = v.select("response_id", "records")
+    records = v.select("response_id", "records").persist(StorageLevel.MEMORY_AND_DISK)
     records.select(F.to_json("records").alias("value")).write.mode("overwrite").text(f"{path}/array")
-    (records.select("response_id", F.to_json("records", {"pretty": "true"}).alias("value"))
-     .repartition("response_id").write.mode("overwrite").partitionBy("response_id").text(f"{path}/pretty"))
+    buckets = max(1, -(-records.count() // pages_per_file))
+    bucket = F.pmod(F.xxhash64("response_id"), F.lit(buckets)).alias("bucket")
+    grouped = (records.select(bucket, F.explode("records").alias("r"))
+               .groupBy("bucket").agg(F.collect_list("r").alias("records")))
+    (grouped.select("bucket", F.to_json("records", {"pretty": "true"}).alias("value"))
+     .repartition("bucket").write.mode("overwrite").partitionBy("bucket").text(f"{path}/pretty"))
     (records.select(F.explode("records").alias("r")).select(F.to_json("r").alias("value"))
      .write.mode("overwrite").text(f"{path}/lines"))
+    records.unpersist()
     cols = ["id", "name", "state", "brewery_type", "updated_at"]
     forms = []
     for form, multiline in (("array", False), ("pretty", True), ("lines", False)):

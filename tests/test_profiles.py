@@ -135,3 +135,13 @@ def test_ingested_pages_match_brute_force_on_the_feed(spark, data_root, scratch)
     got = pages.bronze_ingest_pages(spark, d, path=scratch)
     cols = ["response_id"] + [c for c in got.columns if c not in ("response_id", "load_id", "fetched_at")]
     assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(want, key=str)
+
+
+def test_pretty_form_split_over_many_files_reads_the_same(spark, data_root, scratch):
+    import os
+    from tests.support import compare, duck
+
+    d = f"{data_root}/odd"
+    got = pages.json_pretty_and_lines_scan(spark, d, path=f"{scratch}/forms", pages_per_file=2)
+    assert len([n for n in os.listdir(f"{scratch}/forms/pretty") if n.startswith("bucket=")]) > 5
+    assert compare(got, duck(d), pages.RECORD_FORMS_SQL) is None
