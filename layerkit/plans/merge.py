@@ -1,7 +1,8 @@
 """Incremental upsert of loads into the current directory (merge on read).
 
 Loads are merged in run order. Merging a load writes only that load's newest
-row per id as a delta and records the load in a ledger; the directory is the
+row per id as a delta and records the load in a ledger (entries are written
+a few merges at a time); the directory is the
 base plus its deltas, reduced by the same newest-version order. Every
 ``compact_every`` deltas are folded into a new base. So a merge costs as
 much as its load, not as much as the directory; a restart resumes after the
@@ -122,23 +123,35 @@ def merge_loads(spark: SparkSession, raw: DataFrame, load_order: list[int], path
     return read_directory(spark, path)
 
 
+# Merges whose ledger entries are written together. A stop loses at most this
+# many entries minus one; a restart merges those loads again, which changes
+# nothing because the newest version wins.
+LEDGER_FLUSH_EVERY = 8
+
+
 def _merge(spark: SparkSession, raw: DataFrame, loads: list[int], path: str, loads_per_merge: int,
            compact_every: int) -> None:
     merged = _already_merged(spark, path, loads)
     todo = [l for l in dict.fromkeys(loads) if l not in merged]
     seq = _ledger_state(spark, path)[0]
     pending = len(_live_paths(spark, path))
+    unrecorded: list[tuple] = []
     for start in range(0, len(todo), loads_per_merge):
         batch = todo[start:start + loads_per_merge]
         seq += 1
         delta = f"{path}/delta-{seq:06d}"
         merge_rows(None, raw.where(F.col("load_id").isin(batch))).write.mode("overwrite").parquet(delta)
-        _append_ledger(spark, path, [(seq, l, "delta", delta) for l in batch])
+        unrecorded += [(seq, l, "delta", delta) for l in batch]
         pending += 1
+        if pending > compact_every or len(unrecorded) >= LEDGER_FLUSH_EVERY * loads_per_merge:
+            _append_ledger(spark, path, unrecorded)
+            unrecorded = []
         if pending > compact_every:
             compact(spark, path)
             seq += 1
             pending = 1
+    if unrecorded:
+        _append_ledger(spark, path, unrecorded)
 
 
 def merge_in_run_order(spark: SparkSession, raw: DataFrame, runs: DataFrame, path: str,
