@@ -4,10 +4,10 @@ The rounds alternate the large-star and small-star steps of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014): every round links
 nodes to the smallest node of their neighbourhood, and the graph converges to
 one star per component, centred on the component's smallest node, in
-O(log^2 n) rounds. Each round is a few aggregations and joins; a node of very
-high degree is handled by map-side partial aggregation and adaptive skew-join
-splitting, never gathered in one task. The edge set is checkpointed every
-round, so lineage stays short and lost executors only redo one round.
+O(log^2 n) rounds. Each round is a few aggregations and joins; the edges of a
+node of very high degree are combined map-side and joined in salted shares,
+never gathered in one task. The edge set is checkpointed every round, so
+lineage stays short and lost executors only redo one round.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layerkit.operators.joins import join_per_key
 from layerkit.workspace import checkpointed
 
 
@@ -29,14 +30,15 @@ def _large_star(e: DataFrame) -> DataFrame:
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
     low = nbr.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
     # Each edge (v > u) is re-attached to the smallest node around u.
-    moved = e.join(low, e["lo"] == low["u"]).select(F.col("hi").alias("a"), F.col("m").alias("b"))
+    moved = (join_per_key(e, low.withColumnRenamed("u", "lo"), ["lo"])
+             .select(F.col("hi").alias("a"), F.col("m").alias("b")))
     return _canonical(moved, "a", "b")
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     low = e.groupBy("hi").agg(F.min("lo").alias("m"))
     # Each node and its smaller neighbours are attached to the smallest of them.
-    spokes = e.join(low, "hi").select(F.col("lo").alias("a"), F.col("m").alias("b"))
+    spokes = join_per_key(e, low, ["hi"]).select(F.col("lo").alias("a"), F.col("m").alias("b"))
     centre = low.select(F.col("hi").alias("a"), F.col("m").alias("b"))
     return _canonical(spokes.unionByName(centre), "a", "b")
 
@@ -71,5 +73,5 @@ def key_links(df: DataFrame, node: str, key: str) -> DataFrame:
     """
     k = df.where(F.col(key).isNotNull()).select(F.col(node).alias("_n"), F.col(key).alias("_k"))
     hub = k.groupBy("_k").agg(F.min("_n").alias("_hub"))
-    return (k.join(hub, "_k").where(F.col("_n") != F.col("_hub"))
+    return (join_per_key(k, hub, ["_k"]).where(F.col("_n") != F.col("_hub"))
              .select(F.col("_n").alias("src"), F.col("_hub").alias("dst")))

@@ -26,3 +26,18 @@ def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     exactly one row, so broadcasting it is bounded by construction.
     """
     return df.crossJoin(F.broadcast(totals))
+
+
+def join_per_key(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str = "inner",
+                 salts: int = 64) -> DataFrame:
+    """Join ``rows`` with a table holding one row per key, dealing out hot keys.
+
+    A plain join sends all rows of a key to one task, and adaptive execution
+    cannot split it when the other side is an aggregate on that key. Here each
+    row gets a salt from its content, every (key, salt) pair in use fetches the
+    key's values once, and the rows are joined on both: a key with a third of
+    all rows is shared by up to ``salts`` tasks. ``how`` is inner or left.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
+    spread = salted.select(*keys, "_salt").distinct().join(per_key, keys)
+    return salted.join(spread, [*keys, "_salt"], how).drop("_salt")

@@ -46,3 +46,14 @@ def checkpointed(df, eager: bool = True):
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(work_root(spark))
     return df.checkpoint(eager=eager)
+
+
+def written(df, name: str):
+    """The rows of ``df``, written once as Parquet to a fresh work folder and read back.
+
+    Cuts the lineage like a checkpoint, but keeps only the columns' compact
+    form and lets later jobs read single columns.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
