@@ -41,3 +41,31 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
     spread = salted.select(*keys, "_salt").distinct().join(per_key, keys)
     return salted.join(spread, [*keys, "_salt"], how).drop("_salt")
+
+
+# Words of 64 bits in the table that ``maybe_in`` sends to every task: 2 MB, whatever the number of keys.
+_TABLE_WORDS = 1 << 18
+
+
+def maybe_in(rows: DataFrame, keys: DataFrame, columns: list[str], negate: bool = False) -> DataFrame:
+    """Drop rows whose ``columns`` surely equal no row of ``keys``; with ``negate``, keep just those.
+
+    Used before a join that keeps few of many wide rows, so that only likely
+    ones are shuffled. A few rows without a partner may pass; the join itself
+    removes them. The keys are hashed into a bit table of fixed size.
+    """
+    slot = F.pmod(F.xxhash64(*columns), F.lit(64 * _TABLE_WORDS))
+    word, bit = F.floor(slot / 64).cast("int"), (slot % 64).cast("int")
+    marks = (keys.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("mark"))
+             .groupBy("word").agg(F.bit_or("mark").alias("mark")))
+    every = rows.sparkSession.range(_TABLE_WORDS).join(marks, F.col("id") == F.col("word"), "left")
+    table = every.agg(F.transform(F.sort_array(F.collect_list(F.struct("id", F.coalesce("mark", F.lit(0)).alias("mark")))),
+                                  lambda x: x["mark"]).alias("_marks"))
+    marked = F.call_function("shiftrightunsigned", F.get("_marks", word), bit).bitwiseAND(F.lit(1)) == 1
+    return rows.crossJoin(F.broadcast(table)).where(~marked if negate else marked).select(*rows.columns)
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` is null or not among ``keys``; only likely matches are shuffled."""
+    likely = maybe_in(rows, keys, [column]).join(keys, column, "left_anti").select(*rows.columns)
+    return likely.unionByName(maybe_in(rows, keys, [column], negate=True))
