@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerkit.llm.words import NOT_ALPHANUMERIC, SHINGLE_WORDS, blocks, mix, runs_of, words_of
+from layerkit.operators.joins import without_keys
 from layerkit.workspace import written
 
 MIN_SIMILARITY = 0.75
@@ -182,4 +183,4 @@ def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that quote no benchmark item, columns unchanged; rows without an id are kept."""
     leaks = written(find_passages(docs, benchmark).select("doc_id").distinct(), "benchmark-leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    return without_keys(docs, leaks, "doc_id")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from layerkit.operators.joins import maybe_in
 from layerkit.workspace import written
 
 # Shorter lines (headings, interjections) recur by chance and are left alone.
@@ -75,8 +76,9 @@ def _near_repeats(firsts: DataFrame, docs: DataFrame) -> DataFrame:
     shared = written(halves.groupBy("half").agg(F.min("at").alias("low"), F.max("at").alias("high"))
                      .where("low != high").select("half"), "line-dedup-halves")
     wanted = written(halves.join(shared, "half", "left_semi").select("at").distinct(), "line-dedup-candidates")
-    lines = written(_lines(docs).select("at", "words").join(wanted, "at", "left_semi")
-                    .withColumn("n", F.size("words")), "line-dedup-words")
+    texts = maybe_in(_lines(docs).select("at", "_text"), wanted, ["at"]).join(wanted, "at", "left_semi")
+    lines = written(texts.select("at", _words(F.col("_text")).alias("words")).withColumn("n", F.size("words")),
+                    "line-dedup-words")
     keys = _deletion_keys(lines)
     earliest = written(keys.groupBy("key").agg(F.min("at").alias("earlier"), F.max("at").alias("last"))
                        .where("earlier != last").select("key", "earlier"), "line-dedup-keys")
@@ -88,9 +90,9 @@ def _near_repeats(firsts: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(at, words) of every line long enough; ``at`` is (document, line number)."""
+    """(at, _text, words) of every line long enough; ``at`` is (document, line number)."""
     return (docs.select("_id", F.posexplode(F.split("_text", "\n")).alias("line", "_text"))
-            .select(F.struct("_id", "line").alias("at"), _words(F.col("_text")).alias("words"))
+            .select(F.struct("_id", "line").alias("at"), "_text", _words(F.col("_text")).alias("words"))
             .where(F.size("words") >= MIN_WORDS))
 
 
@@ -123,14 +125,22 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     marks = F.array_join(F.transform("_gone", lambda at, k: F.concat(
         F.repeat(F.lit("1"), at - F.when(k == 0, -1).otherwise(F.element_at("_gone", F.greatest(k, F.lit(1)))) - 1),
         F.lit("0"))), "").cast("binary")
-    removed = removed.select(F.col("_id").alias("_marked"), marks.alias("_marks"), F.size("_gone").alias("_n_gone"))
-    lines = F.split(docs[text_col], "\n")
-    kept = F.filter(lines, lambda line, i: F.substring("_marks", i + 1, F.lit(1)) != F.lit(b"0"))
-    return docs.join(removed, docs[id_col] == F.col("_marked"), "left").select(
-        *(F.when(F.col("_marks").isNull(), docs[c]).otherwise(F.array_join(kept, "\n")).alias(c) if c == text_col
-          else docs[c] for c in docs.columns if c not in ("n_lines", "n_removed")),
-        F.when(docs[text_col].isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
-        F.coalesce("_n_gone", F.lit(0)).alias("n_removed"))
+    removed = written(removed.select(F.col("_id").alias(id_col), marks.alias("_gone_lines"), F.size("_gone").alias("_n_gone")),
+                      "line-dedup-removed")
+    lines = F.split(text_col, "\n")
+    kept = F.filter(lines, lambda line, i: F.substring("_gone_lines", i + 1, F.lit(1)) != F.lit(b"0"))
+
+    def result(rows: DataFrame, text: Column, n_removed: Column) -> DataFrame:
+        return rows.select(*(text.alias(c) if c == text_col else c for c in docs.columns if c not in ("n_lines", "n_removed")),
+                           F.when(F.col(text_col).isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
+                           n_removed.alias("n_removed"))
+
+    # Documents that lose nothing, most of a clean corpus, are not moved.
+    whole = F.col(text_col)
+    changed = maybe_in(docs, removed, [id_col]).join(removed, id_col, "left")
+    return result(changed, F.when(F.col("_n_gone").isNull(), whole).otherwise(F.array_join(kept, "\n")),
+                  F.coalesce("_n_gone", F.lit(0))).unionByName(
+        result(maybe_in(docs, removed, [id_col], negate=True), whole, F.lit(0)))
 
 
 def deduplicated_documents(spark, tables_dir: str) -> DataFrame:

@@ -16,26 +16,30 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerkit.llm.words import blocks, mix, shingle_sets, words_of
 from layerkit.operators.components import connected_components
-from layerkit.operators.joins import join_per_key
+from layerkit.operators.joins import join_per_key, maybe_in, without_keys
 from layerkit.workspace import written
 
 SIGNATURE_SIZE = 256
 # A pair at similarity 0.75 shares none of 40 bands of 5 places once in 50,000 times.
 BANDS, BAND_PLACES = 40, 5
 MIN_SIMILARITY_PERCENT = 75
-# Two signatures' lowest bits differ in about 32 of 256 places at similarity 0.75
-# (standard deviation 5); beyond 64 a pair is not worth reading the full sets.
-MAX_SKETCH_DISTANCE = 64
-SKETCH = ["s0", "s1", "s2", "s3"]
+# The sketch keeps four bits of each place. At similarity 0.75 two sketches differ in
+# about 60 of 256 places (standard deviation 6); beyond 82, once in 5,000 times, a pair
+# is not worth reading the full sets.
+MAX_SKETCH_DISTANCE = 82
+SKETCH_BITS, SKETCH_WORDS = 4, SIGNATURE_SIZE // 64
+# Rounds in which documents still apart are compared with members drawn from their band's first group.
+DRAWN_HUBS = 2
+SKETCH = [f"s{bit}_{word}" for bit in range(SKETCH_BITS) for word in range(SKETCH_WORDS)]
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _FEATURES = ("_id long, n_shingles long, digest_a long, digest_b long, "
-             "s0 long, s1 long, s2 long, s3 long, bands array<long>")
+             + ", ".join(f"{s} long" for s in SKETCH) + ", bands array<long>")
 
 
 def super_minhash(bounds: np.ndarray, items: np.ndarray, size: int = SIGNATURE_SIZE) -> np.ndarray:
@@ -74,7 +78,8 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             signature = super_minhash(bounds, sets)
             places = signature[:, :BANDS * BAND_PLACES].reshape(-1, BANDS, BAND_PLACES)
             bands = mix((places * factors).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
-            sketch = np.packbits((signature & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+            sketch = np.hstack([np.packbits((signature >> np.uint64(bit) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+                                for bit in range(SKETCH_BITS)])
             yield pa.RecordBatch.from_arrays([
                 block.column("_id"), pa.array(np.diff(bounds)),
                 *(pa.array(d.view(np.int64)) for d in digests),
@@ -103,17 +108,27 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _close(x: str, y: str):
+def _distance(x: str, y: str) -> Column:
+    """In how many of 256 places two sketches differ."""
+    distance = F.lit(0)
+    for word in range(SKETCH_WORDS):
+        differs = F.lit(0).cast("long")
+        for bit in range(SKETCH_BITS):
+            differs = differs.bitwiseOR(F.col(f"{x}.s{bit}_{word}").bitwiseXOR(F.col(f"{y}.s{bit}_{word}")))
+        distance = distance + F.bit_count(differs)
+    return distance
+
+
+def _close(x: str, y: str) -> Column:
     """True when two sketches and set sizes leave the wanted similarity possible."""
-    bits = sum((F.bit_count(F.col(f"{x}.{s}").bitwiseXOR(F.col(f"{y}.{s}"))) for s in SKETCH), F.lit(0))
     n, m = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
-    return (bits <= MAX_SKETCH_DISTANCE) & (F.least(n, m) * 100 >= F.greatest(n, m) * MIN_SIMILARITY_PERCENT)
+    return (_distance(x, y) <= MAX_SKETCH_DISTANCE) & (F.least(n, m) * 100 >= F.greatest(n, m) * MIN_SIMILARITY_PERCENT)
 
 
 def _texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Full shingle sets of the documents named in ``pairs``."""
     ids = written(pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct(), "near-dedup-ids")
-    return written(docs.join(ids, "_id", "left_semi").mapInArrow(_sets, "_id long, shingles binary"),
+    return written(maybe_in(docs, ids, ["_id"]).join(ids, "_id", "left_semi").mapInArrow(_sets, "_id long, shingles binary"),
                    "near-dedup-sets")
 
 
@@ -125,12 +140,26 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                    .mapInArrow(_similar, "a long, b long"), "near-dedup-links")
 
 
-def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose two documents are not yet in one group."""
-    a = groups.select(F.col("node").alias("a"), F.col("component").alias("group_a"))
-    b = groups.select(F.col("node").alias("b"), F.col("component").alias("group_b"))
-    return (pairs.join(a, "a", "left").join(b, "b", "left")
-            .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select(*pairs.columns))
+def _closest(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """For each document a, the one pair (a, b) with the closest sketch, if any is close enough."""
+    near = (pairs.join(sketches.alias("x"), F.col("a") == F.col("x._id"))
+            .join(sketches.alias("y"), F.col("b") == F.col("y._id")).where(_close("x", "y")))
+    return written(near.groupBy("a").agg(F.min(F.struct(_distance("x", "y").alias("distance"), "b")).alias("best"))
+                   .select("a", F.col("best.b").alias("b")), "near-dedup-pairs")
+
+
+def _labelled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Band members with the group each belongs to so far."""
+    return (members.select("_id", "band").join(groups.withColumnRenamed("node", "_id"), "_id", "left")
+            .select("_id", "band", F.coalesce("component", "_id").alias("label")))
+
+
+def _drawn_pairs(members: DataFrame, attempt: int) -> DataFrame:
+    """Pairs of a document outside the first group of its band with one drawn from that group."""
+    split = members.groupBy("band").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"),
+        F.min_by("_id", F.struct("label", F.xxhash64(F.lit(attempt), "band", "_id"))).alias("b")).where("low != high")
+    return join_per_key(members, split, ["band"]).where("label != low").select(F.col("_id").alias("a"), "b")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -144,10 +173,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     that share an id are one document, linked wherever one of them is. Other
     columns are ignored.
 
-    Documents with equal sets are collapsed first. Each band then compares its
-    documents with its smallest one only; documents that a band still leaves in
-    different groups are compared with each other, so no link between groups is
-    missed, and no group is ever expanded into all its pairs.
+    Documents with equal sets are collapsed first. In each of a few rounds a
+    document is then compared with one other, the likeliest of its bands.
+    Documents that a band still leaves in different groups are compared with
+    each other, so no link between groups is missed, and no group is expanded
+    into all its pairs.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).cast("string").alias("_text"))
     docs = docs.where(F.col("_id").isNotNull())
@@ -165,21 +195,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = written(members.join(shared, "band"), "near-dedup-bands")
     sketches = unique.select("_id", "n_shingles", *SKETCH)
 
-    spokes = members.where("_id != hub").select(F.col("_id").alias("a"), F.col("hub").alias("b")).distinct()
-    spokes = written(spokes.join(sketches.alias("x"), F.col("a") == F.col("x._id"))
-                     .join(sketches.alias("y"), F.col("b") == F.col("y._id"))
-                     .where(_close("x", "y")).select("a", "b"), "near-dedup-spokes")
-    sets = _texts(docs, spokes)
-    links = _confirmed(spokes.groupBy("a").agg(F.min("b").alias("b")), sets)
-    groups = written(connected_components(links, "a", "b"), "near-dedup-groups")
-    links = links.unionByName(_confirmed(_across(spokes, groups), sets))
-    groups = written(connected_components(links, "a", "b"), "near-dedup-groups")
+    links, groups = copies.limit(0), None
+    for attempt in range(1 + DRAWN_HUBS):
+        proposed = members.where("_id != hub").select(F.col("_id").alias("a"), F.col("hub").alias("b"))
+        if attempt:
+            proposed = _drawn_pairs(_labelled(members, groups), attempt)
+        pairs = _closest(proposed.distinct(), sketches)
+        links = links.unionByName(_confirmed(pairs, _texts(docs, pairs)))
+        groups = written(connected_components(links, "a", "b"), "near-dedup-groups")
 
-    label = F.coalesce("component", "_id")
-    members = members.join(groups.withColumnRenamed("node", "_id"), "_id", "left").withColumn("label", label)
+    members = _labelled(members, groups)
     split = (members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"))
              .where("low != high").select("band"))
-    rest = written(members.where("_id != hub").join(split, "band", "left_semi").select("_id", "band", "label")
+    rest = written(members.join(split, "band", "left_semi").select("_id", "band", "label")
                    .join(sketches, "_id"), "near-dedup-rest")
     x, y = rest.alias("x"), rest.alias("y")
     crossing = written(x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x._id") > F.col("y._id"))
@@ -188,6 +216,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = links.unionByName(_confirmed(crossing, _texts(docs, crossing))).unionByName(copies)
     groups = written(connected_components(links, "a", "b"), "near-dedup-groups")
 
+    label = F.coalesce("component", "_id")
     return (features.select("_id", "n_shingles").join(groups.withColumnRenamed("node", "_id"), "_id", "left")
             .select(F.col("_id").alias(id_col), "n_shingles", label.alias("component_id"),
                     (label == F.col("_id")).alias("kept")))
@@ -203,5 +232,5 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Rows without an id are kept; columns are unchanged.
     """
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    dropped = written(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "near-dedup-dropped")
+    return without_keys(docs, dropped, "doc_id")

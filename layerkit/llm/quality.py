@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerkit.llm.words import WHITE_SPACE, Words, blocks, mix, runs_of, words_of
-from layerkit.operators.joins import with_totals
+from layerkit.operators.joins import with_totals, without_keys
 from layerkit.workspace import written
 
 SYMBOLS = b"#*$%&|<>"
@@ -134,4 +134,4 @@ def drop_low_quality(docs: DataFrame) -> DataFrame:
     """
     rejected = written(quality_verdicts(docs).where("not kept and doc_id is not null").select("doc_id").distinct(),
                        "quality-rejected")
-    return docs.where("doc_id is not null").join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return without_keys(docs.where("doc_id is not null"), rejected, "doc_id")
