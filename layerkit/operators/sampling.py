@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def stratified_sample(df: DataFrame, stratum: str, fraction: float,
-                      fractions: Mapping[str, float] | None = None, seed: int = 0) -> DataFrame:
+                      fractions: Mapping[str, float] | None = None, seed: int = 0,
+                      row_key: Sequence[str] = ()) -> DataFrame:
     """Keep each row independently with its stratum's probability.
 
     ``fractions`` overrides ``fraction`` for named strata. Each row draws one
-    seeded uniform number inside its task, so the sample is spread over all
-    tasks (no stratum is gathered anywhere) and the same seed over the same
-    input files gives the same sample.
+    number inside its task, so no stratum is gathered anywhere. With
+    ``row_key``, columns that identify a row, the number depends on them and
+    the seed alone; without it, also on how the rows are split into tasks.
     """
     p = F.lit(float(fraction))
     if fractions:
@@ -23,4 +24,5 @@ def stratified_sample(df: DataFrame, stratum: str, fraction: float,
         for k, v in fractions.items():
             pairs += [F.lit(k), F.lit(float(v))]
         p = F.coalesce(F.element_at(F.create_map(*pairs), F.col(stratum)), p)
-    return df.where(F.rand(seed) < p)
+    draw = F.pmod(F.xxhash64(F.lit(seed), *row_key), F.lit(1 << 53)) / float(1 << 53) if row_key else F.rand(seed)
+    return df.where(draw < p)

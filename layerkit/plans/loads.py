@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from layerkit.functions.text import parse_timestamp, utc_date
 from layerkit.operators.versions import latest_by, version_history
@@ -178,13 +179,20 @@ def merge_versions(history: DataFrame | None, rows: DataFrame) -> DataFrame:
 def brewery_version_history(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """A slowly changing history of each brewery, merged into a history table.
 
-    The whole feed is merged into the (initially empty) table at ``path`` in
-    one batch; :func:`merge_versions` merges later batches the same way.
+    The feed's rows are merged with the history already at ``path``, if any.
+    Each merge writes a new edition beside the old one, and readers take the
+    newest, so a merge that fails leaves the history as it was.
     """
     path = path or new_work_dir(spark, "version_history")
-    merged = merge_versions(None, feed.raw(spark, tables_dir))
-    merged.write.mode("overwrite").parquet(path)
-    return (spark.read.parquet(path)
+    try:
+        editions = spark.read.parquet(path)
+        newest = editions.agg(F.max("edition")).first()[0]
+        history = editions.where(F.col("edition") == newest)
+    except AnalysisException:
+        newest, history = 0, None
+    edition = f"{path}/edition={newest + 1}"
+    merge_versions(history, feed.raw(spark, tables_dir)).write.parquet(edition)
+    return (spark.read.parquet(edition)
             .select(*SILVER_COLUMNS, "valid_from", "valid_to", "is_current"))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from layerkit.operators.versions import latest_by, version_rank
 from layerkit.plans import feed
 from layerkit.sources.schemas import SILVER_PROJECTION
-from layerkit.workspace import new_work_dir
+from layerkit.workspace import new_work_dir, written
 
 # The directory on disk keeps the page so later merges can break ties.
 STORED_COLUMNS = feed.DIRECTORY_COLUMNS + ["page"]
@@ -159,17 +159,12 @@ def merge_in_run_order(spark: SparkSession, raw: DataFrame, runs: DataFrame, pat
     """Merge every load of ``raw`` in run order (start time, then id; loads
     missing from ``runs`` first), resuming after the loads already merged.
 
-    The load order is written once next to the directory, and the driver
-    fetches the next ``window`` unmerged loads at a time, so it never holds
+    The load order is derived from the tables on every call, so loads that
+    arrived since the last one are merged too. The driver fetches the next ``window`` unmerged loads at a time, so it never holds
     the list of all loads or the whole ledger.
     """
-    order_path = f"{path}/load_order"
-    try:
-        order = spark.read.parquet(order_path)
-    except AnalysisException:
-        (raw.select("load_id").distinct().join(runs.select("load_id", "started_at"), "load_id", "left")
-         .write.mode("overwrite").parquet(order_path))
-        order = spark.read.parquet(order_path)
+    order = written(raw.select("load_id").distinct().join(runs.select("load_id", "started_at"), "load_id", "left"),
+                    "load_order")
     while True:
         ledger = _ledger(spark, path)
         todo = order if ledger is None else order.join(

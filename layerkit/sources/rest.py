@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerkit.sources.api_pages import parse_records
+from layerkit.sources.api_pages import classify_pages
 from layerkit.sources.schemas import RECORD_FIELDS
 
 RESPONSE_SCHEMA = "url string, status int, body string, fetched_at timestamp"
@@ -114,8 +114,8 @@ def records_from_responses(responses: DataFrame) -> DataFrame:
     bad = responses.where(F.col("status") != 200).select("url", "status").limit(3).collect()
     if bad:
         raise FetchError("non-200 responses: " + ", ".join(f"{r['url']} -> {r['status']}" for r in bad))
-    parsed = responses.select("url", "fetched_at", parse_records(F.col("body")).alias("records"))
-    broken = parsed.where(F.col("records").isNull()).select("url").limit(3).collect()
+    parsed = classify_pages(responses)
+    broken = parsed.where(F.col("reason").isNotNull()).select("url").limit(3).collect()
     if broken:
         raise FetchError("bodies that are not JSON arrays of records: " + ", ".join(r["url"] for r in broken))
     return parsed.select("url", "fetched_at", F.inline("records")).select("url", "fetched_at", *RECORD_FIELDS)

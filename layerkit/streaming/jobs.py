@@ -23,23 +23,18 @@ from layerkit.streaming.sinks import batch_folder_writer, latest_per_key, read_c
 from layerkit.workspace import new_work_dir
 
 
-def table_stream(spark: SparkSession, folder: str, schema, name_glob: str | None = None,
+def table_stream(spark: SparkSession, folder: str, schema,
                  files_per_batch: int = 1) -> DataFrame:
-    """A file stream over the Parquet files of a folder, a few files per micro-batch.
-
-    ``name_glob`` picks files by name, for a folder holding several tables.
-    """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
-    return reader.parquet(folder)
+    """A file stream over the Parquet files of a folder, a few files per micro-batch."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def _source(spark: SparkSession, tables_dir: str, table: str, schema, source: str | None) -> DataFrame:
-    """The stream of a table: new files under ``source`` when given, else the table's file."""
+    """The stream of a table: new files under ``source`` when given, else the stored table."""
     if source is not None:
         return table_stream(spark, source, schema)
-    return table_stream(spark, tables_dir, schema, name_glob=f"{table}.parquet")
+    # A stream accepts a single file only by a pattern; this one also fits a folder of part files.
+    return table_stream(spark, f"{tables_dir}/{table}.parque[t]", schema)
 
 
 # -- page ingestion (stateless) -----------------------------------------------
