@@ -19,7 +19,9 @@ MIN_WORDS = 8
 
 
 def _words(line: Column) -> Column:
-    return F.filter(F.split(F.lower(line), r"[ \t\x0B\f\r]+"), lambda w: w != "")
+    for white in "\t\v\f\r":
+        line = F.replace(line, F.lit(white), F.lit(" "))
+    return F.array_remove(F.split(F.lower(line), " "), "")
 
 
 def within_one_word(x: Column, y: Column) -> Column:
@@ -76,7 +78,7 @@ def _near_repeats(firsts: DataFrame, docs: DataFrame) -> DataFrame:
     shared = written(halves.groupBy("half").agg(F.min("at").alias("low"), F.max("at").alias("high"))
                      .where("low != high").select("half"), "line-dedup-halves")
     wanted = written(halves.join(shared, "half", "left_semi").select("at").distinct(), "line-dedup-candidates")
-    texts = maybe_in(_lines(docs).select("at", "_text"), wanted, ["at"]).join(wanted, "at", "left_semi")
+    texts = maybe_in(_lines(docs), wanted, ["at"]).join(wanted, "at", "left_semi")
     lines = written(texts.select("at", _words(F.col("_text")).alias("words")).withColumn("n", F.size("words")),
                     "line-dedup-words")
     keys = _deletion_keys(lines)
@@ -90,15 +92,17 @@ def _near_repeats(firsts: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(at, _text, words) of every line long enough; ``at`` is (document, line number)."""
+    """(at, _text) of every line; ``at`` is (document, line number)."""
     return (docs.select("_id", F.posexplode(F.split("_text", "\n")).alias("line", "_text"))
-            .select(F.struct("_id", "line").alias("at"), "_text", _words(F.col("_text")).alias("words"))
-            .where(F.size("words") >= MIN_WORDS))
+            .select(F.struct("_id", "line").alias("at"), "_text"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(_id, line) of every line of (_id, _text) that repeats an earlier one."""
-    lines = written(_lines(docs).select(
+    # Exploded from an array of one, so that the filter on their number does not split the words a second time.
+    lines = (_lines(docs).select("at", F.explode(F.array(_words(F.col("_text")))).alias("words"))
+             .where(F.size("words") >= MIN_WORDS))
+    lines = written(lines.select(
         "at", F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b"),
         _halves(F.col("words"), F.size("words")).alias("halves")), "line-dedup-lines")
     firsts = written(lines.groupBy("a", "b").agg(F.min(F.struct("at", "halves")).alias("first"))
