@@ -52,7 +52,9 @@ def maybe_in(rows: DataFrame, keys: DataFrame, columns: list[str], negate: bool
 
     Used before a join that keeps few of many wide rows, so that only likely
     ones are shuffled. A few rows without a partner may pass; the join itself
-    removes them. The keys are hashed into a bit table of fixed size.
+    removes them. The keys are hashed into a bit table of fixed size, which is
+    a scalar subquery: the optimizer would move a later semi or anti join
+    below a join with the table, and so shuffle every row after all.
     """
     slot = F.pmod(F.xxhash64(*columns), F.lit(64 * _TABLE_WORDS))
     word, bit = F.floor(slot / 64).cast("int"), (slot % 64).cast("int")
@@ -61,8 +63,8 @@ def maybe_in(rows: DataFrame, keys: DataFrame, columns: list[str], negate: bool
     every = rows.sparkSession.range(_TABLE_WORDS).join(marks, F.col("id") == F.col("word"), "left")
     table = every.agg(F.transform(F.sort_array(F.collect_list(F.struct("id", F.coalesce("mark", F.lit(0)).alias("mark")))),
                                   lambda x: x["mark"]).alias("_marks"))
-    marked = F.call_function("shiftrightunsigned", F.get("_marks", word), bit).bitwiseAND(F.lit(1)) == 1
-    return rows.crossJoin(F.broadcast(table)).where(~marked if negate else marked).select(*rows.columns)
+    marked = F.call_function("shiftrightunsigned", F.get(table.scalar(), word), bit).bitwiseAND(F.lit(1)) == 1
+    return rows.where(~marked if negate else marked)
 
 
 def without_keys(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
