@@ -1,142 +1,138 @@
-"""Neighbour search over points on the Earth with a 3-D grid.
-
-Points are placed on a sphere in kilometres and bucketed into cubes. Two
-points within great-circle distance d are within straight-line distance d, so
-with cubes of side d they lie in the same or adjacent cubes: each point is
-compared only with points in its 27 surrounding cubes. The grid works the same
-at the poles and across the date line. Points sharing an exact position are
-collapsed first, so piles of duplicates never become pairs.
+"""Neighbour search over points on the Earth with 3-D grids.
+
+Points are placed on a sphere in kilometres and bucketed into cubes, so the
+search works the same at the poles and across the date line. Points sharing an
+exact position are collapsed first. Cube sides follow the density around each
+point, so the points compared grow linearly with the input, in cities too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerkit.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_xyz
+from layerkit.operators.components import connected_components
+from layerkit.operators.joins import join_per_key
 from layerkit.workspace import checkpointed
 
-_OFFSETS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
+# How often the widest cube is halved: from 50 km down to 5 cm.
+HALVINGS = 20
+_CUBE = ["_cx", "_cy", "_cz"]
 
 
-def _cells(df: DataFrame, lat: str, lon: str, side_km: float) -> list[Column]:
-    x, y, z = unit_xyz(lat, lon)
-    return [F.floor(c * F.lit(EARTH_RADIUS_KM / side_km)).cast("long") for c in (x, y, z)]
+def _cells(side_km: float | Column) -> list[Column]:
+    """Cube of a row's position (lat, lon) in a grid of the given side."""
+    return [F.floor(c * F.lit(EARTH_RADIUS_KM) / side_km).cast("long").alias(name)
+            for c, name in zip(unit_xyz("lat", "lon"), _CUBE)]
 
 
-def positions(points: DataFrame, id_col: str = "id", lat: str = "lat", lon: str = "lon") -> DataFrame:
-    """Distinct positions with their point count and two smallest ids."""
-    pos = points.groupBy(lat, lon).agg(F.count(F.lit(1)).alias("n"), F.min(id_col).alias("first_id"))
-    second = (points.join(pos.select(lat, lon, "first_id"), [lat, lon])
-              .where(F.col(id_col) != F.col("first_id"))
-              .groupBy(lat, lon).agg(F.min(id_col).alias("second_id")))
-    return pos.join(second, [lat, lon], "left")
+def _around(df: DataFrame, reach: int) -> DataFrame:
+    """Each row once for every cube at most ``reach`` cubes away along each axis."""
+    steps = F.array(*[F.lit(i) for i in range(-reach, reach + 1)])
+    for axis in _CUBE:
+        df = df.withColumn("_step", F.explode(steps)).withColumn(axis, F.col(axis) + F.col("_step")).drop("_step")
+    return df
 
 
-def candidate_pairs(query: DataFrame, target: DataFrame, lat: str, lon: str, side_km: float) -> DataFrame:
-    """Pairs of a query row and a target row in the same or adjacent cubes of side ``side_km``.
+def positions(points: DataFrame) -> DataFrame:
+    """Distinct positions of (id, lat, lon) with their point count and two smallest ids."""
+    place = ["lat", "lon"]
+    pos = checkpointed(points.groupBy(*place).agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first_id")))
+    stacked = join_per_key(points, pos.where("n > 1").select(*place, "first_id"), place)
+    second = stacked.where("id != first_id").groupBy(*place).agg(F.min("id").alias("second_id"))
+    return pos.join(second, place, "left")
 
-    Columns of ``query`` keep their names; target columns get a ``t_`` prefix.
-    """
-    qx, qy, qz = _cells(query, lat, lon, side_km)
-    offsets = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(k).alias("k"))
-                        for i, j, k in _OFFSETS])
-    q = (query.withColumn("_o", F.explode(offsets))
-         .withColumn("_cx", qx + F.col("_o.i")).withColumn("_cy", qy + F.col("_o.j"))
-         .withColumn("_cz", qz + F.col("_o.k")).drop("_o"))
-    tx, ty, tz = _cells(target, lat, lon, side_km)
-    t = target.select(*[F.col(c).alias(f"t_{c}") for c in target.columns],
-                      tx.alias("_cx"), ty.alias("_cy"), tz.alias("_cz"))
-    return q.join(t, ["_cx", "_cy", "_cz"]).drop("_cx", "_cy", "_cz")
-
-
-def neighbourhood_sizes(pos: DataFrame, side_km: float) -> DataFrame:
-    """Per cube (``_cx``, ``_cy``, ``_cz``): the positions in it and its 26 neighbours.
-
-    Two small aggregations over cubes; no pair of points is formed.
+
+def _alone_from(pos: DataFrame, max_km: float) -> DataFrame:
+    """(pid, level): the widest grid in which a position is alone in its cube.
+
+    Level 0 has cubes of side ``max_km``; each further level halves the side.
+    Positions with company on every level are left out.
     """
-    cx, cy, cz = _cells(pos, "lat", "lon", side_km)
-    counts = pos.groupBy(cx.alias("_x"), cy.alias("_y"), cz.alias("_z")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(k).alias("k"))
-                        for i, j, k in _OFFSETS])
-    spread = counts.select("_x", "_y", "_z", "_n", F.explode(offsets).alias("_o"))
-    return (spread.groupBy((F.col("_x") + F.col("_o.i")).alias("_cx"), (F.col("_y") + F.col("_o.j")).alias("_cy"),
-                           (F.col("_z") + F.col("_o.k")).alias("_cz"))
-            .agg(F.sum("_n").alias("_around")))
-
-
-def _closest(pending: DataFrame, target: DataFrame, side: float, max_km: float) -> DataFrame:
-    """Per pending position: the nearest other position within ``min(side, max_km)``."""
-    pairs = candidate_pairs(pending, target, "lat", "lon", side).where(F.col("pid") != F.col("t_pid"))
-    d = haversine_km("lat", "lon", "t_lat", "t_lon")
-    return (pairs.select("pid", d.alias("dist"), F.col("t_pid").alias("nid"))
-            .where(F.col("dist") <= min(side, max_km))
-            .groupBy("pid").agg(F.min(F.struct("dist", "nid")).alias("_b"))
-            .select("pid", F.col("_b.nid").alias("neighbor_id"), F.col("_b.dist").alias("distance_km")))
+    side = F.lit(max_km) / F.pow(F.lit(2.0), F.col("level"))
+    return (pos.select("*", F.explode(F.sequence(F.lit(0), F.lit(HALVINGS))).alias("level"))
+            .select("pid", "level", *_cells(side)).groupBy("level", *_CUBE)
+            .agg(F.count(F.lit(1)).alias("n"), F.min("pid").alias("pid")).where("n = 1")
+            .groupBy("pid").agg(F.min("level").alias("level")))
 
 
 def nearest_neighbours(points: DataFrame, max_km: float, id_col: str = "id", lat: str = "lat",
-                       lon: str = "lon", levels_km: Sequence[float] = (1.0, 10.0),
-                       direct_budget: int = 2000) -> DataFrame:
+                       lon: str = "lon") -> DataFrame:
     """For each point, the nearest other point within ``max_km`` (ties: smallest id).
 
     Returns (id, neighbor_id, distance_km). Points sharing a position are each
-    other's neighbours at distance 0. Other points compare with the positions
-    in the 27 cubes of side ``max_km`` around them, unless those hold more than
-    ``direct_budget`` positions: such points in dense areas are first searched
-    on finer grids (``levels_km``), where a match within the cube side is
-    final, and only the rest reach the coarse grid. So the number of pairs per
-    point stays small in cities while sparse areas take one pass.
+    other's neighbours at distance 0. Any other position is searched for in the
+    grid that suits it: if it is alone in its cube but has company in a cube
+    twice as wide, its neighbour is no farther than that cube's diagonal, and so
+    lies in the 27 cubes around it of the next wider grid. As each cube holds at
+    most one such position, no point is compared with more than a fixed number
+    of them per grid.
     """
-    pts = points.select(F.col(id_col).alias("id"), F.col(lat).alias("lat"), F.col(lon).alias("lon"))
-    # Every grid level reads the positions: checkpoint them once instead of
-    # recomputing the input per level.
+    pts = checkpointed(points.select(F.col(id_col).alias("id"), F.col(lat).alias("lat"), F.col(lon).alias("lon")))
     pos = checkpointed(positions(pts))
-    # Positions holding several points: the neighbour is the smallest other id there.
-    stacked = (pts.join(pos.where(F.col("n") > 1), ["lat", "lon"])
+    stacked = (join_per_key(pts, pos.where("n > 1").select("lat", "lon", "first_id", "second_id"), ["lat", "lon"])
                .select("id", F.when(F.col("id") == F.col("first_id"), F.col("second_id"))
-                       .otherwise(F.col("first_id")).alias("neighbor_id"),
-                       F.lit(0.0).alias("distance_km")))
-    # Other positions search all positions, each represented by its smallest id.
+                       .otherwise(F.col("first_id")).alias("neighbor_id"), F.lit(0.0).alias("distance_km")))
+
     target = pos.select("lat", "lon", F.col("first_id").alias("pid"))
-    single = pos.where(F.col("n") == 1).select("lat", "lon", F.col("first_id").alias("pid"))
-    dense_cells = neighbourhood_sizes(pos, max_km).where(F.col("_around") > direct_budget).select(
-        "_cx", "_cy", "_cz")
-    dense = dense_cells.limit(1).count() > 0
-    if dense:
-        cx, cy, cz = _cells(single, "lat", "lon", max_km)
-        keyed = single.select("*", cx.alias("_cx"), cy.alias("_cy"), cz.alias("_cz"))
-        direct = keyed.join(dense_cells, ["_cx", "_cy", "_cz"], "left_anti").select("lat", "lon", "pid")
-        pending = keyed.join(dense_cells, ["_cx", "_cy", "_cz"], "left_semi").select("lat", "lon", "pid")
-    else:
-        direct, pending = single, single.limit(0)
-    found = []
-    for side in sorted({s for s in levels_km if s < max_km}) if dense else []:
-        best = _closest(pending, target, side, max_km)
-        found.append(best)
-        pending = pending.join(best.select("pid"), "pid", "left_anti")
-    found.append(_closest(direct.unionByName(pending), target, max_km, max_km))
-    out = stacked
-    for f in found:
-        out = out.unionByName(f.withColumnRenamed("pid", "id"))
-    return out
+    alone = _alone_from(target, max_km)
+    grid = F.greatest(F.coalesce("level", F.lit(HALVINGS + 1)) - 2, F.lit(0)).alias("grid")
+    query = checkpointed(pos.where("n = 1").select("lat", "lon", F.col("first_id").alias("pid"))
+                         .join(alone, "pid", "left").select("pid", "lat", "lon", grid))
+    side = F.lit(max_km) / F.pow(F.lit(2.0), F.col("grid"))
+    wanted = _around(query.select("pid", "lat", "lon", "grid", *_cells(side)), 1)
+    levels = F.explode(F.sequence(F.lit(0), F.lit(HALVINGS - 1))).alias("grid")
+    found = (target.select("*", levels).select("grid", *_cells(side), F.col("pid").alias("t_pid"),
+                                               F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon")))
+    pairs = wanted.join(found, ["grid", *_CUBE]).where("pid != t_pid")
+    best = (pairs.select("pid", haversine_km("lat", "lon", "t_lat", "t_lon").alias("dist"), F.col("t_pid").alias("nid"))
+            .where(F.col("dist") <= max_km).groupBy("pid").agg(F.min(F.struct("dist", "nid")).alias("_b")))
+    return stacked.unionByName(best.select(F.col("pid").alias("id"), F.col("_b.nid").alias("neighbor_id"),
+                                           F.col("_b.dist").alias("distance_km")))
+
+
+def _crossing(a: DataFrame, b: DataFrame, within_km: float) -> DataFrame:
+    """One link (src, dst) per pair of nearby cubes of different groups with points close enough."""
+    near = _around(a.select("pid", "lat", "lon", "group", *_CUBE, F.struct(*_CUBE).alias("home")), 2)
+    other = b.select(*_CUBE, F.col("pid").alias("t_pid"), F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"),
+                     F.col("group").alias("t_group"))
+    return (near.join(other, _CUBE).where("group < t_group")
+            .where(haversine_km("lat", "lon", "t_lat", "t_lon") <= within_km)
+            .groupBy("home", *_CUBE).agg(F.min(F.struct("pid", "t_pid")).alias("link"))
+            .select(F.col("link.pid").alias("src"), F.col("link.t_pid").alias("dst")))
 
 
 def proximity_links(points: DataFrame, within_km: float, id_col: str = "id", lat: str = "lat",
                     lon: str = "lon") -> DataFrame:
-    """Edges (src, dst) between points at most ``within_km`` apart.
+    """Links (src, dst) that join all points chained by steps of at most ``within_km``.
 
-    Points at one position are linked to the position's smallest id; distinct
-    positions in adjacent cubes are compared once per pair.
+    Not every close pair is listed, but the connected groups are the same.
+    Cubes are so small that all points in one are close: each is linked to its
+    cube's smallest id. Nearby cubes are compared by their outermost points
+    first, and by all points only where that left them in different groups.
     """
-    pts = points.select(F.col(id_col).alias("id"), F.col(lat).alias("lat"), F.col(lon).alias("lon"))
-    pos = checkpointed(positions(pts))
-    same = (pts.join(pos.select("lat", "lon", "first_id"), ["lat", "lon"])
-            .where(F.col("id") != F.col("first_id")).select(F.col("id").alias("src"), F.col("first_id").alias("dst")))
-    reps = pos.select("lat", "lon", F.col("first_id").alias("pid"))
-    pairs = candidate_pairs(reps, reps, "lat", "lon", within_km).where(F.col("pid") < F.col("t_pid"))
-    near = (pairs.where(haversine_km("lat", "lon", "t_lat", "t_lon") <= within_km)
-            .select(F.col("pid").alias("src"), F.col("t_pid").alias("dst")))
-    return same.unionByName(near)
+    pts = checkpointed(points.select(F.col(id_col).alias("id"), F.col(lat).alias("lat"), F.col(lon).alias("lon")))
+    side = 0.999 * within_km / math.sqrt(3)
+    cubes = pts.select("id", *_cells(F.lit(side)))
+    same = (join_per_key(cubes, cubes.groupBy(*_CUBE).agg(F.min("id").alias("first")), _CUBE)
+            .where("id != first").select(F.col("id").alias("src"), F.col("first").alias("dst")))
+
+    pos = pts.groupBy("lat", "lon").agg(F.min("id").alias("pid")).select("pid", "lat", "lon", *_cells(F.lit(side)))
+    pos = checkpointed(pos)
+    here = F.struct("pid", "lat", "lon")
+    ends = [pick(here, axis) for axis in unit_xyz("lat", "lon") for pick in (F.min_by, F.max_by)]
+    outer = pos.groupBy(*_CUBE).agg(F.min("pid").alias("group"), F.array_distinct(F.array(*ends)).alias("ends"))
+    outer = checkpointed(outer.select(*_CUBE, "group", F.inline("ends")))
+    links = checkpointed(same.unionByName(_crossing(outer, outer, within_km)))
+
+    groups = connected_components(links).withColumnRenamed("node", "pid")
+    rest = checkpointed(pos.join(groups, "pid", "left").withColumn("group", F.coalesce("component", "pid")))
+    # Only cubes with a nearby cube of another group still need their points compared.
+    held = rest.select(*_CUBE, "group").distinct()
+    open_cubes = (_around(held, 2).groupBy(*_CUBE).agg(F.min("group").alias("low"), F.max("group").alias("high"))
+                  .where("low != high").select(*_CUBE))
+    rest = checkpointed(join_per_key(rest, open_cubes, _CUBE))
+    return links.unionByName(_crossing(rest, rest, within_km))

@@ -7,6 +7,7 @@ import pytest
 
 from layerkit.functions.geo import EARTH_RADIUS_KM
 from layerkit.operators.components import connected_components
+from layerkit.operators.spatial import nearest_neighbours, proximity_links
 from layerkit.plans import directory, feed, links
 
 
@@ -88,13 +89,24 @@ def _points(spark, tables_dir):
     return ids, lat, lon
 
 
-@pytest.mark.parametrize("budget", [None, 0])
-def test_nearest_brewery_matches_brute_force(spark, odd, budget):
-    """Default settings take one coarse pass here; budget 0 sends every point
-    through the fine grids first."""
-    from layerkit.operators.spatial import nearest_neighbours
+def _crowded(spark):
+    """Invented positions: 1,500 within one block, some farther out, two at one place, one far from all."""
+    rng = np.random.default_rng(5)
+    lat = np.concatenate([40 + rng.uniform(0, 0.0008, 1500), 40 + rng.uniform(-0.6, 0.6, 200), [40.3, 40.3, -30.0]])
+    lon = np.concatenate([-75 + rng.uniform(0, 0.001, 1500), -75 + rng.uniform(-0.6, 0.6, 200), [-75.2, -75.2, 170.0]])
+    ids = np.array([f"p{i:04d}" for i in range(len(lat))], dtype=object)
+    rows = [(i, float(a), float(o)) for i, a, o in zip(ids, lat, lon)]
+    return spark.createDataFrame(rows, "id string, lat double, lon double"), ids, lat, lon
 
-    ids, lat, lon = _points(spark, odd)
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_nearest_brewery_matches_brute_force(spark, odd, crowded):
+    if crowded:
+        points, ids, lat, lon = _crowded(spark)
+        result = nearest_neighbours(points, 50.0)
+    else:
+        ids, lat, lon = _points(spark, odd)
+        result = links.nearest_brewery(spark, odd)
     want = {}
     for i in range(len(ids)):
         d = _haversine(lat[i], lon[i], lat, lon)
@@ -103,10 +115,6 @@ def test_nearest_brewery_matches_brute_force(spark, odd, budget):
         if len(ok):
             best = min(ok, key=lambda j: (d[j], ids[j]))
             want[ids[i]] = (ids[best], d[best])
-    if budget is None:
-        result = links.nearest_brewery(spark, odd)
-    else:
-        result = nearest_neighbours(links.valid_points(feed.directory(spark, odd)), 50.0, direct_budget=budget)
     got = {r["id"]: (r["neighbor_id"], r["distance_km"]) for r in result.collect()}
     assert set(got) == set(want)
     for k, (nid, dist) in want.items():
@@ -118,6 +126,19 @@ def test_nearest_brewery_matches_brute_force(spark, odd, budget):
             assert _haversine(lat[i], lon[i], lat[j], lon[j]) == pytest.approx(dist, abs=1e-9)
 
 
+def test_links_of_a_crowded_block_are_few_and_connect_the_same_points(spark):
+    points, ids, lat, lon = _crowded(spark)
+    found = proximity_links(points, 0.02).collect()
+    assert len(found) < 10 * len(ids)
+    want, got = UnionFind(), UnionFind()
+    for i in range(len(ids)):
+        for j in np.where(_haversine(lat[i], lon[i], lat, lon) <= 0.02)[0]:
+            want.union(ids[i], ids[j])
+    for r in found:
+        got.union(r["src"], r["dst"])
+    assert {i: got.find(i) for i in ids} == {i: want.find(i) for i in ids}
+
+
 def test_clusters_match_brute_force(spark, odd):
     ids, lat, lon = _points(spark, odd)
     uf = UnionFind()
