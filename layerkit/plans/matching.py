@@ -1,12 +1,15 @@
 """Match directory entries that describe the same brewery, and merge them.
 
-Entries are compared through normalised blocking keys, never pairwise:
-squashed name (case, spacing and punctuation removed) with the ZIP code;
-squashed name with city and state; the sound of the name (Soundex) with the
-squashed street and ZIP code; and the squashed street with ZIP code and the
-name's first letters. Entries sharing any key are linked to the key's
-smallest id, and the links are closed transitively with connected
-components. Each group is merged into one record: the newest version's
+Two entries match when they agree on a place and their names are close. A
+place is a street and ZIP code, a phone and ZIP code, or coordinates to about
+ten metres; a shared name and city are not enough, since chains have several
+houses in one city. Names are close when they become equal once at most one
+letter of each is left out, which covers a lost, doubled, changed or swapped
+letter. Each entry is keyed by its places and shortened names, entries of
+equal keys are linked to the key's smallest id, never pairwise, and the links
+are closed transitively with connected components.
+
+Each group is merged into one record: the newest version's
 values, with gaps filled from the other members, newest first.
 """
 
@@ -16,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerkit.functions.contact import zip5
-from layerkit.functions.text import parse_timestamp, squash_space
+from layerkit.functions.geo import coordinate_status, parse_coordinate
+from layerkit.functions.text import parse_timestamp
 from layerkit.operators.components import connected_components, key_links
 from layerkit.plans import feed
 from layerkit.workspace import checkpointed
@@ -30,29 +34,30 @@ def squashed(c: str) -> F.Column:
 
 
 def match_keys(d: DataFrame) -> DataFrame:
-    """Directory rows with their blocking keys (null when a part is missing)."""
+    """(id, key) of directory rows: every known place with every shortened name.
+
+    Case, spacing and punctuation are ignored. Entries without a name have no key.
+    """
     name, street, z = squashed("name"), squashed("street"), zip5("postal_code")
-    city, state = F.lower(squash_space("city")), F.lower(squash_space("state"))
-    return d.select(
-        "*",
-        F.when(name.isNotNull() & z.isNotNull(), F.concat_ws("|", name, z)).alias("_k1"),
-        F.when(name.isNotNull() & city.isNotNull() & state.isNotNull(),
-               F.concat_ws("|", name, city, state)).alias("_k2"),
-        F.when(name.isNotNull() & street.isNotNull() & z.isNotNull(),
-               F.concat_ws("|", F.soundex(name), street, z)).alias("_k3"),
-        F.when(street.isNotNull() & z.isNotNull() & name.isNotNull(),
-               F.concat_ws("|", street, z, F.substring(name, 1, 3))).alias("_k4"),
-    )
+    digits = F.right(F.regexp_replace("phone", "[^0-9]", ""), F.lit(10))
+    lat, lon = (F.round(parse_coordinate(c), 4).cast("string") for c in ("latitude", "longitude"))
+    valid = coordinate_status("latitude", "longitude") == "ok"
+    # A null part makes the whole place null.
+    places = F.array_compact(F.array(
+        F.concat(F.lit("street|"), street, F.lit("|"), z),
+        F.when(F.length(digits) == 10, F.concat(F.lit("phone|"), digits, F.lit("|"), z)),
+        F.when(valid, F.concat(F.lit("point|"), lat, F.lit("|"), lon))))
+    shorter = F.transform(F.sequence(F.lit(1), F.length("_name")), lambda i: F.concat(
+        F.substring("_name", F.lit(1), i - 1), F.substring("_name", i + 1, F.length("_name"))))
+    return (d.select("id", name.alias("_name"), F.explode(places).alias("_place")).where("_name is not null")
+            .select("id", "_place", F.explode(F.array_distinct(F.array_append(shorter, F.col("_name")))).alias("_short"))
+            .select("id", F.md5(F.concat_ws("|", "_place", "_short")).alias("key")))
 
 
 def duplicate_groups(d: DataFrame) -> DataFrame:
     """(id, match_id): ids of groups of two or more, with the group's smallest id."""
-    k = match_keys(d)
-    edges = None
-    for key in ("_k1", "_k2", "_k3", "_k4"):
-        e = key_links(k, "id", key)
-        edges = e if edges is None else edges.unionByName(e)
-    return connected_components(edges).select(F.col("node").alias("id"), F.col("component").alias("match_id"))
+    links = key_links(match_keys(d), "id", "key")
+    return connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("match_id"))
 
 
 def merge_groups(d: DataFrame, groups: DataFrame) -> DataFrame:

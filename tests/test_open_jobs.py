@@ -1,31 +1,25 @@
 """Duplicate matching and type prediction: brute force, invented cases, held-out accuracy."""
 
 import itertools
-from collections import defaultdict
 
 from layerkit.plans import feed, matching, type_model
 from tests.tables import raw_row, run_row, T0, write_tables
-from tests.test_links import UnionFind
 
 
-def test_matching_groups_equal_union_find_over_keys(spark, data_root):
-    d = feed.directory(spark, f"{data_root}/odd")
-    rows = matching.match_keys(d).select("id", "_k1", "_k2", "_k3", "_k4").collect()
-    uf = UnionFind()
-    for key in ("_k1", "_k2", "_k3", "_k4"):
-        by = defaultdict(list)
-        for r in rows:
-            if r[key] is not None:
-                by[r[key]].append(r["id"])
-        for ids in by.values():
-            for i in ids[1:]:
-                uf.union(ids[0], i)
-    groups = defaultdict(set)
-    for i in list(uf.parent):
-        groups[uf.find(i)].add(i)
-    want = {m: min(g) for g in groups.values() if len(g) > 1 for m in g}
-    got = {r["id"]: r["match_id"] for r in matching.duplicate_groups(d).collect()}
-    assert got == want
+def test_branches_stay_apart_and_misspelled_copies_merge(spark, scratch):
+    # Invented entries: two branches of a chain in one city, one of them entered three times with slips.
+    same = dict(city="Denver", state="Colorado", latitude=None, longitude=None, phone=None)
+    raw = [
+        raw_row("a1", name="Great Divide Brewing", street="2201 Arapahoe St", postal_code="80205", **same),
+        raw_row("a2", name="Great Divde Brewing", street="2201 Arapahoe St.", postal_code="80205-1100", **same),
+        raw_row("a3", name="Graet Divide Brewing", street="2201 arapahoe st", postal_code="80205", **same),
+        raw_row("b1", name="Great Divide Brewing", street="1812 35th St", postal_code="80216", **same),
+        raw_row("c1", name="The Other Taproom", street="2201 Arapahoe St", postal_code="80205", **same),
+        raw_row("d1", name=None, street="2201 Arapahoe St", postal_code="80205", **same),
+    ]
+    tables = write_tables(spark, f"{scratch}/t", brewery_raw=raw, load_runs=[run_row(1, T0)])
+    got = {r["id"]: r["match_id"] for r in matching.duplicate_groups(feed.directory(spark, tables)).collect()}
+    assert got == {"a1": "a1", "a2": "a1", "a3": "a1"}
 
 
 def test_spelling_spacing_and_format_variants_merge(spark, scratch):
