@@ -239,3 +239,15 @@ def test_silver_file_layout_accounts_for_every_row(spark, data_root):
     assert {r["state"] for r in layout} == {r["state"] for r in silver.select("state").distinct().collect()}
     # the write is rebalanced on the state, so each state lands in few files
     assert all(1 <= r["n_files"] <= 2 and r["min_file_bytes"] > 0 for r in layout)
+
+
+def test_silver_at_a_path_is_replaced_and_feeds_gold(spark, scratch):
+    older = write_tables(spark, f"{scratch}/a", load_runs=[run_row(1, T0)],
+                         brewery_raw=[raw_row("a", state="Ohio"), raw_row("b", state="Texas")])
+    newer = write_tables(spark, f"{scratch}/b", load_runs=[run_row(1, T0)], brewery_raw=[raw_row("a", state="Ohio")])
+    path = f"{scratch}/silver"
+    layers.silver_build(spark, older, path)
+    assert [r["state"] for r in layers.silver_build(spark, newer, path).collect()] == ["Ohio"]
+    # Gold counts the stored silver, not the tables' newest load.
+    gold = layers.gold_build(spark, older, silver_path=path, properties={"user": "app"})
+    assert [(r["state"], r["brewery_quantity"]) for r in gold.collect()] == [("Ohio", 1)]
