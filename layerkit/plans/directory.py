@@ -14,10 +14,10 @@ from layerkit.functions import contact, geo
 from layerkit.functions.text import days_before, fold_case, parse_timestamp, squash_space, strip_space
 from layerkit.operators.aggregate import count_by
 from layerkit.operators.inspect import preview
-from layerkit.operators.joins import broadcast_if_small, with_totals
+from layerkit.operators.joins import broadcast_if_small, join_per_key, with_totals
 from layerkit.plans import feed
 from layerkit.sources.parquet_files import read_partitioned, write_partitioned
-from layerkit.workspace import new_work_dir
+from layerkit.workspace import checkpointed, new_work_dir
 
 # Brewery types with a column of their own in the per-state pivot.
 MAIN_TYPES = ["micro", "brewpub", "planning", "regional", "large", "contract", "proprietor", "closed"]
@@ -104,9 +104,9 @@ def closed_share_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def freshness_by_state(spark: SparkSession, tables_dir: str, stale_days: int = 365) -> DataFrame:
     """Latest source update and fetch per state, and breweries not updated for
-    more than ``stale_days`` before the directory's latest fetch."""
+    more than ``stale_days`` before the feed's latest fetch."""
     d = feed.directory(spark, tables_dir).withColumn("_upd", parse_timestamp("updated_at"))
-    last = d.agg(F.max("fetched_at").alias("_last_fetch_all"))
+    last = feed.raw(spark, tables_dir).agg(F.max("fetched_at").alias("_last_fetch_all"))
     stale = days_before("_last_fetch_all", "_upd") > stale_days
     return (with_totals(d, last).groupBy("state")
             .agg(_n(), F.max("_upd").alias("last_update"), F.max("fetched_at").alias("last_fetch"),
@@ -186,11 +186,12 @@ def shared_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coordinate_fill_by_postal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid coordinates kept; others filled with the mean of valid ones sharing the postal code."""
-    c = coordinates(feed.directory(spark, tables_dir)).withColumn("_postal", strip_space("postal_code"))
+    c = checkpointed(coordinates(feed.directory(spark, tables_dir)).select(
+        "id", "postal_code", "latitude_value", "longitude_value", "coord_status", strip_space("postal_code").alias("_postal")))
     ok = F.col("coord_status") == "ok"
     means = (c.where(ok & F.col("_postal").isNotNull() & (F.col("_postal") != ""))
              .groupBy("_postal").agg(F.avg("latitude_value").alias("_mlat"), F.avg("longitude_value").alias("_mlon")))
-    j = c.join(means, "_postal", "left")
+    j = join_per_key(c, means, ["_postal"], "left")
     return j.select(
         "id", "postal_code",
         F.when(ok, F.col("latitude_value")).otherwise(F.col("_mlat")).alias("latitude"),
@@ -260,7 +261,7 @@ def silver_standardized(spark: SparkSession, tables_dir: str, path: str | None =
     ``<path>/quarantine`` and left out of the result.
     """
     path = (path or new_work_dir(spark, "silver_standardized")).rstrip("/")
-    d = feed.directory(spark, tables_dir)
+    d = checkpointed(feed.directory(spark, tables_dir))
     c = canonical_states(coordinates(d), feed.subdivisions(spark, tables_dir))
     c.where(~F.col("matched")).select(*d.columns).write.mode("overwrite").parquet(f"{path}/quarantine")
     ok = F.col("coord_status") == "ok"
@@ -344,7 +345,7 @@ FROM {_D} GROUP BY state"""
 
 FRESHNESS_SQL = f"""
 WITH d AS (SELECT *, TRY_CAST(updated_at AS TIMESTAMPTZ) AS upd FROM {_D}),
-g AS (SELECT max(fetched_at) AS last_all FROM d)
+g AS (SELECT max(fetched_at) AS last_all FROM brewery_raw)
 SELECT state, count(*)::BIGINT AS n_breweries, max(upd) AS last_update, max(fetched_at) AS last_fetch,
        count_if(upd < (SELECT last_all FROM g) - INTERVAL 365 DAY)::BIGINT AS n_stale
 FROM d GROUP BY state"""

@@ -10,9 +10,6 @@ downstream reads the landed copy.
 from __future__ import annotations
 
 import datetime as dt
-import glob
-import hashlib
-import json
 import sys
 import urllib.error
 import urllib.request
@@ -44,37 +41,6 @@ class HttpTransport:
             return err.code, err.read().decode("utf-8", errors="replace")
 
 
-def response_key(url: str) -> str:
-    """File key of a recorded response: the SHA-256 of its URL."""
-    return hashlib.sha256(url.encode("utf-8")).hexdigest()
-
-
-class RecordedTransport:
-    """Replays responses recorded with :func:`record_responses` from a shared folder.
-
-    A URL without a recording answers 404.
-    """
-
-    def __init__(self, root: str):
-        self.root = root.removeprefix("file:").rstrip("/")
-
-    def __call__(self, url: str) -> tuple[int, str | None]:
-        for path in sorted(glob.glob(f"{self.root}/key={response_key(url)}/*.json")):
-            with open(path, encoding="utf-8") as f:
-                for line in f:
-                    if line.strip():
-                        rec = json.loads(line)
-                        return int(rec["status"]), rec.get("body")
-        return 404, None
-
-
-def record_responses(responses: DataFrame, root: str, url: str = "url") -> None:
-    """Store (url, status, body) rows so that :class:`RecordedTransport` can replay them."""
-    (responses.select(F.sha2(F.col(url), 256).alias("key"), "status", "body")
-     .repartition("key").write.mode("overwrite").option("ignoreNullFields", "false")
-     .partitionBy("key").json(root))
-
-
 def fetch_responses(urls: DataFrame, transport, url: str = "url", concurrency: int | None = None) -> DataFrame:
     """One response row per URL, fetched by the executors with ``transport``.
 

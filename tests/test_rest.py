@@ -1,9 +1,8 @@
-"""REST ingestion on executors through a recorded transport."""
+"""REST ingestion on executors through an invented API."""
 
 import pytest
 
-from layerkit.sources.rest import (FetchError, RecordedTransport, fetch_responses, record_responses,
-                                   records_from_responses)
+from layerkit.sources.rest import FetchError, fetch_responses, records_from_responses
 
 # Responses invented for the test, standing in for a paged API.
 RESPONSES = [
@@ -13,23 +12,21 @@ RESPONSES = [
 ]
 
 
-@pytest.fixture()
-def server(spark, scratch):
-    root = f"{scratch}/recorded"
-    record_responses(spark.createDataFrame(RESPONSES, "url string, status int, body string"), root)
-    return root
+def server(url):
+    """The invented response of a URL; 404 for any other."""
+    return next(((status, body) for u, status, body in RESPONSES if u == url), (404, None))
 
 
-def test_fetch_parse_and_keep_number_text(spark, scratch, server):
+def test_fetch_parse_and_keep_number_text(spark, scratch):
     urls = spark.createDataFrame([(u,) for u, s, _ in RESPONSES if s == 200], "url string")
-    fetch_responses(urls, RecordedTransport(server), concurrency=2).write.parquet(f"{scratch}/landed")
+    fetch_responses(urls, server, concurrency=2).write.parquet(f"{scratch}/landed")
     got = records_from_responses(spark.read.parquet(f"{scratch}/landed")).collect()
     assert sorted((r["id"], r["longitude"]) for r in got) == [("a", "-97.50"), ("b", None)]
 
 
-def test_non_200_status_fails(spark, scratch, server):
+def test_non_200_status_fails(spark, scratch):
     urls = spark.createDataFrame([(u,) for u, _, _ in RESPONSES] + [("https://api.example/missing",)], "url string")
-    fetch_responses(urls, RecordedTransport(server)).write.parquet(f"{scratch}/landed")
+    fetch_responses(urls, server).write.parquet(f"{scratch}/landed")
     landed = spark.read.parquet(f"{scratch}/landed")
     assert {(r["url"][-6:], r["status"]) for r in landed.collect()} >= {("page=3", 500), ("issing", 404)}
     with pytest.raises(FetchError):
