@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from layerkit.operators.joins import maybe_in
+from layerkit.operators.joins import join_per_key, maybe_in
 from layerkit.workspace import written
 
 # Shorter lines (headings, interjections) recur by chance and are left alone.
@@ -57,7 +57,9 @@ def _deletion_keys(lines: DataFrame) -> DataFrame:
     A key holds the words before the place counted from the left and those
     behind it counted from the right, so lines of unequal length can agree.
     """
-    each = lines.select("at", "n", F.posexplode("words").alias("i", "word")).select(
+    # Lines are dealt out as text before they are split, so that single words need no shuffle.
+    whole = lines.select("at", "n", F.array_join("words", " ").alias("words")).repartition("at")
+    each = whole.select("at", "n", F.posexplode(F.split("words", " ")).alias("i", "word")).select(
         "at", "n", "i", F.xxhash64("i", "word").alias("left"), F.xxhash64(F.col("i") - F.col("n"), "word").alias("right"))
     line = Window.partitionBy("at")
     so_far = line.orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -72,19 +74,22 @@ def _deletion_keys(lines: DataFrame) -> DataFrame:
     return each.select("at", F.explode(F.array_compact(F.array(deleted, gap, end_gap))).alias("key"))
 
 
+def _repeated(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """The rows whose ``key`` recurs, written; only likely ones are shuffled."""
+    recurring = written(rows.groupBy(key).count().where("count > 1").select(key), f"{name}-recurring")
+    return written(maybe_in(rows, recurring, [key]).join(recurring, key, "left_semi"), name)
+
+
 def _near_repeats(firsts: DataFrame, docs: DataFrame) -> DataFrame:
     """Places of lines with an earlier line one word away, among first occurrences."""
     halves = firsts.select("at", F.explode(F.array_distinct("halves")).alias("half"))
-    shared = written(halves.groupBy("half").agg(F.min("at").alias("low"), F.max("at").alias("high"))
-                     .where("low != high").select("half"), "line-dedup-halves")
-    wanted = written(halves.join(shared, "half", "left_semi").select("at").distinct(), "line-dedup-candidates")
+    wanted = written(_repeated(halves, "half", "line-dedup-halves").select("at").distinct(), "line-dedup-candidates")
     texts = maybe_in(_lines(docs), wanted, ["at"]).join(wanted, "at", "left_semi")
     lines = written(texts.select("at", _words(F.col("_text")).alias("words")).withColumn("n", F.size("words")),
                     "line-dedup-words")
-    keys = _deletion_keys(lines)
-    earliest = written(keys.groupBy("key").agg(F.min("at").alias("earlier"), F.max("at").alias("last"))
-                       .where("earlier != last").select("key", "earlier"), "line-dedup-keys")
-    proposed = (keys.join(earliest, "key").where("earlier < at")
+    keys = _repeated(_deletion_keys(lines), "key", "line-dedup-keys")
+    earliest = keys.groupBy("key").agg(F.min("at").alias("earlier"))
+    proposed = (join_per_key(keys, earliest, ["key"]).where("earlier < at")
                 .groupBy("at").agg(F.min("earlier").alias("earlier")))
     x, y = lines.alias("x"), lines.alias("y")
     return (proposed.join(x, "at").join(y, F.col("earlier") == F.col("y.at"))
@@ -105,10 +110,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = written(lines.select(
         "at", F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b"),
         _halves(F.col("words"), F.size("words")).alias("halves")), "line-dedup-lines")
-    firsts = written(lines.groupBy("a", "b").agg(F.min(F.struct("at", "halves")).alias("first"))
-                     .select("first.*"), "line-dedup-firsts")
-    kept = firsts.select("at").join(_near_repeats(firsts, docs), "at", "left_anti")
-    return lines.select("at").join(kept, "at", "left_anti").select("at.*")
+    recurring = written(lines.groupBy("a", "b").count().where("count > 1").select("a", "b"), "line-dedup-recurring")
+    likely = maybe_in(lines, recurring, ["a", "b"])
+    groups = written(likely.groupBy("a", "b").agg(F.min(F.struct("at", "halves")).alias("first"), F.count("*").alias("n")),
+                     "line-dedup-firsts")
+    firsts = maybe_in(lines, recurring, ["a", "b"], negate=True).select("at", "halves").unionByName(groups.select("first.*"))
+    equal = join_per_key(likely.select("at", "a", "b"), groups.where("n > 1").select("a", "b", F.col("first.at").alias("first")),
+                         ["a", "b"]).where("at != first")
+    return equal.select("at.*").unionByName(_near_repeats(firsts, docs).select("at.*"))
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
