@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import os
+import random
 
 import numpy as np
 import pytest
@@ -40,6 +41,31 @@ def test_lines_within_one_word_of_an_earlier_line_go(spark):
     assert dedup_lines(rows.limit(0)).count() == 0
 
 
+def test_repeated_lines_match_a_comparison_of_all_pairs(spark):
+    draw = random.Random(5)
+    texts = ["\n".join(" ".join(draw.choice("abc") for _ in range(draw.randint(7, 11))) for _ in range(4)) for _ in range(40)]
+    texts += [texts[0]] * 3
+
+    def one_word_apart(x, y):
+        while x and y and x[0] == y[0]:
+            x, y = x[1:], y[1:]
+        while x and y and x[-1] == y[-1]:
+            x, y = x[:-1], y[:-1]
+        return max(len(x), len(y)) <= 1
+
+    earlier, want = [], {}
+    for i, text in enumerate(texts):
+        kept = []
+        for line in text.split("\n"):
+            line_words = line.split()
+            if len(line_words) < 8 or not any(one_word_apart(line_words, e) for e in earlier):
+                kept.append(line)
+            if len(line_words) >= 8:
+                earlier.append(line_words)
+        want[i] = "\n".join(kept)
+    assert {r.doc_id: r.text for r in dedup_lines(docs(spark, *enumerate(texts))).collect()} == want
+
+
 def test_near_duplicates_form_groups(spark):
     text = words(0, 100)
     rows = docs(spark, (1, text), (2, text.upper()), (3, text.replace("word50", "x")), (4, words(200, 300)), (5, None), (6, " "),
