@@ -34,7 +34,7 @@ MIN_SIMILARITY_PERCENT = 75
 MAX_SKETCH_DISTANCE = 82
 SKETCH_BITS, SKETCH_WORDS = 4, SIGNATURE_SIZE // 64
 # Rounds in which documents still apart are compared with members drawn from their band's first group.
-DRAWN_HUBS = 2
+DRAWN_HUBS = 1
 SKETCH = [f"s{bit}_{word}" for bit in range(SKETCH_BITS) for word in range(SKETCH_WORDS)]
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
