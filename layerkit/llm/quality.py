@@ -2,8 +2,9 @@
 
 Some rules are plain: a text that is too short or mostly repeats itself is
 rejected. Others (odd symbols, odd word lengths, repeated lines) also hit good
-documents now and then, so a document that breaks one is rejected only if the
-rule is broken habitually on its host. A host's failure rate is shrunk towards
+documents now and then, by a little. Their limits are therefore wider on hosts
+that seldom break the rule, by half at most, so that a document which clearly
+breaks one is rejected on any host. A host's failure rate is shrunk towards
 the rate of all hosts by an empirical beta prior, so that a host with few
 documents is not condemned by chance.
 """
@@ -25,15 +26,17 @@ SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-# A rule counts as habitual on a host when the shrunk share of its documents that break it exceeds this.
+# From this shrunk share of documents that break a rule, a host gets no allowance.
 MAX_HOST_RATE = 0.5
+# How much wider a rule's limit is on a host that never breaks it.
+MAX_ALLOWANCE = 0.5
 
 BASE_FAILED = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
+# Each limit is multiplied (a lower one divided) by ``width``.
 HOST_RULES = {
-    "symbols": "10 * n_symbols > n_words",
-    "word_length": "word_chars < 3 * n_words OR word_chars > 12 * n_words",
-    "lines": "10 * n_dup_lines > 3 * n_filled_lines",
-    "base": BASE_FAILED,
+    "symbols": "10 * n_symbols > {width} * n_words",
+    "word_length": "{width} * word_chars < 3 * n_words OR word_chars > {width} * 12 * n_words",
+    "lines": "10 * n_dup_lines > {width} * 3 * n_filled_lines",
 }
 _MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_filled_lines"]
 
@@ -80,10 +83,11 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     np.array([len(x) for x in lines], np.int64)))], ["_id", "_host", *_MEASURES])
 
 
-def _habits(measures: DataFrame) -> DataFrame:
-    """Per host and rule, whether the host breaks the rule habitually (_host, bad_<rule>)."""
+def _widths(measures: DataFrame) -> DataFrame:
+    """Per host and rule, by how much the rule's limit is widened (_host, width_<rule>)."""
     hosts = measures.where("_host is not null").groupBy("_host").agg(
-        F.count("*").alias("n"), *(F.sum(F.expr(rule).cast("long")).alias(name) for name, rule in HOST_RULES.items()))
+        F.count("*").alias("n"),
+        *(F.sum(F.expr(rule.format(width=1)).cast("long")).alias(name) for name, rule in HOST_RULES.items()))
     # Method of moments: hosts that differ little more than chance give a strong prior.
     spread = []
     for name in HOST_RULES:
@@ -94,8 +98,9 @@ def _habits(measures: DataFrame) -> DataFrame:
     for name in HOST_RULES:
         mean, var = F.col(f"mean_{name}"), F.greatest(F.col(f"var_{name}"), F.lit(1e-6))
         weight = F.greatest(mean * (1 - mean) / var - 1, F.lit(1.0))
-        hosts = hosts.withColumn(f"bad_{name}", (F.col(name) + weight * mean) / (F.col("n") + weight) > MAX_HOST_RATE)
-    return hosts.select("_host", *(f"bad_{name}" for name in HOST_RULES))
+        rate = (F.col(name) + weight * mean) / (F.col("n") + weight)
+        hosts = hosts.withColumn(f"width_{name}", 1 + MAX_ALLOWANCE * F.greatest(1 - rate / MAX_HOST_RATE, F.lit(0.0)))
+    return hosts.select("_host", *(f"width_{name}" for name in HOST_RULES))
 
 
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -106,7 +111,7 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     points, n_symbols the characters ``#*$%&|<>``, n_dup_lines the lines with a
     word that equal an earlier line of the text, n_repeat_words the words inside
     eight-word windows found more than once. A null text counts as empty and
-    fails. A document of a null host is judged by the plain rules alone.
+    fails. A document of a null host is judged with the widest limits.
     Every row of ``docs`` gives one row, repeated ones too.
     """
     rows = docs.select(F.col(id_col).alias("_id"), F.col(host_col).cast("string").alias("_host"),
@@ -114,11 +119,11 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     kind = rows.schema["_id"].dataType.simpleString()
     measures = written(rows.mapInArrow(_measure, f"_id {kind}, _host string, "
                                        + ", ".join(f"{m} long" for m in _MEASURES)), "quality-measures")
-    habits = written(_habits(measures), "quality-hosts")
+    widths = written(_widths(measures), "quality-hosts")
     broken = F.lit(False)
     for name, rule in HOST_RULES.items():
-        broken = broken | (F.expr(rule) & F.coalesce(f"bad_{name}", F.lit(False)))
-    return (measures.join(habits, "_host", "left").withColumn("base_failed", F.expr(BASE_FAILED))
+        broken = broken | F.expr(rule.format(width=f"coalesce(width_{name}, {1 + MAX_ALLOWANCE})"))
+    return (measures.join(widths, "_host", "left").withColumn("base_failed", F.expr(BASE_FAILED))
             .select(F.col("_id").alias(id_col), *_MEASURES, "base_failed", (~F.col("base_failed") & ~broken).alias("kept")))
 
 

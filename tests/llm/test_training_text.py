@@ -83,6 +83,16 @@ def test_quality_measures(spark):
     assert (got[4].n_words, got[4].word_chars, got[4].n_symbols, got[4].n_dup_lines) == (4, 6, 4, 1)
 
 
+def test_clear_faults_count_on_any_host_and_slight_ones_on_bad_hosts(spark):
+    # Made-up documents of 40 words, the first few of which end in a symbol.
+    hosts = [("good", 0)] * 30 + [("good", 5), ("good", 20)] + [("bad", 20)] * 30 + [("bad", 5), (None, 5), (None, 20)]
+    rows = spark.createDataFrame([(i, " ".join(f"word{k}" + "#" * (k < n) for k in range(40)), host)
+                                  for i, (host, n) in enumerate(hosts)], "doc_id long, text string, source string")
+    kept = {hosts[r.doc_id]: r.kept for r in quality_verdicts(rows).collect()}
+    assert kept == {("good", 0): True, ("good", 5): True, ("good", 20): False, ("bad", 20): False, ("bad", 5): False,
+                    (None, 5): True, (None, 20): False}
+
+
 def test_longest_url_rule_wins(spark):
     urls = ["https://A.example.org/es/x", "http://example.org/en/12?q", "http://example.org", "http://x.com/de/", "http://notcom/de/",
             None, "plain"]
