@@ -10,6 +10,7 @@ Pieces come largest first, and a new sequence is begun only when none has room.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Callable, Iterator
@@ -28,6 +29,8 @@ END_TOKEN = 2
 # Pieces packed together; a group's open sequences fit easily in one task.
 PIECES_PER_GROUP = 50_000
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+# Names the tokens that stand for a whole string, such as <|endoftext|>.
+VOCABULARY_FILE = "byte_bpe_50k.json"
 # How the vocabulary's tokenizer splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _REMEMBERED = 400_000
@@ -38,19 +41,24 @@ class _Encoder:
 
     The tokenizer never joins a space between two visible characters to what
     stands before it, so texts are cut there and the ids of each piece are
-    remembered. Texts with other white space around spaces are encoded whole.
+    remembered. Texts with other white space around spaces, and those that hold
+    one of the vocabulary's added tokens, are encoded whole.
     """
 
-    def __init__(self, ranks_path: str):
-        with open(ranks_path, "rb") as f:
+    def __init__(self, tokenizer_dir: str):
+        with open(f"{tokenizer_dir}/{RANKS_FILE}", "rb") as f:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
-        self.encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        with open(f"{tokenizer_dir}/{VOCABULARY_FILE}", encoding="utf-8") as f:
+            self.added = {token["content"]: token["id"] for token in json.load(f)["added_tokens"]}
+        self.encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self.added)
         self.known: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
+        if any(token in text for token in self.added):
+            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
         pieces = text.split(" ")
         if "" in pieces or any(p[0].isspace() for p in pieces):
             return self._encode(text)
@@ -63,9 +71,9 @@ class _Encoder:
         return b"".join([known[p] for p in pieces])
 
 
-def _tokenizer(ranks_path: str, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _tokenizer(tokenizer_dir: str, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _Encoder(ranks_path)
+        encode = _Encoder(tokenizer_dir)
         end = np.array([END_TOKEN], "<u4").tobytes()
         for batch in batches:
             for block in blocks(batch, "_text"):
@@ -139,7 +147,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id",
     Every row of ``docs``, repeated or without an id, is packed.
     """
     pieces = written(docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text")).mapInArrow(
-        _tokenizer(f"{tokenizer_dir}/{RANKS_FILE}", size),
+        _tokenizer(tokenizer_dir, size),
         "_id long, piece long, start long, length long, ids_crc32 long"), "packing-pieces")
     groups = max(1, round(pieces.count() / PIECES_PER_GROUP))
     # Larger pieces first; the remaining columns make the order, and so a repeated task, exact.

@@ -4,9 +4,11 @@ import hashlib
 import itertools
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from layerkit.llm.chat import conversation_digests, format_conversations, format_turn, parse_turns
 from layerkit.llm.decontaminate import find_passages
@@ -153,6 +155,15 @@ def test_packed_pieces_fill_sequences_without_gaps(spark):
     assert [bins.place(n) for n in (7, 7, 3, 3, 10)] == [(0, 0), (1, 0), (1, 7), (0, 7), (2, 0)]
 
 
+def test_added_tokens_inside_texts_are_one_token(spark):
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    # Made-up texts around the end-of-text token.
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|><|endoftext|>\n y", "a <|endoftext| > b"]
+    want = {i: np.array([*tokenizer.encode(t, add_special_tokens=False).ids, 2], "<u4") for i, t in enumerate(texts)}
+    got = pack_documents(docs(spark, *enumerate(texts)), os.environ["TOKENIZER_DIR"]).collect()
+    assert {r.doc_id: (r.length, r.ids_crc32) for r in got} == {i: (len(x), zlib.crc32(x.tobytes())) for i, x in want.items()}
+
+
 def test_quoted_benchmark_items_are_found(spark):
     item = words(0, 30)
     benchmark = spark.createDataFrame([(1, item), (2, "too short"), (3, None)], "item_id long, text string")
