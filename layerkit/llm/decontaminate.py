@@ -1,15 +1,14 @@
 """Find passages of benchmark items inside documents.
 
-A document is cut into windows as long as the items. Windows and items get
-128-bit SimHash fingerprints (Charikar, "Similarity Estimation Techniques from
-Rounding Algorithms", 2002) and meet on blocks of them: of two fingerprints
-within 31 bits, one of the 16 blocks differs by at most one bit, so keys with
-each single bit flipped find all of them. The weighted similarity of the word
-shingles then decides.
-
-Windows that cannot be similar enough to any item, because too few of their
-shingles occur in the benchmark, are never fingerprinted. That test uses a bit
-table of fixed size, whatever the size of the benchmark.
+A document quotes an item where a window of the item's length shares enough of
+its word shingles. Such a window can lack only some of them, so it holds one of
+the item's rarest: these are joined to the documents, and each pair that meets
+is compared at every place of the document.
+
+Documents in which no window can be similar enough to any item, because too few
+of their shingles occur in the benchmark, are left out of the join. That test
+uses a bit table of fixed size, whatever the size of the benchmark; where many
+other shingles share its bits, more documents are joined, with the same results.
 """
 
 from __future__ import annotations
@@ -18,46 +17,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from layerkit.llm.words import NOT_ALPHANUMERIC, SHINGLE_WORDS, blocks, mix, runs_of, words_of
-from layerkit.operators.joins import without_keys
+from layerkit.llm.words import NOT_ALPHANUMERIC, SHINGLE_WORDS, blocks, runs_of, words_of
+from layerkit.operators.joins import join_per_key, without_keys
 from layerkit.workspace import written
 
 MIN_SIMILARITY = 0.75
-MAX_DISTANCE = 31
-BLOCKS, BLOCK_BITS = 16, 8
 TABLE_BITS = 1 << 24
 
-_FINGERPRINTED = "size long, high long, low long, shingles binary, keys array<long>"
-
-
-def simhash(shingles: np.ndarray) -> np.ndarray:
-    """The 128 fingerprint bits, as 16 bytes, of a bag of shingle hashes."""
-    hashes = np.stack([mix(shingles), mix(shingles ^ np.uint64(0xC3A5C85C97CB3127))], axis=1)
-    bits = np.unpackbits(hashes.view(np.uint8), axis=1)
-    return np.packbits(2 * bits.sum(axis=0, dtype=np.int64) >= len(shingles))
-
-
-def block_keys(fingerprint: np.ndarray, size: int, flips: bool) -> np.ndarray:
-    """Keys of the 16 blocks; with ``flips`` also of each block with one bit changed."""
-    changes = np.array([0, *(1 << b for b in range(BLOCK_BITS))] if flips else [0], np.uint64)
-    block = np.arange(BLOCKS, dtype=np.uint64)[:, None] << np.uint64(8)
-    return mix(np.uint64(size << 16) | block | (fingerprint.astype(np.uint64)[:, None] ^ changes)).ravel().view(np.int64)
-
-
-def _row(shingles: np.ndarray, size: int, flips: bool) -> dict:
-    fingerprint = simhash(shingles)
-    high, low = fingerprint.view(np.int64)
-    return {"size": size, "high": int(high), "low": int(low), "shingles": np.sort(shingles).tobytes(),
-            "keys": block_keys(fingerprint, size, flips)}
-
-
-def _schema(*first: str) -> pa.Schema:
-    return pa.schema([*((c, pa.int64()) for c in (*first, "size", "high", "low")), ("shingles", pa.binary()),
-                      ("keys", pa.list_(pa.int64()))])
-
 
 def _shingles(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word bounds of each row, the hash of the shingle at each word, and where one fits."""
@@ -70,28 +39,35 @@ def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch, "_text"):
             bounds, hashes, _ = _shingles(block)
-            rows = [{"item": item} | _row(hashes[a:b - SHINGLE_WORDS + 1], int(b - a), flips=True)
-                    for item, a, b in zip(block.column("item").to_pylist(), bounds, bounds[1:]) if b - a >= SHINGLE_WORDS]
-            yield pa.RecordBatch.from_pylist(rows, _schema("item"))
-
-
-def peaks(hits: np.ndarray, width: int) -> np.ndarray:
-    """Starts of the windows of ``width`` places with enough hits and no better neighbour.
-
-    Of neighbours with equally many hits the first counts. A row a little
-    shorter than the window is one window.
-    """
-    total = np.concatenate([[0], np.cumsum(hits)])
-    inside = total[width:] - total[:-width] if len(hits) >= width else total[-1:]
-    inside = np.concatenate([[-1], inside, [-1]])
-    change = np.flatnonzero(np.diff(inside))
-    rises = np.diff(inside)[change] > 0
-    tops = change[:-1][rises[:-1] & ~rises[1:]]
-    return tops[inside[tops + 1] >= MIN_SIMILARITY * width]
-
-
-def _windows(table: np.ndarray, sizes: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+            rows = [{"item": item, "size": b - a, "wanted": hashes[a:b - SHINGLE_WORDS + 1].view(np.int64)}
+                    for item, a, b in zip(block.column("item").to_pylist(), bounds.tolist(), bounds[1:].tolist())
+                    if b - a >= SHINGLE_WORDS]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("item", pa.int64()), ("size", pa.int64()),
+                                                              ("wanted", pa.list_(pa.int64()))]))
+
+
+def _rare_shingles(items: DataFrame) -> DataFrame:
+    """(shingle, entry): of each item the rarest shingles, one of which every quotation holds."""
+    each = (items.select("entry", F.size("wanted").alias("width"), F.explode("wanted").alias("shingle"))
+            .groupBy("entry", "width", "shingle").agg(F.count("*").alias("times")))
+    ranked = join_per_key(each, each.groupBy("shingle").agg(F.count("*").alias("n_items")), ["shingle"])
+    # The commonest are set aside as long as they are too few to make a quotation by themselves.
+    commonest = Window.partitionBy("entry").orderBy(F.desc("n_items"), "shingle").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (ranked.withColumn("so_far", F.sum("times").over(commonest))
+            .where(F.col("so_far") >= MIN_SIMILARITY * F.col("width")).select("shingle", "entry"))
+
+
+def _likely(table: np.ndarray, sizes: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Documents with enough benchmark shingles in some window, and the places of these shingles."""
     widths = [size - SHINGLE_WORDS + 1 for size in sizes]
+    schema = pa.schema([("_id", pa.int64()), ("n", pa.int64()), ("places", pa.list_(pa.int64())),
+                        ("found", pa.list_(pa.int64()))])
+
+    def enough(hits: np.ndarray) -> bool:
+        total = np.concatenate([[0], np.cumsum(hits)])
+        return any((total[-1] if len(hits) < width else (total[width:] - total[:-width]).max()) >= MIN_SIMILARITY * width
+                   for width in widths if total[-1] >= MIN_SIMILARITY * width)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,27 +77,49 @@ def _windows(table: np.ndarray, sizes: list[int]) -> Callable[[Iterator[pa.Recor
                 hits = fits & ((table[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1)).astype(bool)
                 n_hits = np.concatenate([[0], np.cumsum(hits)])[bounds]
                 ids, rows = block.column("_id"), []
-                for i in np.flatnonzero(np.diff(n_hits) >= MIN_SIMILARITY * min(widths)):
+                for i in np.flatnonzero(np.diff(n_hits) >= MIN_SIMILARITY * min(widths)).tolist():
                     a, b = bounds[i], bounds[i + 1] - SHINGLE_WORDS + 1
-                    for size, width in zip(sizes, widths):
-                        for start in peaks(hits[a:b], width):
-                            rows.append({"_id": ids[int(i)].as_py(), "start": int(start)}
-                                        | _row(hashes[a + start:min(a + start + width, b)], size, flips=False))
-                yield pa.RecordBatch.from_pylist(rows, _schema("_id", "start"))
+                    if enough(hits[a:b]):
+                        places = np.flatnonzero(hits[a:b])
+                        rows.append({"_id": ids[i].as_py(), "n": int(b - a), "places": places,
+                                     "found": hashes[a + places].view(np.int64)})
+                yield pa.RecordBatch.from_pylist(rows, schema)
 
     return find
 
 
-def _weighted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def best_window(n: int, places: np.ndarray, found: np.ndarray, wanted: np.ndarray) -> tuple[int, float]:
+    """Start and weighted similarity of the first best window for the bag ``wanted``.
+
+    A text of ``n`` shingles has ``found`` at ``places``, in order; its other
+    shingles are not wanted. Windows are as long as the bag; a shorter text is
+    one window.
+    """
+    width = len(wanted)
+    kinds, times = np.unique(wanted, return_counts=True)
+    kind = np.minimum(np.searchsorted(kinds, found), len(kinds) - 1)
+    own = np.flatnonzero(kinds[kind] == found)
+    own = own[np.argsort(kind[own], kind="stable")]
+    places, kind = places[own], kind[own]
+    # A shingle counts as often as the bag holds it: a window that begins at or before ``full`` has it that often already.
+    back = np.arange(len(own)) - times[kind]
+    before = np.maximum(back, 0)
+    full = np.where((back >= 0) & (kind[before] == kind), places[before], -1)
+    change = np.zeros(n + 1, np.int64)
+    np.add.at(change, np.maximum(full, places - width) + 1, 1)
+    np.add.at(change, places + 1, -1)
+    common = np.cumsum(change)[:max(1, n - width + 1)]
+    start = int(np.argmax(common))
+    return start, float(common[start] / (min(n, width) + width - common[start]))
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        result = []
-        for x, y in zip(batch.column("found"), batch.column("wanted")):
-            (x, n), (y, m) = (np.unique(np.frombuffer(v.as_buffer(), np.uint64), return_counts=True) for v in (x, y))
-            _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-            common = int(np.minimum(n[i], m[j]).sum())
-            result.append(common / (int(n.sum()) + int(m.sum()) - common))
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("_id", "item", "start", "size")),
-                                          pa.array(result, pa.float64())], ["_id", "item", "start", "size", "similarity"])
+        best = [best_window(n.as_py(), *(x.values.to_numpy(zero_copy_only=False) for x in lists)) for n, *lists in
+                zip(*(batch.column(c) for c in ("n", "places", "found", "wanted")))]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("_id", "item", "size")),
+                                          pa.array([b[0] for b in best], pa.int64()), pa.array([b[1] for b in best], pa.float64())],
+                                         ["_id", "item", "size", "start", "similarity"])
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -136,29 +134,24 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     without an id are ignored. Repeated rows are reported once.
     """
     items = written(benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("_text"))
-                    .where("item is not null").mapInArrow(_items, f"item long, {_FINGERPRINTED}"), "benchmark-items")
+                    .where("item is not null").mapInArrow(_items, "item long, size long, wanted array<long>")
+                    .withColumn("entry", F.monotonically_increasing_id()), "benchmark-items")
     sizes = sorted(r[0] for r in items.select("size").distinct().collect())
     rows = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text")).where("_id is not null")
     if not sizes:
         return rows.limit(0).select(F.col("_id").alias(id_col), F.lit(0).cast("long").alias(item_col), F.lit(0).cast("long").alias(
             "start"), F.lit(0).cast("long").alias("n_words"), F.lit(0.0).alias("similarity"))
     table = np.zeros(TABLE_BITS // 64, np.uint64)
-    marks = items.select("shingles").mapInArrow(_table_words, "word long, bits long").groupBy("word").agg(F.bit_or("bits"))
+    marks = items.select("wanted").mapInArrow(_table_words, "word long, bits long").groupBy("word").agg(F.bit_or("bits"))
     for word, bits in marks.toLocalIterator():
         table[word] = bits % (1 << 64)
-    windows = written(rows.mapInArrow(_windows(table, sizes), f"_id long, start long, {_FINGERPRINTED}"), "benchmark-windows")
-
-    keyed = windows.select("_id", "start", "size", "high", "low", F.explode("keys").alias("key"))
-    wanted = items.select("item", F.col("size").alias("item_size"), F.col("high").alias("item_high"),
-                          F.col("low").alias("item_low"), F.explode("keys").alias("key"))
-    distance = (F.bit_count(F.col("high").bitwiseXOR(F.col("item_high")))
-                + F.bit_count(F.col("low").bitwiseXOR(F.col("item_low"))))
-    pairs = (keyed.join(wanted, "key").where((F.col("size") == F.col("item_size")) & (distance <= MAX_DISTANCE))
-             .select("_id", "start", "size", "item").distinct())
-    compared = (pairs.join(windows.select("_id", "start", "size", F.col("shingles").alias("found")).distinct(), ["_id", "start", "size"])
-                .join(items.select("item", "size", F.col("shingles").alias("wanted")), ["item", "size"])
-                .select("_id", "item", "start", "size", "found", "wanted")
-                .mapInArrow(_weighted, "_id long, item long, start long, size long, similarity double"))
+    likely = written(rows.mapInArrow(_likely(table, sizes), "_id long, n long, places array<long>, found array<long>")
+                     .withColumn("row", F.monotonically_increasing_id()), "benchmark-likely")
+    rare = written(_rare_shingles(items), "benchmark-rare")
+    pairs = (likely.select("row", F.explode(F.array_distinct("found")).alias("shingle")).join(rare, "shingle")
+             .select("row", "entry").distinct())
+    compared = (pairs.join(likely, "row").join(items, "entry").select("_id", "item", "size", "n", "places", "found", "wanted")
+                .mapInArrow(_compared, "_id long, item long, size long, start long, similarity double"))
     best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), "size")).alias("best")
     return (compared.where(F.col("similarity") >= MIN_SIMILARITY).groupBy("_id", "item").agg(best)
             .select(F.col("_id").alias(id_col), F.col("item").alias(item_col), (-F.col("best.before")).alias("start"),
@@ -168,11 +161,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 def _table_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Which bits of which words of the table the items' shingles set."""
     for batch in batches:
-        for value in batch.column("shingles"):
-            bit = np.frombuffer(value.as_buffer(), np.uint64) & np.uint64(TABLE_BITS - 1)
-            yield pa.RecordBatch.from_arrays([
-                pa.array((bit >> np.uint64(6)).view(np.int64)),
-                pa.array((np.uint64(1) << (bit & np.uint64(63))).view(np.int64))], ["word", "bits"])
+        bit = batch.column("wanted").flatten().to_numpy(zero_copy_only=False).view(np.uint64) & np.uint64(TABLE_BITS - 1)
+        yield pa.RecordBatch.from_arrays([
+            pa.array((bit >> np.uint64(6)).view(np.int64)),
+            pa.array((np.uint64(1) << (bit & np.uint64(63))).view(np.int64))], ["word", "bits"])
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,13 +5,14 @@ import itertools
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from layerkit.llm.chat import conversation_digests, format_conversations, format_turn, parse_turns
-from layerkit.llm.decontaminate import find_passages
+from layerkit.llm.decontaminate import best_window, find_passages
 from layerkit.llm.hidden_markov import Model, expected_counts, log_likelihoods, score_texts
 from layerkit.llm.license_scan import scan_licenses, templates_table
 from layerkit.llm.line_dedup import dedup_lines
@@ -173,6 +174,24 @@ def test_quoted_benchmark_items_are_found(spark):
     assert find_passages(rows, benchmark.limit(0)).count() == 0
 
 
+def test_items_that_overlap_are_all_found(spark):
+    benchmark = spark.createDataFrame([(1, words(0, 54)), (2, words(25, 79)), (3, words(30, 50))], "item_id long, text string")
+    got = find_passages(docs(spark, (1, words(12, 79)), (2, words(100, 150))), benchmark).collect()
+    assert {(r.doc_id, r.item_id): (r.start, r.similarity) for r in got if r.similarity == 1} == {(1, 2): (13, 1.0), (1, 3): (18, 1.0)}
+
+
+def test_best_window_matches_a_comparison_of_all_windows():
+    rng = np.random.default_rng(3)
+    for _ in range(300):
+        text, wanted = rng.integers(0, 6, rng.integers(1, 30)), rng.integers(0, 4, rng.integers(1, 12))
+        places = np.flatnonzero(text < 5)
+        want = []
+        for a in range(max(1, len(text) - len(wanted) + 1)):
+            x, y = Counter(text[a:a + len(wanted)].tolist()), Counter(wanted.tolist())
+            want.append((x & y).total() / (x | y).total())
+        assert best_window(len(text), places, text[places], wanted) == (want.index(max(want)), pytest.approx(max(want)))
+
+
 def test_model_matches_enumeration_of_all_paths():
     rng = np.random.default_rng(0)
     m = Model(*(x / x.sum(axis=a, keepdims=True) for x, a in ((rng.random(3), 0), (rng.random((3, 3)), 1), (rng.random((5, 3)), 0))))
