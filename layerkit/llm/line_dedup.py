@@ -1,6 +1,7 @@
 """Remove lines that repeat an earlier line of the corpus, give or take one word.
 
-Lines are compared as lower-cased words. Two lines within one inserted, lost or
+Lines are compared as lower-cased words; in scripts written without spaces
+each character is a word. Two lines within one inserted, lost or
 replaced word agree once that word is deleted, so every line is keyed by what
 is left after each single deletion and equal keys are joined. Only built-in
 DataFrame functions are used.
@@ -14,11 +15,16 @@ from pyspark.sql import functions as F
 from layerkit.operators.joins import join_per_key, maybe_in
 from layerkit.workspace import written
 
-# Shorter lines (headings, interjections) recur by chance and are left alone.
-MIN_WORDS = 8
+# Characters of a line, with one space between words. Shorter lines (headings, interjections) recur by chance and are left alone.
+MIN_CHARS = 15
+# With fewer words, one of them is too much of a line to be overlooked: such lines repeat only exactly.
+MIN_NEAR_WORDS = 4
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 
 
 def _words(line: Column) -> Column:
+    line = F.when(F.octet_length(line) == F.length(line), line).otherwise(F.regexp_replace(line, _UNSPACED, " $0 "))
     for white in "\t\v\f\r":
         line = F.replace(line, F.lit(white), F.lit(" "))
     return F.array_remove(F.split(F.lower(line), " "), "")
@@ -106,10 +112,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """(_id, line) of every line of (_id, _text) that repeats an earlier one."""
     # Exploded from an array of one, so that the filter on their number does not split the words a second time.
     lines = (_lines(docs).select("at", F.explode(F.array(_words(F.col("_text")))).alias("words"))
-             .where(F.size("words") >= MIN_WORDS))
+             .where(F.length(F.array_join("words", " ")) >= MIN_CHARS))
     lines = written(lines.select(
         "at", F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b"),
-        _halves(F.col("words"), F.size("words")).alias("halves")), "line-dedup-lines")
+        F.when(F.size("words") >= MIN_NEAR_WORDS, _halves(F.col("words"), F.size("words"))).alias("halves")), "line-dedup-lines")
     recurring = written(lines.groupBy("a", "b").count().where("count > 1").select("a", "b"), "line-dedup-recurring")
     likely = maybe_in(lines, recurring, ["a", "b"])
     groups = written(likely.groupBy("a", "b").agg(F.min(F.struct("at", "halves")).alias("first"), F.count("*").alias("n")),
@@ -123,9 +129,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without repeated lines, and with n_lines and n_removed (added last).
 
-    Documents count in the order of their ids. A line of at least eight words
-    is removed when an earlier line, of this or an earlier document, equals it
-    up to one word (case and white space aside); shorter lines stay. A null
+    Documents count in the order of their ids. A line of at least 15
+    characters is removed when an earlier line, of this or an earlier document,
+    equals it up to one word (case and white space aside), or equals it exactly
+    where either has fewer than four words; shorter lines stay. A null
     text stays null with 0 lines. Rows without an id, and their lines, are left
     as they are. Rows that share an id are taken as one document: a line
     number removed in one is removed in all. Columns of ``docs`` named n_lines

@@ -44,6 +44,15 @@ def test_lines_within_one_word_of_an_earlier_line_go(spark):
     assert dedup_lines(rows.limit(0)).count() == 0
 
 
+def test_lines_of_few_words_go_too(spark):
+    # "The weather is very good today, we go to the park for a walk.", then with another last character.
+    chinese = "今天天气很好我们去公园散步吧"
+    notice = "Licensed under the Apache License, Version 2.0."
+    rows = docs(spark, (1, f"{notice}\n{chinese}\nContents\nInternationalisation"), (2, f"{notice}\n{chinese}\nContents"),
+                (3, f"{notice.replace('2.0', '2.1')}\n{chinese[:-1]}呢\nUncharacteristically"))
+    assert {r.doc_id: r.text for r in dedup_lines(rows).where("doc_id > 1").collect()} == {2: "Contents", 3: "Uncharacteristically"}
+
+
 def test_repeated_lines_match_a_comparison_of_all_pairs(spark):
     draw = random.Random(5)
     texts = ["\n".join(" ".join(draw.choice("abc") for _ in range(draw.randint(7, 11))) for _ in range(4)) for _ in range(40)]
