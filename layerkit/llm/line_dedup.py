@@ -90,7 +90,8 @@ def _near_repeats(firsts: DataFrame, docs: DataFrame) -> DataFrame:
     """Places of lines with an earlier line one word away, among first occurrences."""
     halves = firsts.select("at", F.explode(F.array_distinct("halves")).alias("half"))
     wanted = written(_repeated(halves, "half", "line-dedup-halves").select("at").distinct(), "line-dedup-candidates")
-    texts = maybe_in(_lines(docs), wanted, ["at"]).join(wanted, "at", "left_semi")
+    # Repeated rows hold the same lines at the same places; each is taken once.
+    texts = maybe_in(_lines(docs), wanted, ["at"]).join(wanted, "at", "left_semi").dropDuplicates(["at"])
     lines = written(texts.select("at", _words(F.col("_text")).alias("words")).withColumn("n", F.size("words")),
                     "line-dedup-words")
     keys = _repeated(_deletion_keys(lines), "key", "line-dedup-keys")
@@ -103,13 +104,13 @@ def _near_repeats(firsts: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(at, _text) of every line; ``at`` is (document, line number)."""
-    return (docs.select("_id", F.posexplode(F.split("_text", "\n")).alias("line", "_text"))
-            .select(F.struct("_id", "line").alias("at"), "_text"))
+    """(at, _text) of every line; ``at`` is (id, hash of the text, line number)."""
+    return (docs.select("_id", F.xxhash64("_text").alias("_version"), F.posexplode(F.split("_text", "\n")).alias("line", "_text"))
+            .select(F.struct("_id", "_version", "line").alias("at"), "_text"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(_id, line) of every line of (_id, _text) that repeats an earlier one."""
+    """(_id, _version, line) of every line of (_id, _text) that repeats an earlier one."""
     # Exploded from an array of one, so that the filter on their number does not split the words a second time.
     lines = (_lines(docs).select("at", F.explode(F.array(_words(F.col("_text")))).alias("words"))
              .where(F.length(F.array_join("words", " ")) >= MIN_CHARS))
@@ -133,19 +134,19 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     characters is removed when an earlier line, of this or an earlier document,
     equals it up to one word (case and white space aside), or equals it exactly
     where either has fewer than four words; shorter lines stay. A null
-    text stays null with 0 lines. Rows without an id, and their lines, are left
-    as they are. Rows that share an id are taken as one document: a line
-    number removed in one is removed in all. Columns of ``docs`` named n_lines
+    text stays null with 0 lines. Rows without an id
+    count first. Rows equal in id and text are taken as one document and keep
+    the same lines; other rows that share an id are documents of their own. Columns of ``docs`` named n_lines
     or n_removed are replaced.
     """
-    keyed = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).where("_id is not null")
-    removed = (repeated_lines(keyed).distinct().groupBy("_id")
+    keyed = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    removed = (repeated_lines(keyed).distinct().groupBy("_id", "_version")
                .agg(F.sort_array(F.collect_list("line")).alias("_gone")))
     # One byte per line up to the last removed one, so that each line is looked up in constant time.
     marks = F.array_join(F.transform("_gone", lambda at, k: F.concat(
         F.repeat(F.lit("1"), at - F.when(k == 0, -1).otherwise(F.element_at("_gone", F.greatest(k, F.lit(1)))) - 1),
         F.lit("0"))), "").cast("binary")
-    removed = written(removed.select(F.col("_id").alias(id_col), marks.alias("_gone_lines"), F.size("_gone").alias("_n_gone")),
+    removed = written(removed.select(F.struct("_id", "_version").alias("_document"), marks.alias("_gone_lines"), F.size("_gone").alias("_n_gone")),
                       "line-dedup-removed")
     lines = F.split(text_col, "\n")
     kept = F.filter(lines, lambda line, i: F.substring("_gone_lines", i + 1, F.lit(1)) != F.lit(b"0"))
@@ -155,12 +156,14 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                            F.when(F.col(text_col).isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
                            n_removed.alias("n_removed"))
 
+    # As a struct, so that rows without an id find their lines too.
+    named = docs.withColumn("_document", F.struct(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_version")))
     # Documents that lose nothing, most of a clean corpus, are not moved.
     whole = F.col(text_col)
-    changed = maybe_in(docs, removed, [id_col]).join(removed, id_col, "left")
+    changed = maybe_in(named, removed, ["_document"]).join(removed, "_document", "left")
     return result(changed, F.when(F.col("_n_gone").isNull(), whole).otherwise(F.array_join(kept, "\n")),
                   F.coalesce("_n_gone", F.lit(0))).unionByName(
-        result(maybe_in(docs, removed, [id_col], negate=True), whole, F.lit(0)))
+        result(maybe_in(named, removed, ["_document"], negate=True), whole, F.lit(0)))
 
 
 def deduplicated_documents(spark, tables_dir: str) -> DataFrame:

@@ -53,6 +53,14 @@ def test_lines_of_few_words_go_too(spark):
     assert {r.doc_id: r.text for r in dedup_lines(rows).where("doc_id > 1").collect()} == {2: "Contents", 3: "Uncharacteristically"}
 
 
+def test_repeated_rows_do_not_hide_near_copies(spark):
+    line, other = words(0, 10), words(20, 30)
+    rows = docs(spark, (1, line), (1, line), (1, other), (2, line.replace("word4", "x")), (3, other.replace("word24", "x")),
+                (None, words(40, 50)), (4, words(40, 50)))
+    got = sorted((r.doc_id or 0, r.text) for r in dedup_lines(rows).collect())
+    assert got == [(0, words(40, 50)), (1, line), (1, line), (1, other), (2, ""), (3, ""), (4, "")]
+
+
 def test_repeated_lines_match_a_comparison_of_all_pairs(spark):
     draw = random.Random(5)
     texts = ["\n".join(" ".join(draw.choice("abc") for _ in range(draw.randint(7, 11))) for _ in range(4)) for _ in range(40)]
