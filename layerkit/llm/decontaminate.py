@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from layerkit.llm.words import NOT_ALPHANUMERIC, SHINGLE_WORDS, blocks, runs_of, words_of
 from layerkit.operators.joins import join_per_key, without_keys
-from layerkit.workspace import written
+from layerkit.workspace import numbered, written
 
 MIN_SIMILARITY = 0.75
 TABLE_BITS = 1 << 24
@@ -173,6 +173,7 @@ def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that quote no benchmark item, columns unchanged; rows without an id are kept."""
-    leaks = written(find_passages(docs, benchmark).select("doc_id").distinct(), "benchmark-leaks")
-    return without_keys(docs, leaks, "doc_id")
+    """The rows that quote no benchmark item, columns unchanged; each is judged by itself, whatever its id."""
+    rows = numbered(docs, "benchmark-rows")
+    leaks = written(find_passages(rows, benchmark, "_row").select("_row").distinct(), "benchmark-leaks")
+    return without_keys(rows, leaks, "_row").drop("_row")

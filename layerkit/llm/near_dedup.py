@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from layerkit.llm.words import blocks, mix, shingle_sets, words_of
 from layerkit.operators.components import connected_components
 from layerkit.operators.joins import join_per_key, maybe_in, without_keys
-from layerkit.workspace import written
+from layerkit.workspace import numbered, written
 
 SIGNATURE_SIZE = 256
 # A pair at similarity 0.75 shares none of 40 bands of 5 places once in 50,000 times.
@@ -228,9 +228,15 @@ def document_groups(spark, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest id.
+    """Keep one row of each near-duplicate group, the one with the smallest id; columns are unchanged.
 
-    Rows without an id are kept; columns are unchanged.
+    Rows that share an id are compared like any others. A row without an id
+    stays only if no row of its group has one.
     """
-    dropped = written(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "near-dedup-dropped")
-    return without_keys(docs, dropped, "doc_id")
+    rows = numbered(docs, "near-dedup-rows")
+    members = written(near_duplicates(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
+                      .select("_row", "doc_id", "component_id"), "near-dedup-members")
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")).select("first._row")
+    dropped = written(members.select("_row").join(first, "_row", "left_anti"), "near-dedup-dropped")
+    return without_keys(rows, dropped, "_row").drop("_row")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from layerkit.llm.words import WHITE_SPACE, Words, blocks, mix, runs_of, words_of
 from layerkit.operators.joins import with_totals, without_keys
-from layerkit.workspace import written
+from layerkit.workspace import numbered, written
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -133,10 +133,7 @@ def document_quality(spark, tables_dir: str) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
-    """The documents that pass the quality rules, columns unchanged.
-
-    Rows without an id cannot be judged by it and are dropped.
-    """
-    rejected = written(quality_verdicts(docs).where("not kept and doc_id is not null").select("doc_id").distinct(),
-                       "quality-rejected")
-    return without_keys(docs.where("doc_id is not null"), rejected, "doc_id")
+    """The rows that pass the quality rules, columns unchanged; each is judged by itself, whatever its id."""
+    rows = numbered(docs, "quality-rows")
+    rejected = written(quality_verdicts(rows, "_row").where("not kept").select("_row"), "quality-rejected")
+    return without_keys(rows, rejected, "_row").drop("_row")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
@@ -57,3 +58,8 @@ def written(df, name: str):
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df, name: str):
+    """``df``, written with a column _row that tells all its rows apart, equal ones too."""
+    return written(df.withColumn("_row", F.monotonically_increasing_id()), name)

@@ -1,6 +1,9 @@
 """The corpus pipeline from documents to packed pieces."""
 
 import corpus_pipeline
+from layerkit.llm.decontaminate import drop_contaminated
+from layerkit.llm.near_dedup import drop_near_duplicates
+from layerkit.llm.quality import drop_low_quality
 from layerkit.workspace import written
 
 
@@ -23,3 +26,18 @@ def test_stages_keep_clean_documents_and_their_columns(spark, scratch):
         docs = result
     assert left[0] == [0, 1, 2, 4, 5] and left[1] == [0, 2, 4, 5]
     assert left[3] == left[4] == [0, 2, 5]
+
+
+def test_rows_are_judged_by_themselves_whatever_their_id(spark):
+    def text(n):
+        return " ".join(f"w{n}x{i}" for i in range(40))
+
+    # Made-up rows: without an id, sharing one, and one taken in twice.
+    docs = spark.createDataFrame([(None, text(0), "s"), (None, "short", "s"), (1, text(1), "s"), (1, "short", "s"), (2, text(2), "s"),
+                                  (2, text(2), "s"), (None, text(2), "s"), (1, text(3), "s")], "doc_id long, text string, source string")
+    good = drop_low_quality(docs)
+    assert good.count() == 6 and good.where("text = 'short'").count() == 0
+    single = written(drop_near_duplicates(good), "single")
+    assert sorted((r.doc_id or 0, r.text) for r in single.collect()) == [(0, text(0)), (1, text(1)), (1, text(3)), (2, text(2))]
+    clean = drop_contaminated(single, spark.createDataFrame([(1, text(0)), (2, text(3))], "item_id long, text string"))
+    assert sorted((r.doc_id, r.text) for r in clean.collect()) == [(1, text(1)), (2, text(2))]
