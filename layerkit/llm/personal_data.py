@@ -10,7 +10,8 @@ each with the one before it. Loopy message passing then weighs all of them
 together, so that one document labels the same number the same way.
 
 Numbers that only fail a range or the checksum, or that run into the next number,
-are left unlabelled in training: they may be anything. The weights come from pseudo-likelihood, which needs each word's
+are left unlabelled in training, and so are words like those of an entity elsewhere
+in the text: they may be anything. The weights come from pseudo-likelihood, which needs each word's
 neighbours only.
 """
 
@@ -130,10 +131,9 @@ def graph_of(text: str) -> Graph:
         if last == i - 1:
             near.append((n - 1, n))
         last = i
-        for key in {core.lower(), number[-7:] if len(number) >= 7 else core.lower()}:
-            if key in latest:
-                alike.append((latest[key], n))
-            latest[key] = n
+        keys = {core.lower(), number[-7:] if len(number) >= 7 else core.lower()}
+        alike += [(other, n) for other in sorted({latest[key] for key in keys if key in latest})]
+        latest.update(dict.fromkeys(keys, n))
     return Graph(*(np.array(x, np.int64).reshape(-1, width) for x, width in
                    ((spans, 2), (features, 7), (near, 2), (alike, 2))))
 
@@ -146,7 +146,7 @@ def joined(graphs: list[Graph]) -> Graph:
 
 
 def labels_of(graph: Graph, sure: list[Span], doubtful: list[Span]) -> np.ndarray:
-    """The label that the patterns give each word; UNKNOWN where a check is in doubt."""
+    """The label that the patterns give each word; UNKNOWN where a check is in doubt, or where a word repeats an entity's."""
     labels = np.zeros(len(graph.spans), np.int64)
     starts, ends = graph.spans.T
     for spans, known in ((doubtful, False), (sure, True)):
@@ -155,6 +155,10 @@ def labels_of(graph: Graph, sure: list[Span], doubtful: list[Span]) -> np.ndarra
             labels[inside] = 2 + 2 * kind if known else UNKNOWN
             if known:
                 labels[inside[:1]] = 1 + 2 * kind
+    left, right = graph.alike.T
+    differ = (labels[left] > 0) != (labels[right] > 0)
+    repeats = np.concatenate([left[differ], right[differ]])
+    labels[repeats[labels[repeats] == 0]] = UNKNOWN
     return labels
 
 
