@@ -242,7 +242,7 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     graph = _graph(rows, min_count)
     edges = graph.where("text is null").select("lang", "gram", "n")
     counts = _frequent_phrases(edges, min_count)
-    words = graph.where("text is not null").groupBy(F.col("gram")[0].alias("word")).agg(F.max("text").alias("text"))
+    words = graph.where("text is not null").groupBy(F.get("gram", F.lit(0)).alias("word")).agg(F.max("text").alias("text"))
     totals = edges.groupBy("lang").agg(F.sum("n").alias("total"))
 
     size = F.size("gram")

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from layerkit.llm.collocations import collocations
+from layerkit.llm.collocations import collocations, document_collocations
 
 SCHEMA = "doc_id long, text string, lang string, gram string, n string, word string"
 
@@ -49,3 +49,10 @@ def test_phrases_match_a_plain_count(spark, min_count, top):
 
 def test_no_rows_give_no_phrases(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_table_query_counts_all_documents(spark, scratch):
+    rows = [("New York is far. " + f"w{i} x{i % 3}", "en") for i in range(150)]
+    (spark.createDataFrame([(i, t, lang, "x", "y", "z") for i, (t, lang) in enumerate(rows)], SCHEMA).repartition(7)
+     .write.parquet(f"{scratch}/documents.parquet"))
+    assert sorted(map(tuple, document_collocations(spark, scratch).collect())) == counted(rows, 100, 2000)
