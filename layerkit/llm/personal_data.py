@@ -303,8 +303,10 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = find_personal_data(spark.read.parquet(f"{tables_dir}/documents.parquet"))
     sure = F.filter("spans", lambda s: s["sure"])
 
+    def number_of(kind: str):
+        return F.size(F.filter(sure, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter(sure, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed(sure), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(number_of, KINDS), F.sha2(listed(sure), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

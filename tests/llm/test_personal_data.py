@@ -1,5 +1,6 @@
 """Personal data: patterns, label inference and whole texts. All names, numbers and addresses are made up for the test."""
 
+import hashlib
 import itertools
 import random
 import re
@@ -8,8 +9,8 @@ import time
 import numpy as np
 import pytest
 
-from layerkit.llm.personal_data import (KIND_OF_LABEL, N_FEATURES, N_LABELS, Field, Graph, Span, find_personal_data,
-                                        probabilities, sure_spans)
+from layerkit.llm.personal_data import (KIND_OF_LABEL, N_FEATURES, N_LABELS, Field, Graph, Span, document_personal_data,
+                                        find_personal_data, probabilities, sure_spans)
 
 DOCS = "doc_id long, text string, spans string, kind string, start long"
 
@@ -104,3 +105,12 @@ def test_entities_that_fail_a_check_are_added(spark):
 def test_texts_without_entities_teach_nothing(spark):
     docs = spark.createDataFrame([(1, "only 3 words", "x", "y", 1)], DOCS)
     assert find_personal_data(docs).first().spans == [] and find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_table_digests(spark, scratch):
+    text = "é 10.0.0.1 to a@b.c or +1 (212) 555-0199 and 10.0.0.2"
+    spark.createDataFrame([(1, text, "x", "y", 1), (2, None, "x", "y", 1)], DOCS).write.parquet(f"{scratch}/documents.parquet")
+    base = "email:14:19,ip:2:10,ip:45:53,phone:23:40"
+    rows = {r.doc_id: tuple(r)[1:] for r in document_personal_data(spark, scratch).collect()}
+    assert rows == {1: (1, 2, 0, 1, hashlib.sha256(base.encode()).hexdigest(), base),
+                    2: (0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")}
