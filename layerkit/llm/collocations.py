@@ -8,9 +8,9 @@ edges that begin with it, and those that a piece's end cut short there. A node
 with a single continuation of equal weight lies on an unbranched path, which is
 reported once, by its longest phrase.
 
-A phrase cannot be commoner than its parts. Upper bounds of the counts of words,
-pairs and triples, kept in a hashed table of fixed size, therefore end most
-sequences early, and no count of a frequent phrase changes. Where a corpus has
+Upper bounds of the counts of all sequences, kept in a hashed table of fixed size,
+end most of them early: where a sequence is too rare for a phrase, so is any that
+goes on from it, and no count of a frequent phrase changes. Where a corpus has
 so many words that rare sequences fill the table, fewer end early: more rows are
 shuffled, with the same results.
 """
@@ -34,8 +34,8 @@ LONGEST = 5
 MIN_COUNT = 100
 TOP = 2000
 
-# The table of upper bounds: 2^27 counters each for words, pairs and triples, dealt out in parts of 2^20.
-BOUNDED, TABLE_BITS, PART_BITS = 3, 27, 20
+# The table of upper bounds: 2^27 counters for each length, dealt out in parts of 2^20.
+TABLE_BITS, PART_BITS = 27, 20
 # Sequences a task gathers before it combines equal ones and passes them on.
 GATHERED = 1 << 22
 BLOCK_BYTES = 1 << 22
@@ -86,9 +86,9 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch, "_text", BLOCK_BYTES):
             _, _, grams, fits = _sequences(block)
-            gathered += [_slots(grams[k][fits[k]], k) for k in range(BOUNDED)]
-            size += sum(map(len, gathered[-BOUNDED:]))
-            if size >= 4 * GATHERED:
+            gathered += [_slots(grams[k][fits[k]], k) for k in range(LONGEST)]
+            size += sum(map(len, gathered[-LONGEST:]))
+            if size >= 2 * GATHERED:
                 yield combined(gathered)
                 gathered, size = [], 0
     if size:
@@ -142,7 +142,7 @@ class _Gathered:
 
 
 def _edges(frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The longest sequence from each word on, counted, and the text of each word in them.
+    """The longest sequence from each word on, counted, and the text of each word that may stand in a phrase.
 
     Words that are too rare for any phrase are counted as an empty sequence.
     """
@@ -165,7 +165,7 @@ def _edges(frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
 
         reach = [may_be_frequent(0)]
         for k in range(1, LONGEST):
-            reach.append(both(reach[-1]) & (may_be_frequent(k) if k < BOUNDED else fits[k]))
+            reach.append(both(reach[-1]) & may_be_frequent(k))
         length = np.sum(reach, axis=0)
         # Words too rare for any phrase share one key for each language.
         languages = block.column("_lang_hash").to_numpy(zero_copy_only=False).view(np.uint64)
@@ -177,8 +177,9 @@ def _edges(frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
             sequences[long_enough, k] = words.hashes[first[long_enough] + k]
         out.add(keys, sequences, block.column("_lang").take(pa.array(row[first])), pa.nulls(len(first), pa.string()), times)
 
-        kinds, first = np.unique(words.hashes[reach[0]], return_index=True)
-        first = np.flatnonzero(reach[0])[first]
+        in_phrase = reach[1] | np.concatenate([[False], reach[1][:-1]])
+        kinds, first = np.unique(words.hashes[in_phrase], return_index=True)
+        first = np.flatnonzero(in_phrase)[first]
         data = lower[words.data].tobytes()
         texts = [data[a:b].decode() for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
         sequences = np.zeros((len(kinds), LONGEST), np.uint64)
@@ -206,7 +207,7 @@ def _graph(rows: DataFrame, min_count: int) -> DataFrame:
              .repartition("part").sortWithinPartitions("part")
              .mapInArrow(_frequent_slots(min_count), "part int, bits binary"))
     part_bytes = 1 << PART_BITS - 3
-    table = np.zeros(BOUNDED << TABLE_BITS - 3, np.uint8)
+    table = np.zeros(LONGEST << TABLE_BITS - 3, np.uint8)
     for part, bits in marks.toLocalIterator():
         table[part * part_bytes:][:part_bytes] = np.frombuffer(pa.decompress(bytes(bits), part_bytes, "zstd"), np.uint8)
     frequent = rows.sparkSession.sparkContext.broadcast(table)
