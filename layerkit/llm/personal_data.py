@@ -272,10 +272,13 @@ def fitted_field(texts: DataFrame) -> Field | None:
     """A field taught by the patterns on a bounded sample of the column _text; None where they find nothing.
 
     The sample holds at most ``SAMPLE_TEXTS`` of the texts with a digit or an @
-    sign and at most ``SAMPLE_CHARS`` characters, chosen by a hash of the text.
+    sign and at most ``SAMPLE_CHARS`` characters. A hash of the text chooses
+    them, so only about as many are gathered as the sample needs.
     """
-    sample = (texts.where(F.col("_text").rlike("[0-9@]") & (F.length("_text") <= SAMPLE_CHARS))
-              .orderBy(F.xxhash64("_text"), "_text").limit(SAMPLE_TEXTS).collect())
+    fit_for_sample = texts.where(F.col("_text").rlike("[0-9@]") & (F.length("_text") <= SAMPLE_CHARS))
+    share = SAMPLE_TEXTS / max(1, fit_for_sample.count())
+    drawn = F.pmod(F.xxhash64("_text"), F.lit(1 << 40)) <= F.lit(int(min(1.0, share) * (1 << 40)))
+    sample = fit_for_sample.where(drawn).distinct().limit(SAMPLE_TEXTS).collect()
     graphs, labels = [], []
     for (text,) in sample:
         graphs.append(graph_of(text))
