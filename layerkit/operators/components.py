@@ -6,8 +6,8 @@ nodes to the smallest node of their neighbourhood, and the graph converges to
 one star per component, centred on the component's smallest node, in
 O(log^2 n) rounds. Each round is a few aggregations and joins; the edges of a
 node of very high degree are combined map-side and joined in salted shares,
-never gathered in one task. The edge set is checkpointed every round, so
-lineage stays short and lost executors only redo one round.
+never gathered in one task. The edge set is written every round, so lineage
+stays short and lost executors only redo one round; all but the last are deleted.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerkit.operators.joins import join_per_key
-from layerkit.workspace import checkpointed
+from layerkit.workspace import finished, written
 
 
 def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -50,16 +50,20 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     Returns (node, component). Nodes are compared in their column type's order
     (byte order for strings).
     """
-    e = checkpointed(_canonical(edges, src, dst))
-    for _ in range(max_rounds):
-        nxt = checkpointed(_small_star(_large_star(e)))
-        changed = (nxt.join(e, ["hi", "lo"], "left_anti").limit(1).count()
-                   + e.join(nxt, ["hi", "lo"], "left_anti").limit(1).count())
-        e = nxt
-        if changed == 0:
-            break
-    else:
+    spark = edges.sparkSession
+
+    def label() -> DataFrame:
+        e = written(_canonical(edges, src, dst), "component-edges")
+        for _ in range(max_rounds):
+            nxt = finished(spark, lambda e=e: _small_star(_large_star(e)), "component-edges")
+            changed = (nxt.join(e, ["hi", "lo"], "left_anti").limit(1).count()
+                       + e.join(nxt, ["hi", "lo"], "left_anti").limit(1).count())
+            e = nxt
+            if changed == 0:
+                return e
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+
+    e = finished(spark, label, "component-stars")
     nodes = e.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(
         e.select(F.col("lo").alias("node"), F.col("lo").alias("component")))
     return nodes.groupBy("node").agg(F.min("component").alias("component"))

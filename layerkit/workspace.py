@@ -10,8 +10,10 @@ concurrent jobs never collide.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -49,6 +51,10 @@ def checkpointed(df, eager: bool = True):
     return df.checkpoint(eager=eager)
 
 
+# Folders of the work tables written since the innermost ``finished`` began; None outside of any.
+_written_here: ContextVar[list[str] | None] = ContextVar("written_here", default=None)
+
+
 def written(df, name: str):
     """The rows of ``df``, written once as Parquet to a fresh work folder and read back.
 
@@ -56,10 +62,34 @@ def written(df, name: str):
     form and lets later jobs read single columns.
     """
     path = new_work_dir(df.sparkSession, name)
+    folders = _written_here.get()
+    if folders is not None:
+        folders.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def finished(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """The rows of ``build()``, written; the work tables written on the way are then deleted.
+
+    No other result may still read those tables. They are deleted through
+    Spark's own file system, also when ``build`` fails.
+    """
+    folders: list[str] = []
+    outer = _written_here.set(folders)
+    try:
+        result = written(build(), name)
+        kept = folders.pop()
+    finally:
+        _written_here.reset(outer)
+        for folder in folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    if _written_here.get() is not None:
+        _written_here.get().append(kept)
+    return result
+
+
 def numbered(df, name: str):
     """``df``, written with a column _row that tells all its rows apart, equal ones too."""
     return written(df.withColumn("_row", F.monotonically_increasing_id()), name)
