@@ -16,13 +16,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerkit.llm.words import blocks, mix, shingle_sets, words_of
 from layerkit.operators.components import connected_components
 from layerkit.operators.joins import join_per_key, maybe_in, without_keys
-from layerkit.workspace import numbered, written
+from layerkit.workspace import finished, numbered, written
 
 SIGNATURE_SIZE = 256
 # A pair at similarity 0.75 shares none of 40 bands of 5 places once in 50,000 times.
@@ -125,13 +125,16 @@ def _close(x: str, y: str) -> Column:
     return (_distance(x, y) <= MAX_SKETCH_DISTANCE) & (F.least(n, m) * 100 >= F.greatest(n, m) * MIN_SIMILARITY_PERCENT)
 
 
-def _texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Full shingle sets of the documents named in ``pairs``."""
-    ids = written(pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct(), "near-dedup-ids")
+def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Full shingle sets of the documents whose _id is in ``ids``."""
     return written(maybe_in(docs, ids, ["_id"]).join(ids, "_id", "left_semi").mapInArrow(_sets, "_id long, shingles binary"),
                    "near-dedup-sets")
 
 
+def _ids_of(pairs: DataFrame) -> DataFrame:
+    return written(pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct(), "near-dedup-ids")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     return written(pairs.select("a", "b")
@@ -162,6 +165,40 @@ def _drawn_pairs(members: DataFrame, attempt: int) -> DataFrame:
     return join_per_key(members, split, ["band"]).where("label != low").select(F.col("_id").alias("a"), "b")
 
 
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of each set, with the size of the set."""
+    for batch in batches:
+        sets = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column("shingles")]
+        sizes = np.array([len(x) for x in sets], np.int64)
+        rows = pa.array(np.repeat(np.arange(len(sets)), sizes))
+        yield pa.RecordBatch.from_arrays([*(batch.column(c).take(rows) for c in ("entry", "_id", "label")), pa.array(sizes).take(rows),
+                                          pa.array(np.concatenate([np.empty(0, np.int64), *sets]))],
+                                         ["entry", "_id", "label", "size", "shingle"])
+
+
+def _crossing_pairs(sets: DataFrame, labels: DataFrame) -> DataFrame:
+    """All pairs (a, b) of different groups whose sets may be similar enough, and few others.
+
+    Each document's shingles are put in one order for all: those of a single
+    group first, then from rare to common. A similar pair then meets in the first
+    quarter of the larger set and the first seventh of the smaller, so texts that
+    merely have much in common, however many, do not meet.
+    """
+    listed = (sets.withColumn("entry", F.monotonically_increasing_id()).join(labels, "_id")
+              .mapInArrow(_listed, "entry long, _id long, label long, size long, shingle long"))
+    common = (listed.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("label").alias("low"), F.max("label").alias("high"))
+              .where("low != high").select("shingle", "holders"))
+    held = join_per_key(listed, common, ["shingle"])
+    text = Window.partitionBy("entry")
+    place = F.col("size") - F.count("*").over(text) + F.row_number().over(text.orderBy("holders", "shingle"))
+    first = written(held.withColumn("place", place).where("place <= size - ceil(3 * size / 4) + 1")
+                    .select("_id", "label", "size", "shingle", "place"), "near-dedup-rare")
+    x, y = first.alias("x"), first.where("place <= size - ceil(6 * size / 7) + 1").alias("y")
+    return written(x.join(y, F.expr("x.shingle = y.shingle and x.label != y.label and 4 * y.size >= 3 * x.size"
+                                    " and (y.size < x.size or y.size = x.size and y._id < x._id)"))
+                   .select(F.col("x._id").alias("a"), F.col("y._id").alias("b")).distinct(), "near-dedup-crossing")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents linked, directly or through others, by similar shingle sets.
 
@@ -175,9 +212,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Documents with equal sets are collapsed first. In each of a few rounds a
     document is then compared with one other, the likeliest of its bands.
-    Documents that a band still leaves in different groups are compared with
-    each other, so no link between groups is missed, and no group is expanded
-    into all its pairs.
+    Documents that a band still leaves in different groups are joined by their
+    rarest shingles, so no link between groups is missed, and no group is
+    expanded into all its pairs.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).cast("string").alias("_text"))
     docs = docs.where(F.col("_id").isNotNull())
@@ -192,7 +229,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = unique.select("_id", F.explode("bands").alias("band"))
     shared = (members.groupBy("band").agg(F.min("_id").alias("hub"), F.max("_id").alias("last"))
               .where("hub != last").select("band", "hub"))
-    members = written(members.join(shared, "band"), "near-dedup-bands")
+    members = written(join_per_key(members, shared, ["band"]), "near-dedup-bands")
     sketches = unique.select("_id", "n_shingles", *SKETCH)
 
     links, groups = copies.limit(0), None
@@ -201,19 +238,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         if attempt:
             proposed = _drawn_pairs(_labelled(members, groups), attempt)
         pairs = _closest(proposed.distinct(), sketches)
-        links = links.unionByName(_confirmed(pairs, _texts(docs, pairs)))
+        links = links.unionByName(_confirmed(pairs, _texts(docs, _ids_of(pairs))))
         groups = written(connected_components(links, "a", "b"), "near-dedup-groups")
 
     members = _labelled(members, groups)
     split = (members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"))
              .where("low != high").select("band"))
-    rest = written(members.join(split, "band", "left_semi").select("_id", "band", "label")
-                   .join(sketches, "_id"), "near-dedup-rest")
-    x, y = rest.alias("x"), rest.alias("y")
-    crossing = written(x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x._id") > F.col("y._id"))
-                              & (F.col("x.label") != F.col("y.label")) & _close("x", "y"))
-                       .select(F.col("x._id").alias("a"), F.col("y._id").alias("b")).distinct(), "near-dedup-crossing")
-    links = links.unionByName(_confirmed(crossing, _texts(docs, crossing))).unionByName(copies)
+    rest = written(join_per_key(members, split, ["band"]).select("_id", "label").distinct(), "near-dedup-rest")
+    sets = _texts(docs, rest.select("_id"))
+    links = links.unionByName(_confirmed(_crossing_pairs(sets, rest), sets)).unionByName(copies)
     groups = written(connected_components(links, "a", "b"), "near-dedup-groups")
 
     label = F.coalesce("component", "_id")
@@ -234,9 +267,12 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     stays only if no row of its group has one.
     """
     rows = numbered(docs, "near-dedup-rows")
-    members = written(near_duplicates(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
-                      .select("_row", "doc_id", "component_id"), "near-dedup-members")
-    first = members.groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")).select("first._row")
-    dropped = written(members.select("_row").join(first, "_row", "left_anti"), "near-dedup-dropped")
-    return without_keys(rows, dropped, "_row").drop("_row")
+
+    def repeated() -> DataFrame:
+        members = written(near_duplicates(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
+                          .select("_row", "doc_id", "component_id"), "near-dedup-members")
+        first = members.groupBy("component_id").agg(
+            F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")).select("first._row")
+        return members.select("_row").join(first, "_row", "left_anti")
+
+    return without_keys(rows, finished(docs.sparkSession, repeated, "near-dedup-dropped"), "_row").drop("_row")
