@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame; its result
-is written before the next stage reads it. All but the last return documents.
+is written before the next stage reads it, and its work tables are then deleted.
+All but the last return documents.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from layerkit.llm.line_dedup import dedup_lines
 from layerkit.llm.near_dedup import drop_near_duplicates
 from layerkit.llm.packing import pack_documents
 from layerkit.llm.quality import drop_low_quality
-from layerkit.workspace import written
+from layerkit.workspace import finished
 
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -58,5 +59,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Take the ``documents`` table through all stages and return the packed pieces."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, tables_dir), f"corpus-{name}")
+        docs = finished(spark, lambda stage=stage, docs=docs: stage(spark, docs, tables_dir), f"corpus-{name}")
     return docs
