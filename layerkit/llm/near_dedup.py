@@ -181,8 +181,9 @@ def _crossing_pairs(sets: DataFrame, labels: DataFrame) -> DataFrame:
 
     Each document's shingles are put in one order for all: those of a single
     group first, then from rare to common. A similar pair then meets in the first
-    quarter of the larger set and the first seventh of the smaller, so texts that
-    merely have much in common, however many, do not meet.
+    quarter of the larger set and the first seventh of the smaller, with enough
+    shingles of both still to come, so texts that merely have much in common,
+    however many, do not meet.
     """
     listed = (sets.withColumn("entry", F.monotonically_increasing_id()).join(labels, "_id")
               .mapInArrow(_listed, "entry long, _id long, label long, size long, shingle long"))
@@ -195,7 +196,8 @@ def _crossing_pairs(sets: DataFrame, labels: DataFrame) -> DataFrame:
                     .select("_id", "label", "size", "shingle", "place"), "near-dedup-rare")
     x, y = first.alias("x"), first.where("place <= size - ceil(6 * size / 7) + 1").alias("y")
     return written(x.join(y, F.expr("x.shingle = y.shingle and x.label != y.label and 4 * y.size >= 3 * x.size"
-                                    " and (y.size < x.size or y.size = x.size and y._id < x._id)"))
+                                    " and (y.size < x.size or y.size = x.size and y._id < x._id)"
+                                    " and 7 * (1 + least(x.size - x.place, y.size - y.place)) >= 3 * (x.size + y.size)"))
                    .select(F.col("x._id").alias("a"), F.col("y._id").alias("b")).distinct(), "near-dedup-crossing")
 
 
