@@ -46,19 +46,19 @@ def version_rank(updated_at: str = "updated_at", fetched_at: str = "fetched_at",
 
 def version_history(rows: DataFrame, key: str, version: str, content: Sequence[str],
                     tie_break: Sequence[str]) -> DataFrame:
-    """One row per distinct (key, version) with ``content`` from its greatest
+    """One row per ``key`` and moment in ``version``, with ``content`` from its greatest
     ``tie_break`` row, plus ``valid_from``, ``valid_to`` and ``is_current``.
 
     ``valid_from`` is the version text as a timestamp and ``valid_to`` the next
-    version's ``valid_from`` of the same key. The window runs over distinct
+    version's ``valid_from`` of the same key. Texts of one moment are one version,
+    and a key's unparseable texts together are its oldest. The window runs over
     versions only, so repeats and re-fetches of one version add no work to it.
     """
     from pyspark.sql import Window
 
-    versions = latest_by(rows, [key, version], list(tie_break), [c for c in content if c not in (key, version)]
-                         + list(tie_break))
-    w = Window.partitionBy(key).orderBy(F.col("valid_from").asc_nulls_first(), F.col(version))
+    versions = latest_by(rows.withColumn("valid_from", parse_timestamp(version)), [key, "valid_from"], list(tie_break),
+                         [c for c in content if c != key] + [version, *tie_break])
+    w = Window.partitionBy(key).orderBy(F.col("valid_from").asc_nulls_first())
     return (versions
-            .withColumn("valid_from", parse_timestamp(version))
             .withColumn("valid_to", F.lead("valid_from").over(w))
             .withColumn("is_current", F.col("valid_to").isNull()))

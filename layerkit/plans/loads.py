@@ -147,10 +147,14 @@ def load_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def type_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Breweries whose type changed between consecutive versions, with when."""
-    versions = feed.raw(spark, tables_dir).select("id", "updated_at", "brewery_type").distinct()
-    w = Window.partitionBy("id").orderBy(parse_timestamp("updated_at").asc_nulls_first(), F.col("updated_at"),
-                                         F.col("brewery_type").asc_nulls_first())
+    """Breweries whose type changed between consecutive versions, with when.
+
+    Versions of one moment are taken in the order in which they were first fetched.
+    """
+    versions = (feed.raw(spark, tables_dir).groupBy("id", "updated_at", "brewery_type")
+                .agg(F.min("fetched_at").alias("first_fetch")))
+    w = Window.partitionBy("id").orderBy(parse_timestamp("updated_at").asc_nulls_first(), "first_fetch",
+                                         F.col("brewery_type").asc_nulls_first(), "updated_at")
     return (versions.select("id", F.lag("brewery_type").over(w).alias("from_type"),
                             F.col("brewery_type").alias("to_type"), F.col("updated_at").alias("changed_at"),
                             F.row_number().over(w).alias("_n"))
@@ -164,7 +168,8 @@ HISTORY_TIE_BREAK = ["fetched_at", "load_id", "page"]
 def merge_versions(history: DataFrame | None, rows: DataFrame) -> DataFrame:
     """Merge raw rows into a version history keyed by (id, valid_from).
 
-    A version is a distinct (id, updated_at); its content comes from the row
+    A version is a distinct moment in ``updated_at``, however written, and all
+    unparseable texts of an id are one; its content comes from the row
     with the greatest fetch time (then load, page), whether that row was
     already in the history or is new. Versions that already exist gain no
     row, and validity intervals are recomputed per id.
@@ -319,10 +324,10 @@ FROM cur FULL OUTER JOIN prev ON cur.load_id = prev.load_id AND cur.id = prev.id
 WHERE prev.id IS NULL OR cur.id IS NULL OR cur.f IS DISTINCT FROM prev.f"""
 
 TYPE_CHANGES_SQL = """
-WITH v AS (SELECT DISTINCT id, updated_at, brewery_type FROM brewery_raw),
+WITH v AS (SELECT id, updated_at, brewery_type, min(fetched_at) AS first_fetch FROM brewery_raw GROUP BY ALL),
 o AS (SELECT *, lag(brewery_type) OVER w AS from_type, row_number() OVER w AS n FROM v
-      WINDOW w AS (PARTITION BY id ORDER BY TRY_CAST(updated_at AS TIMESTAMPTZ) NULLS FIRST, updated_at,
-                   brewery_type NULLS FIRST))
+      WINDOW w AS (PARTITION BY id ORDER BY TRY_CAST(updated_at AS TIMESTAMPTZ) NULLS FIRST, first_fetch,
+                   brewery_type NULLS FIRST, updated_at))
 SELECT id, from_type, brewery_type AS to_type, updated_at AS changed_at FROM o
 WHERE n > 1 AND from_type IS DISTINCT FROM brewery_type"""
 
@@ -332,13 +337,14 @@ _HISTORY_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in [
 
 VERSION_HISTORY_SQL = f"""
 WITH v AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id, updated_at ORDER BY fetched_at DESC, load_id DESC,
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id, TRY_CAST(updated_at AS TIMESTAMPTZ)
+                                                ORDER BY fetched_at DESC, load_id DESC,
                                                 page DESC, {_HISTORY_ORDER}) AS rn FROM brewery_raw) WHERE rn = 1)
 SELECT id, name, country, state, city, address_2 AS village, postal_code, street, latitude, longitude, phone,
        brewery_type, website_url, TRY_CAST(updated_at AS TIMESTAMPTZ) AS valid_from,
        lead(TRY_CAST(updated_at AS TIMESTAMPTZ)) OVER w AS valid_to,
        lead(TRY_CAST(updated_at AS TIMESTAMPTZ)) OVER w IS NULL AS is_current
-FROM v WINDOW w AS (PARTITION BY id ORDER BY TRY_CAST(updated_at AS TIMESTAMPTZ) NULLS FIRST, updated_at)"""
+FROM v WINDOW w AS (PARTITION BY id ORDER BY TRY_CAST(updated_at AS TIMESTAMPTZ) NULLS FIRST)"""
 
 FIRST_SEEN_BY_MONTH_SQL = """
 WITH f AS (SELECT id, min(fetched_at) AS first_seen FROM brewery_raw GROUP BY id),

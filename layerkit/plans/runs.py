@@ -93,6 +93,34 @@ def stage_restart_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.col("_r.last_state").alias("last_state"), "run_status")
 
 
+# Width of the time bins in which attempts are compared; it changes the work, not the result.
+OVERLAP_BIN_SECONDS = 600
+
+
+def overlapping_stage_attempts(spark: SparkSession, tables_dir: str, bin_seconds: int = OVERLAP_BIN_SECONDS) -> DataFrame:
+    """Pairs of finished attempts that ran at the same time, with the time they shared.
+
+    The later of two overlapping attempts starts while the earlier one runs, so
+    each attempt is looked up in the one bin of its start, among the attempts
+    that run in that bin. Attempts that only touch do not overlap.
+    """
+    def time_bin(ts: str):
+        return F.floor(F.unix_micros(ts) / F.lit(bin_seconds * 1_000_000))
+
+    a = (_attempts(spark, tables_dir).where("ended_at > started_at")
+         .select(F.struct("started_at", "attempt_id", "ended_at", "load_id", "task_id").alias("a")))
+    running = a.select(F.col("a").alias("x"), F.explode(F.sequence(time_bin("a.started_at"), time_bin("a.ended_at"))).alias("bin"))
+    starting = a.select(F.col("a").alias("y"), time_bin("a.started_at").alias("bin"))
+    pairs = (running.join(starting, "bin")
+             .where("(x.started_at, x.attempt_id) < (y.started_at, y.attempt_id) and y.started_at < x.ended_at"))
+    first = F.col("x.attempt_id") < F.col("y.attempt_id")
+    pairs = pairs.select(F.when(first, F.col("x")).otherwise(F.col("y")).alias("p"), F.when(first, F.col("y")).otherwise(F.col("x")).alias("q"))
+    return pairs.select("p.attempt_id", F.col("q.attempt_id").alias("other_attempt_id"), "p.load_id",
+                        F.col("q.load_id").alias("other_load_id"), "p.task_id", F.col("q.task_id").alias("other_task_id"),
+                        F.greatest("p.started_at", "q.started_at").alias("overlap_start"),
+                        F.least("p.ended_at", "q.ended_at").alias("overlap_end"))
+
+
 # -- reference SQL (DuckDB) for the checks of these jobs ----------------------
 
 _ATTEMPTS = "(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY attempt_id) AS rn FROM task_attempts) WHERE rn = 1)"
@@ -136,3 +164,10 @@ grid AS (SELECT r.load_id, r.status AS run_status, s.pos, s.task_id, coalesce(p.
 SELECT load_id, first(task_id ORDER BY pos) AS resume_task, first(attempts ORDER BY pos)::BIGINT AS attempts,
        first(last_state ORDER BY pos) AS last_state, any_value(run_status) AS run_status
 FROM grid WHERE ok = 0 GROUP BY load_id"""
+
+OVERLAPPING_ATTEMPTS_SQL = """
+WITH a AS (SELECT DISTINCT attempt_id, load_id, task_id, started_at, ended_at FROM task_attempts WHERE ended_at IS NOT NULL)
+SELECT p.attempt_id, q.attempt_id AS other_attempt_id, p.load_id, q.load_id AS other_load_id, p.task_id,
+       q.task_id AS other_task_id, greatest(p.started_at, q.started_at) AS overlap_start,
+       least(p.ended_at, q.ended_at) AS overlap_end
+FROM a p JOIN a q ON p.attempt_id < q.attempt_id AND greatest(p.started_at, q.started_at) < least(p.ended_at, q.ended_at)"""

@@ -5,7 +5,7 @@ import random
 
 from layerkit.plans import loads
 from layerkit.sources.schemas import TABLE_SCHEMAS
-from tests.tables import raw_row, run_row
+from tests.tables import T0, raw_row, run_row, write_tables
 
 
 def _feed(spark):
@@ -50,3 +50,14 @@ def test_previous_loads_follow_run_order(spark):
     want = {l: (ordered[i - 1] if i else None) for i, l in enumerate(ordered)}
     got = {r["load_id"]: r["prev_load_id"] for r in loads.previous_loads(runsdf).collect()}
     assert got == want
+
+
+def test_one_moment_is_one_version_however_written(spark, scratch):
+    rows = [raw_row("a", updated_at=t, fetched_at=T0 + dt.timedelta(hours=i), name=f"name {i}", brewery_type=kind) for i, (t, kind) in
+            enumerate([("2024-12-01T00:00:00.000Z", "micro"), ("2024-12-01T01:00:00+01:00", "nano"), ("soon", "bar"), ("later", "micro")])]
+    write_tables(spark, scratch, brewery_raw=rows)
+    history = loads.brewery_version_history(spark, scratch).collect()
+    assert sorted((r.name, r.valid_from is None, r.is_current) for r in history) == [("name 1", False, True), ("name 3", True, False)]
+    changes = loads.type_change_history(spark, scratch).collect()
+    assert {(r.from_type, r.to_type, r.changed_at) for r in changes} == {
+        ("bar", "micro", "later"), ("micro", "nano", "2024-12-01T01:00:00+01:00")}
