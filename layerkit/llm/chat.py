@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TURN = re.compile(r"### ((?:[^\\:]|\\.)*): (.*?) </turn>\n", re.DOTALL)
-_MARK = re.compile(r"(\\*)(### |</turn>)")
+# A run of backslashes is read from its start only, so a long one takes no longer than its length.
+_MARK = re.compile(r"(?<!\\)(\\*+)(### |</turn>)")
 _BARE_MARK = re.compile(r"(?<!\\)(?:### |</turn>)")
 _ROLE_SPECIAL = re.compile(r"([\\:])")
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -235,3 +236,11 @@ def test_latent_states_help_on_held_out_text(spark):
     got = score_texts(rows, states=2, rounds=8).collect()
     held = [r for r in got if r.held_out and r.n_tokens > 1]
     assert len(got) == 201 and sum(r.score for r in held) > sum(r.base_score for r in held)
+
+
+def test_long_runs_of_backslashes_are_escaped_quickly():
+    text = "\\" * 300_000 + "### x" + "\\" * 300_000
+    start = time.perf_counter()
+    formatted = format_turn("user", text)[0]
+    assert parse_turns(formatted) == [("user", text)]
+    assert time.perf_counter() - start < 10
