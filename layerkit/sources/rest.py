@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from layerkit.sources.api_pages import classify_pages
 from layerkit.sources.schemas import RECORD_FIELDS
+from layerkit.workspace import new_work_dir
 
 RESPONSE_SCHEMA = "url string, status int, body string, fetched_at timestamp"
 
@@ -85,3 +86,17 @@ def records_from_responses(responses: DataFrame) -> DataFrame:
     if broken:
         raise FetchError("bodies that are not JSON arrays of records: " + ", ".join(r["url"] for r in broken))
     return parsed.select("url", "fetched_at", F.inline("records")).select("url", "fetched_at", *RECORD_FIELDS)
+
+
+def ingest(urls: DataFrame, transport, path: str | None = None, url: str = "url", concurrency: int | None = None) -> DataFrame:
+    """Fetch every distinct URL, land the responses as received, and return the records read from there.
+
+    Responses are landed at ``path`` (a new work folder by default) before any is
+    looked at, so however often the result is read, no request is repeated;
+    only a task that fails is fetched again. They stay there when
+    :class:`FetchError` is raised for one of them.
+    """
+    spark = urls.sparkSession
+    path = path or new_work_dir(spark, "responses")
+    fetch_responses(urls.select(url).distinct(), transport, url, concurrency).write.parquet(path)
+    return records_from_responses(spark.read.schema(RESPONSE_SCHEMA).parquet(path))

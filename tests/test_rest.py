@@ -2,7 +2,7 @@
 
 import pytest
 
-from layerkit.sources.rest import FetchError, fetch_responses, records_from_responses
+from layerkit.sources.rest import FetchError, fetch_responses, ingest, records_from_responses
 
 # Responses invented for the test, standing in for a paged API.
 RESPONSES = [
@@ -31,3 +31,21 @@ def test_non_200_status_fails(spark, scratch):
     assert {(r["url"][-6:], r["status"]) for r in landed.collect()} >= {("page=3", 500), ("issing", 404)}
     with pytest.raises(FetchError):
         records_from_responses(landed)
+
+
+def test_each_url_is_requested_once_however_often_records_are_read(spark, scratch):
+    log = f"{scratch}/requests"
+
+    def counting(url):
+        with open(log, "a") as f:
+            f.write(url + "\n")
+        return next(((status, body) for u, status, body in RESPONSES if u == url), (404, None))
+
+    urls = spark.createDataFrame([(u,) for u, s, _ in RESPONSES if s == 200] * 3, "url string")
+    records = ingest(urls, counting, f"{scratch}/landed", concurrency=3)
+    assert records.count() == 2 and len(records.collect()) == 2
+    with open(log) as f:
+        assert sorted(f.read().split()) == sorted(u for u, s, _ in RESPONSES if s == 200)
+    with pytest.raises(FetchError):
+        ingest(spark.createDataFrame([(RESPONSES[2][0],)], "url string"), counting, f"{scratch}/failed")
+    assert spark.read.parquet(f"{scratch}/failed").first().status == 500
