@@ -1,189 +1,77 @@
-"""Incremental upsert of loads into the current directory (merge on read).
-
-Loads are merged in run order. Merging a load writes only that load's newest
-row per id as a delta and records the load in a ledger (entries are written
-a few merges at a time); the directory is the
-base plus its deltas, reduced by the same newest-version order. Every
-``compact_every`` deltas are folded into a new base. So a merge costs as
-much as its load, not as much as the directory; a restart resumes after the
-last recorded load; and merging a load again changes nothing, because the
-newest version wins whatever the order or number of merges.
+"""Incremental upsert of loads into the current directory.
+
+Merging a load writes its newest row per id to the partition of that load. The
+partition appears when it is complete and is the record of the merge, so a
+restart goes on with the first load that has none. Readers take the newest
+version of each id over all partitions; late rows and the order of merges
+therefore change nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from layerkit.operators.versions import latest_by, version_rank
 from layerkit.plans import feed
 from layerkit.sources.schemas import SILVER_PROJECTION
 from layerkit.workspace import new_work_dir, written
 
-# The directory on disk keeps the page so later merges can break ties.
-STORED_COLUMNS = feed.DIRECTORY_COLUMNS + ["page"]
-LEDGER_SCHEMA = "seq int, load_id bigint, kind string, path string"
-
-
-def merge_rows(current: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """Upsert raw rows into stored directory rows: new ids are inserted, and an
-    id's row is replaced only by a newer version (updated_at, fetched_at,
-    load_id, page)."""
-    incoming = rows.select(*[F.col(s).alias(a) for s, a in SILVER_PROJECTION], "updated_at", "load_id",
-                           "fetched_at", "page")
-    if current is not None:
-        incoming = current.select(*STORED_COLUMNS).unionByName(incoming)
-    payload = [c for c in STORED_COLUMNS if c != "id"]
-    return latest_by(incoming, ["id"], version_rank(), payload).select(*STORED_COLUMNS)
+# Stored rows keep the page, the last field that decides between versions.
+_STORED = [*feed.DIRECTORY_COLUMNS, "page"]
+_STORED_SCHEMA = ", ".join(f"{c} {dict(fetched_at='timestamp', load_id='long', page='int').get(c, 'string')}" for c in _STORED)
 
 
-def _reduce_stored(stored: DataFrame) -> DataFrame:
-    payload = [c for c in STORED_COLUMNS if c != "id"]
-    return latest_by(stored, ["id"], version_rank(), payload).select(*STORED_COLUMNS)
-
-
-def _ledger(spark: SparkSession, path: str) -> DataFrame | None:
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all merged loads; none before the first merge."""
     try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(f"{path}/ledger")
-    except AnalysisException:
-        return None
-
-
-def _ledger_state(spark: SparkSession, path: str) -> tuple[int, int, str | None]:
-    """(last sequence number, sequence of the newest base, its path), by one aggregation."""
-    ledger = _ledger(spark, path)
-    if ledger is None:
-        return 0, 0, None
-    base = F.when(F.col("kind") == "base", F.struct("seq", "path"))
-    row = ledger.agg(F.max("seq").alias("last"), F.max(base).alias("base")).first()
-    if row["last"] is None:
-        return 0, 0, None
-    if row["base"] is None:
-        return row["last"], 0, None
-    return row["last"], row["base"]["seq"], row["base"]["path"]
-
-
-def _live_paths(spark: SparkSession, path: str) -> list[str]:
-    """The newest base and the deltas recorded after it (at most ``compact_every``)."""
-    _, base_seq, base_path = _ledger_state(spark, path)
-    ledger = _ledger(spark, path)
-    if ledger is None:
-        return []
-    deltas = (ledger.where((F.col("kind") == "delta") & (F.col("seq") > base_seq))
-              .select("path").distinct().orderBy("path").collect())
-    return ([base_path] if base_path else []) + [r["path"] for r in deltas]
-
-
-def _already_merged(spark: SparkSession, path: str, loads: list[int]) -> set[int]:
-    ledger = _ledger(spark, path)
-    if ledger is None or not loads:
-        return set()
-    rows = ledger.where((F.col("kind") == "delta") & F.col("load_id").isin(loads)).select("load_id").distinct()
-    return {r["load_id"] for r in rows.collect()}
-
-
-def read_directory(spark: SparkSession, path: str) -> DataFrame:
-    """The current directory held at ``path``: base and deltas, newest version per id."""
-    paths = _live_paths(spark, path)
-    if not paths:
-        raise ValueError(f"no directory has been merged at {path}")
-    return _reduce_stored(spark.read.parquet(*paths)).select(*feed.DIRECTORY_COLUMNS)
+        return spark.read.schema(_STORED_SCHEMA).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], _STORED_SCHEMA)
 
 
-def _append_ledger(spark: SparkSession, path: str, entries: list[tuple]) -> None:
-    spark.createDataFrame(entries, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/ledger")
+def _newest(rows: DataFrame) -> DataFrame:
+    return latest_by(rows, ["id"], version_rank(), [c for c in _STORED if c != "id"]).select(*_STORED)
 
 
-def compact(spark: SparkSession, path: str) -> None:
-    """Fold the deltas into a new base version of the directory."""
-    paths = _live_paths(spark, path)
-    if len(paths) <= 1:
-        return
-    seq = _ledger_state(spark, path)[0] + 1
-    base = f"{path}/base-{seq:06d}"
-    _reduce_stored(spark.read.parquet(*paths)).write.mode("overwrite").parquet(base)
-    _append_ledger(spark, path, [(seq, None, "base", base)])
+def read_directory(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of each id among the loads merged at ``path``."""
+    return _newest(_stored(spark, path)).select(*feed.DIRECTORY_COLUMNS)
 
 
-def merge_loads(spark: SparkSession, raw: DataFrame, load_order: list[int], path: str,
-                loads_per_merge: int = 1, compact_every: int = 16) -> DataFrame:
-    """Merge the loads of ``load_order`` into the directory held at ``path``.
+def merge_loads(raw: DataFrame, loads: Iterable[int | None], path: str) -> None:
+    """Merge each of ``loads`` into the directory at ``path``, one after the other.
 
-    Loads already in the ledger are skipped, so calling this again after a
-    stop continues where it left off. Each merge writes one delta (the
-    newest row per id of ``loads_per_merge`` loads); every ``compact_every``
-    deltas, and at the end, deltas are folded into a new base.
+    Merging a load again replaces its own partition and nothing else. Rows
+    without a load id form a load of their own.
     """
-    _merge(spark, raw, load_order, path, loads_per_merge, compact_every)
-    compact(spark, path)
-    if not _live_paths(spark, path):
-        schema = merge_rows(None, raw).select(*feed.DIRECTORY_COLUMNS).schema
-        return spark.createDataFrame([], schema)
-    return read_directory(spark, path)
+    rows = raw.select(*[F.col(source).alias(name) for source, name in SILVER_PROJECTION],
+                      "updated_at", "load_id", "fetched_at", "page")
+    for load in loads:
+        (_newest(rows.where(F.col("load_id").eqNullSafe(F.lit(load).cast("long"))))
+         .write.partitionBy("load_id").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path))
 
 
-# Merges whose ledger entries are written together. A stop loses at most this
-# many entries minus one; a restart merges those loads again, which changes
-# nothing because the newest version wins.
-LEDGER_FLUSH_EVERY = 8
-
-
-def _merge(spark: SparkSession, raw: DataFrame, loads: list[int], path: str, loads_per_merge: int,
-           compact_every: int) -> None:
-    merged = _already_merged(spark, path, loads)
-    todo = [l for l in dict.fromkeys(loads) if l not in merged]
-    seq = _ledger_state(spark, path)[0]
-    pending = len(_live_paths(spark, path))
-    unrecorded: list[tuple] = []
-    for start in range(0, len(todo), loads_per_merge):
-        batch = todo[start:start + loads_per_merge]
-        seq += 1
-        delta = f"{path}/delta-{seq:06d}"
-        merge_rows(None, raw.where(F.col("load_id").isin(batch))).write.mode("overwrite").parquet(delta)
-        unrecorded += [(seq, l, "delta", delta) for l in batch]
-        pending += 1
-        if pending > compact_every or len(unrecorded) >= LEDGER_FLUSH_EVERY * loads_per_merge:
-            _append_ledger(spark, path, unrecorded)
-            unrecorded = []
-        if pending > compact_every:
-            compact(spark, path)
-            seq += 1
-            pending = 1
-    if unrecorded:
-        _append_ledger(spark, path, unrecorded)
-
-
-def merge_in_run_order(spark: SparkSession, raw: DataFrame, runs: DataFrame, path: str,
-                       loads_per_merge: int = 1, compact_every: int = 16, window: int = 100) -> DataFrame:
-    """Merge every load of ``raw`` in run order (start time, then id; loads
-    missing from ``runs`` first), resuming after the loads already merged.
-
-    The load order is derived from the tables on every call, so loads that
-    arrived since the last one are merged too. The driver fetches the next ``window`` unmerged loads at a time, so it never holds
-    the list of all loads or the whole ledger.
-    """
-    order = written(raw.select("load_id").distinct().join(runs.select("load_id", "started_at"), "load_id", "left"),
-                    "load_order")
-    while True:
-        ledger = _ledger(spark, path)
-        todo = order if ledger is None else order.join(
-            ledger.where(F.col("kind") == "delta").select("load_id"), "load_id", "left_anti")
-        batch = [r["load_id"] for r in todo.orderBy(F.col("started_at").asc_nulls_first(), "load_id")
-                 .limit(window).collect()]
-        if not batch:
-            break
-        _merge(spark, raw, batch, path, loads_per_merge, compact_every)
-    compact(spark, path)
-    if not _live_paths(spark, path):
-        return spark.createDataFrame([], merge_rows(None, raw).select(*feed.DIRECTORY_COLUMNS).schema)
-    return read_directory(spark, path)
+def unmerged_loads(raw: DataFrame, runs: DataFrame, path: str) -> DataFrame:
+    """Loads of ``raw`` not yet merged at ``path``, in run order; loads without a run come first."""
+    merged = _stored(raw.sparkSession, path).select(F.col("load_id").alias("merged")).distinct()
+    starts = runs.groupBy("load_id").agg(F.min("started_at").alias("started_at"))
+    return (raw.select("load_id").distinct()
+            .join(merged, F.col("load_id").eqNullSafe(F.col("merged")), "left_anti")
+            .join(starts, "load_id", "left")
+            .orderBy(F.col("started_at").asc_nulls_first(), "load_id").select("load_id"))
 
 
-def silver_incremental_merge(spark: SparkSession, tables_dir: str, path: str | None = None,
-                             loads_per_merge: int = 1) -> DataFrame:
+def silver_incremental_merge(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Merge every load of the feed, one at a time in run order, into the
-    current directory and return the result."""
+    current directory and return the result. Loads merged at ``path`` before are skipped."""
     path = path or new_work_dir(spark, "incremental_directory")
-    return merge_in_run_order(spark, feed.raw(spark, tables_dir), feed.load_runs(spark, tables_dir), path,
-                              loads_per_merge)
+    raw = feed.raw(spark, tables_dir)
+    todo = written(unmerged_loads(raw, feed.load_runs(spark, tables_dir), path), "unmerged_loads")
+    merge_loads(raw, (r.load_id for r in todo.toLocalIterator()), path)
+    return read_directory(spark, path)

@@ -19,7 +19,7 @@ from layerkit.plans import feed
 from layerkit.plans.pages import BRONZE_PAGE_COLUMNS, QUARANTINED_RESPONSES_SQL
 from layerkit.sources.api_pages import classify_pages
 from layerkit.sources.schemas import API_PAGES_SCHEMA, RAW_SCHEMA, SILVER_PROJECTION
-from layerkit.streaming.sinks import batch_folder_writer, latest_per_key, read_changelog, run_stream
+from layerkit.streaming.sinks import batch_folder_writer, latest_per_key, run_stream
 from layerkit.workspace import new_work_dir
 
 
@@ -73,9 +73,6 @@ _DIRECTORY_PAYLOAD = [(a, s) for s, a in SILVER_PROJECTION if a != "id"] + [
     ("updated_at", "updated_at"), ("load_id", "load_id"), ("fetched_at", "fetched_at")]
 
 
-# Micro-batches between compactions of the stateful jobs' changelogs.
-COMPACT_EVERY = 20
-
 _DIRECTORY_VALUES = [c for c in feed.DIRECTORY_COLUMNS if c != "id"]
 
 
@@ -90,12 +87,12 @@ def start_current_directory(raw: DataFrame, out: str, checkpoint: str, trigger:
                       *[F.col(src).alias(name) for name, src in _DIRECTORY_PAYLOAD])
     latest = raw.groupBy("id").agg(F.max(ranked).alias("_v"))
     updates = latest.select("id", *[F.col(f"_v.{name}").alias(name) for name, _ in _DIRECTORY_PAYLOAD])
-    writer = batch_folder_writer(out, keys=["id"], columns=_DIRECTORY_VALUES, compact_every=COMPACT_EVERY)
+    writer = batch_folder_writer(out)
     return run_stream(updates, writer, checkpoint, output_mode="update", trigger=trigger)
 
 
 def read_current_directory(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(read_changelog(spark, out), ["id"], _DIRECTORY_VALUES).select(*feed.DIRECTORY_COLUMNS)
+    return latest_per_key(spark.read.parquet(out), ["id"], _DIRECTORY_VALUES).select(*feed.DIRECTORY_COLUMNS)
 
 
 def streaming_current_directory(spark: SparkSession, tables_dir: str, out: str | None = None,
@@ -115,12 +112,12 @@ def start_fetch_counts(raw: DataFrame, out: str, checkpoint: str, trigger: dict
     so late rows still update their day; changed counts are written per batch."""
     counts = (raw.select(utc_date("fetched_at").alias("day"), "state", "id")
               .groupBy("day", "state", "id").agg(F.count(F.lit(1)).alias("n_rows")))
-    writer = batch_folder_writer(out, keys=["day", "state", "id"], columns=["n_rows"], compact_every=COMPACT_EVERY)
+    writer = batch_folder_writer(out)
     return run_stream(counts, writer, checkpoint, output_mode="update", trigger=trigger)
 
 
 def read_fetch_counts(spark: SparkSession, out: str) -> DataFrame:
-    per_id = latest_per_key(read_changelog(spark, out), ["day", "state", "id"], ["n_rows"])
+    per_id = latest_per_key(spark.read.parquet(out), ["day", "state", "id"], ["n_rows"])
     return (per_id.groupBy("day", "state")
             .agg(F.sum("n_rows").alias("n_rows"), F.count("id").alias("n_ids")))
 
@@ -143,13 +140,12 @@ def start_status_counts(pages: DataFrame, out: str, checkpoint: str, trigger: di
     counts = c.groupBy("load_id", "status").agg(
         F.count(F.lit(1)).alias("n_responses"), F.count_if(F.col("reason").isNull()).alias("n_valid"),
         F.max("fetched_at").alias("last_fetch"))
-    columns = ["n_responses", "n_valid", "last_fetch"]
-    writer = batch_folder_writer(out, keys=["load_id", "status"], columns=columns, compact_every=COMPACT_EVERY)
+    writer = batch_folder_writer(out)
     return run_stream(counts, writer, checkpoint, output_mode="update", trigger=trigger)
 
 
 def read_status_counts(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(read_changelog(spark, out), ["load_id", "status"], ["n_responses", "n_valid", "last_fetch"])
+    return latest_per_key(spark.read.parquet(out), ["load_id", "status"], ["n_responses", "n_valid", "last_fetch"])
 
 
 def streaming_page_status_counts(spark: SparkSession, tables_dir: str, out: str | None = None,

@@ -1,6 +1,8 @@
 """Layer sinks and scans: round trips and the traps of each format."""
 
 import datetime as dt
+import glob
+import os
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -177,13 +179,14 @@ def test_incremental_merge_restarts_and_reruns_without_change(spark, scratch):
                           load_runs=[run_row(1, t1), run_row(2, t2), run_row(3, t2 + dt.timedelta(days=1))])
     path = f"{scratch}/dir"
     rawdf = spark.read.parquet(f"{tables}/brewery_raw.parquet")
-    merge.merge_loads(spark, rawdf, [1, 2], path)
-    # restart with the full order: loads 1 and 2 are skipped, 3 is merged
-    out = merge.merge_loads(spark, rawdf, [1, 2, 3], path)
-    got = {r["id"]: r["name"] for r in out.collect()}
+    merge.merge_loads(rawdf, [1, 2], path)
+    before = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/load_id=*/*.parquet")}
+    # A restart merges the third load only and leaves the others' files alone.
+    got = {r["id"]: r["name"] for r in merge.silver_incremental_merge(spark, tables, path).collect()}
     assert got == {"a": "new", "b": "b"}
-    again = merge.merge_loads(spark, rawdf, [1, 2, 3], path)
-    assert {r["id"]: r["name"] for r in again.collect()} == got
+    assert before and before.items() <= {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/load_id=*/*.parquet")}.items()
+    merge.merge_loads(rawdf, [1, 3], path)
+    assert {r["id"]: r["name"] for r in merge.read_directory(spark, path).collect()} == got
 
 
 def test_version_history_merged_in_batches_equals_one_batch(spark, data_root, scratch):
@@ -213,22 +216,23 @@ def test_inferred_schema_lists_fields_alphabetically(spark, scratch):
         (4, "state", "string", True)]
 
 
-def test_incremental_merge_with_compaction_equals_batch_directory(spark, data_root, scratch):
+def test_incremental_merge_goes_on_after_a_stop_and_equals_batch_directory(spark, data_root, scratch):
     from layerkit.plans import feed
 
-    d = f"{data_root}/odd"
+    d, path = f"{data_root}/odd", f"{scratch}/dir"
     raw, runs = feed.raw(spark, d), feed.load_runs(spark, d)
-    order = [r["load_id"] for r in raw.select("load_id").distinct()
-             .join(runs.select("load_id", "started_at"), "load_id", "left")
-             .orderBy(F.col("started_at").asc_nulls_first(), "load_id").collect()]
-    merge.merge_loads(spark, raw, order[: len(order) // 2], f"{scratch}/dir", compact_every=2)
-    # a restart in run order, fetching two loads at a time, resumes after the merged half
-    merge.merge_in_run_order(spark, raw, runs, f"{scratch}/dir", compact_every=2, window=2)
-    # a load merged again out of order changes nothing
-    merge.merge_loads(spark, raw, [order[0]], f"{scratch}/dir", compact_every=2)
-    got = merge.read_directory(spark, f"{scratch}/dir")
-    want = feed.current_directory(raw)
-    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    order = [r.load_id for r in merge.unmerged_loads(raw, runs, path).collect()]
+
+    def stopped():
+        yield from order[:3]
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        merge.merge_loads(raw, stopped(), path)
+    assert [r.load_id for r in merge.unmerged_loads(raw, runs, path).collect()] == order[3:]
+    got = merge.silver_incremental_merge(spark, d, path)
+    assert merge.unmerged_loads(raw, runs, path).count() == 0
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, feed.current_directory(raw).collect()), key=str)
 
 
 def test_silver_file_layout_accounts_for_every_row(spark, data_root):

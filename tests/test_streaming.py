@@ -64,18 +64,6 @@ def test_streamed_pages_equal_batch_ingest_without_loss_or_repeats(spark, odd, s
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
-def test_compacted_changelogs_read_the_same(spark, odd, scratch, monkeypatch):
-    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
-    got = _two_phase(spark, "brewery_raw", "load_id", odd, f"{scratch}/dir",
-                     jobs.streaming_current_directory, jobs.read_current_directory)
-    assert compare(got, duck(odd), jobs.STREAMED_DIRECTORY_SQL) is None
-    import os
-    assert any(n.startswith("upto=") for n in os.listdir(f"{scratch}/dir/out_compacted"))
-    counts = _two_phase(spark, "brewery_raw", "load_id", odd, f"{scratch}/counts",
-                        jobs.streaming_fetch_counts_by_day, jobs.read_fetch_counts)
-    assert compare(counts, duck(odd), jobs.FETCH_DAY_COUNTS_SQL) is None
-
-
 def test_continuous_directory_picks_up_new_files(spark, odd, scratch):
     from layerkit.sources.schemas import RAW_SCHEMA
 
