@@ -1,7 +1,8 @@
 """Learn a brewery's type from its name, address and website, and fill missing types.
 
-Terms are the words of the name, street, city and website domain plus the
-word pairs of the name, built with column functions. A Spark ML pipeline
+Submitted entries are what is learned from: their senders call a place what its
+name, street and site suggest. Terms are the words of the name, street, city and
+website plus the word pairs of the name, built with column functions. A Spark ML pipeline
 hashes them into term frequencies, weights them by inverse document
 frequency and fits a regularised multinomial logistic regression. Every step
 is a distributed pass; each optimiser iteration is one tree aggregation of
@@ -22,10 +23,13 @@ from pyspark.sql import functions as F
 from layerkit.functions.contact import url_domain
 from layerkit.functions.text import strip_space
 from layerkit.plans import feed
+from layerkit.sources.tables import read_table
 from layerkit.workspace import checkpointed
 
 # Separators between words: anything that is not a letter or a digit.
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
+# The path of a URL, without host and query.
+SITE_PATH = r"^(?:[^/?#]*://)?[^/?#]*(/[^?#]*)"
 
 
 def _words(c) -> F.Column:
@@ -36,14 +40,15 @@ def _words(c) -> F.Column:
 
 
 def type_terms(d: DataFrame) -> DataFrame:
-    """Directory rows with ``terms`` and the normalised known type ``label_type`` (null if unknown)."""
+    """Breweries or submitted entries with ``terms`` and the normalised known type ``label_type`` (null if unknown)."""
     name = _words(F.col("name"))
     n = F.size(name)
     pairs = F.when(n > 1, F.zip_with(F.slice(name, 1, n - 1), F.slice(name, 2, n - 1),
                                      lambda a, b: F.concat_ws("_", a, b))).otherwise(F.array())
     terms = F.concat(name, pairs, _words(F.col("street")), _words(F.col("city")),
-                     F.transform(_words(url_domain("website_url")), lambda w: F.concat(F.lit("site:"), w)))
-    return d.select("*", F.lower(strip_space("brewery_type")).alias("label_type"), terms.alias("terms"))
+                     F.transform(_words(url_domain("website_url")), lambda w: F.concat(F.lit("site:"), w)),
+                     F.transform(_words(F.regexp_extract("website_url", SITE_PATH, 1)), lambda w: F.concat(F.lit("path:"), w)))
+    return d.select("*", F.nullif(F.lower(strip_space("brewery_type")), F.lit("")).alias("label_type"), terms.alias("terms"))
 
 
 def fit_type_model(train: DataFrame, features: int = 1 << 14, regs: tuple[float, ...] = (0.01, 0.1, 1.0),
@@ -82,15 +87,20 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.withColumn("confidence", F.array_max(vector_to_array("probability")))
 
 
+def labelled_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Submitted entries with a type, in the form the model learns from."""
+    entries = type_terms(read_table(spark, tables_dir, "submissions")).where(F.col("label_type").isNotNull())
+    return checkpointed(entries.select("submission_id", "terms", "label_type"))
+
+
 def brewery_type_from_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current brewery with its predicted type and the type filled where missing.
 
     ``filled_type`` is the known type (trimmed, lower-cased) when there is
     one, else the prediction; ``type_source`` says which.
     """
-    rows = checkpointed(type_terms(feed.directory(spark, tables_dir)))
-    model = fit_type_model(rows)
-    p = predict(model, rows)
+    model = fit_type_model(labelled_entries(spark, tables_dir))
+    p = predict(model, type_terms(feed.directory(spark, tables_dir)))
     return p.select("id", "name", "brewery_type", "predicted_type", "confidence",
                     F.coalesce("label_type", "predicted_type").alias("filled_type"),
                     F.when(F.col("label_type").isNotNull(), "known").otherwise("predicted").alias("type_source"))
@@ -98,9 +108,8 @@ def brewery_type_from_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def type_model_accuracy(spark: SparkSession, tables_dir: str, test_fraction: float = 0.2,
                         seed: int = 7) -> DataFrame:
-    """Held-out accuracy of the type model next to the majority-type rate."""
-    rows = checkpointed(type_terms(feed.directory(spark, tables_dir)).where(F.col("label_type").isNotNull()))
-    train, test = rows.randomSplit([1 - test_fraction, test_fraction], seed=seed)
+    """Accuracy of the type model on submitted entries held out from it, next to the majority-type rate."""
+    train, test = labelled_entries(spark, tables_dir).randomSplit([1 - test_fraction, test_fraction], seed=seed)
     p = predict(fit_type_model(train), test)
     majority = train.groupBy("label_type").count().orderBy(F.col("count").desc(), "label_type").first()
     top = majority["label_type"] if majority else None

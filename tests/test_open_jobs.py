@@ -42,23 +42,24 @@ def test_spelling_spacing_and_format_variants_merge(spark, scratch):
     assert merged["name"] == "Stone Brewing Co." and merged["phone"] == "7602947899"
 
 
-def test_type_model_learns_types_from_names(spark, scratch):
+def test_type_model_learns_types_from_submitted_names(spark, scratch):
     # Invented names whose last word gives the type, with noise words around it.
     words = ["Iron", "Cedar", "Fox", "River", "Stone", "Maple", "Harbor", "Summit"]
-    kinds = {"taproom": "Taproom", "brewpub": "Brewpub", "micro": "Microbrewery", "nano": "Nanobrewery"}
-    raw, n = [], 0
-    for (a, b), (kind, word) in itertools.product(itertools.permutations(words, 2), kinds.items()):
-        n += 1
-        raw.append(raw_row(f"id{n:04d}", name=f"{a} {b} {word}", brewery_type=kind, city=b))
-    raw.append(raw_row("unknown", name="Iron Cedar Taproom", brewery_type=None))
+    kinds = {"taproom": "Taproom", " Brewpub": "Brewpub", "micro": "Microbrewery", "nano": "Nanobrewery"}
+    sent = [(n, f"{a} {b} {word}", kind, None, b, None) for n, ((a, b), (kind, word)) in
+            enumerate(itertools.product(itertools.permutations(words, 2), kinds.items()))]
+    sent += [(1000, None, None, None, None, None), (1001, "Iron Fox Taproom", "", None, None, None)]
+    raw = [raw_row("unknown", name="Iron Cedar Taproom", brewery_type=None), raw_row("empty", name="Fox Nanobrewery", brewery_type=" "),
+           raw_row("known", name="Iron Cedar Taproom", brewery_type="Large")]
     tables = write_tables(spark, f"{scratch}/t", brewery_raw=raw, load_runs=[run_row(1, T0)])
+    (spark.createDataFrame(sent, "submission_id long, name string, brewery_type string, street string, city string, website_url string")
+     .write.parquet(f"{tables}/submissions.parquet"))
     report = type_model.type_model_accuracy(spark, tables, test_fraction=0.25).first()
     assert report["n_test"] > 20 and report["accuracy"] > 0.9
-    filled = {r["id"]: r for r in type_model.brewery_type_from_name(spark, tables).collect()}
-    assert filled["unknown"]["filled_type"] == "taproom" and filled["unknown"]["type_source"] == "predicted"
-    assert filled["id0001"]["type_source"] == "known"
+    filled = {r["id"]: (r["filled_type"], r["type_source"]) for r in type_model.brewery_type_from_name(spark, tables).collect()}
+    assert filled == {"unknown": ("taproom", "predicted"), "empty": ("nano", "predicted"), "known": ("large", "known")}
 
 
-def test_type_model_is_not_worse_than_guessing_the_majority(spark, data_root):
+def test_type_model_beats_guessing_the_majority(spark, data_root):
     report = type_model.type_model_accuracy(spark, f"{data_root}/sf0.01").first()
-    assert report["accuracy"] >= report["majority_rate"] - 0.1
+    assert report["accuracy"] > report["majority_rate"] + 0.3
