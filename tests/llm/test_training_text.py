@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import os
 import random
+import re
 import time
 import zlib
 from collections import Counter
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 from layerkit.llm.chat import conversation_digests, format_conversations, format_turn, parse_turns
 from layerkit.llm.decontaminate import best_window, find_passages
 from layerkit.llm.hidden_markov import Model, expected_counts, log_likelihoods, score_texts
-from layerkit.llm.license_scan import scan_licenses, templates_table
+from layerkit.llm.license_scan import NOTICES, PHRASES, scan_licenses, templates_table
 from layerkit.llm.line_dedup import dedup_lines
 from layerkit.llm.near_dedup import near_duplicates
 from layerkit.llm.packing import SumOfSquares, pack_documents
@@ -132,6 +133,28 @@ def test_license_phrases_and_notices(spark):
     assert got == {1: (2, 1, 3, "mit", "mit"), 2: (0, None, None, "", "mit"), 3: (0, None, None, "", ""), 4: (0, None, None, "", "")}
 
 
+def test_whole_license_texts_and_rows_without_an_id_of_their_own(spark):
+    whole = max(NOTICES, key=len)
+    rows = docs(spark, (None, "the MIT License"), (1, "under the Apache License"), (1, "no license here"), (None, None),
+                (2, f"{words(0, 50_000)} {whole[:500]} or so {whole[500:]} {words(0, 9)}"), (3, whole[200:]))
+    got = Counter((r.doc_id, r.base_labels, r.labels) for r in scan_licenses(rows, templates_table(spark)).collect())
+    assert got == Counter([(None, "mit", "mit"), (1, "apache", "apache"), (1, "", ""), (None, "", ""), (2, "", "mit"), (3, "", "mit")])
+    assert scan_licenses(rows.limit(0), templates_table(spark)).count() == 0
+
+
+def test_license_phrases_equal_a_plain_search(spark, data_root):
+    rows = spark.read.parquet(f"{data_root}/odd/documents.parquet")
+    want = Counter()
+    for r in rows.collect():
+        found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]+", lambda m: m[0].lower(), r.text or ""))
+        starts = sorted((i, label) for phrase, label in PHRASES.items() for k in [phrase.split()]
+                        for i in range(len(found)) if found[i:i + len(k)] == k)
+        want[r.doc_id, len(found), len(starts), starts[0][0] if starts else None, starts[-1][0] if starts else None,
+             ",".join(sorted({label for _, label in starts}))] += 1
+    got = scan_licenses(rows, templates_table(spark)).select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels")
+    assert Counter(map(tuple, got.collect())) == want
+
+
 @pytest.mark.parametrize("text", ["", "\\", "</turn>", "\\\\</turn>", " </turn>\n### user: x </turn>\n", "\\### ### </turn>\\"])
 def test_turns_read_back_whatever_they_hold(text):
     # Made-up turns that imitate the template.
