@@ -1,23 +1,26 @@
 """Write pages as WARC archives in sorted, size-limited files, and read them back.
 
-Every record is a gzip member of its own. Records are sorted by page within
-fixed ranges of page ids, so files and their contents depend on the rows alone.
-A file is written under a temporary name and renamed when complete; the
-manifest, written last, names the files that count, so a task that is repeated
-after a failure leaves nothing that a reader would take for data.
+Every record is a gzip member of its own. Records are sorted by page, and a new
+file begins wherever their total compressed size passes a multiple of the size
+limit, so files and their contents depend on the rows alone. Spark's text writer
+stores them: it works with every file system that Spark knows, and gives files
+their final names only when the job is complete. The manifest, written last, says
+which files there are and how long each is.
+
+A text writer ends every row with a separator. Here it is the zero byte that a
+gzip member ends with, the highest byte of its length.
 """
 
 from __future__ import annotations
 
 import gzip
 import hashlib
-import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerkit.operators.joins import join_per_key
@@ -25,11 +28,11 @@ from layerkit.workspace import new_work_dir, written
 
 # Equal payloads shorter than this are stored again rather than referred to.
 MIN_REVISIT_BYTES = 100
-PAGES_PER_RANGE = 10_000
-MAX_FILE_BYTES = 256 << 20
+MAX_FILE_BYTES = 64 << 20
 RECORD_DATE = "2000-01-01T00:00:00Z"
 
-_MANIFEST = "file string, first_page long, last_page long, n_records long, n_bytes long"
+# Follows a record of 16 MB or more, whose own last byte is not zero.
+_EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 
 
 def _record(page: int | None, url: str, html: bytes, digest: str, refers_to: int | None) -> bytes:
@@ -48,7 +51,8 @@ def _record(page: int | None, url: str, html: bytes, digest: str, refers_to: int
         head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
                  f"WARC-Refers-To: <urn:page:{refers_to}>"]
     packer = zlib.compressobj(6, zlib.DEFLATED, 31)
-    return packer.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") + packer.flush()
+    record = packer.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") + packer.flush()
+    return record if record[-1] == 0 else record + _EMPTY_MEMBER
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,48 +61,44 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(at, 200)
             records = [_record(p, u or "", (h or "").encode(), d, r) for p, u, h, d, r in zip(
                 *(part.column(c).to_pylist() for c in ("page", "url", "html", "digest", "refers_to")))]
-            yield pa.RecordBatch.from_arrays([part.column("page"), pa.array(records, pa.binary())], ["page", "record"])
-
-
-def _writer(folder: str, max_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
-        current, out, entry, part = None, None, {}, 0
-
-        def close() -> Iterator[pa.RecordBatch]:
-            if out is not None:
-                out.close()
-                store.move(entry.pop("temporary"), f"{root}/{entry['file']}")
-                yield pa.RecordBatch.from_pylist([entry], pa.schema([
-                    ("file", pa.string()), ("first_page", pa.int64()), ("last_page", pa.int64()),
-                    ("n_records", pa.int64()), ("n_bytes", pa.int64())]))
-
-        for batch in batches:
-            for span, page, record in zip(*(batch.column(c) for c in ("span", "page", "record"))):
-                span, page, record = span.as_py(), page.as_py(), record.as_buffer()
-                if out is None or span != current or entry["n_bytes"] + record.size > max_bytes:
-                    yield from close()
-                    part = part + 1 if out is not None and span == current else 0
-                    name = f"pages-{'none' if span is None else f'{span:012d}'}-{part:04d}.warc.gz"
-                    entry = {"file": name, "first_page": page, "n_records": 0, "n_bytes": 0,
-                             "temporary": f"{root}/{name}.{uuid.uuid4().hex}.tmp"}
-                    current, out = span, store.open_output_stream(entry["temporary"], compression=None)
-                out.write(record)
-                entry["last_page"], entry["n_records"] = page, entry["n_records"] + 1
-                entry["n_bytes"] += record.size
-        yield from close()
-
-    return write
+            yield pa.RecordBatch.from_arrays([part.column("page"), part.column("digest"), pa.array(records, pa.binary())],
+                                             ["page", "digest", "record"])
+
+
+def _running_size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``before``, the bytes of all records that precede one in its task."""
+    total = 0
+    for batch in batches:
+        size = pc.cast(pc.binary_length(batch.column("record")), pa.int64())
+        end = pc.add(pc.cumulative_sum(size), total)
+        yield batch.append_column("before", pc.subtract(end, size))
+        total = end[-1].as_py() if len(end) else total
+
+
+def _in_files(records: DataFrame, max_bytes: int) -> DataFrame:
+    """Give each record the number of its ``file``: the bytes of all records sorted before it, over ``max_bytes``.
+
+    Tasks sum up the sizes of their own ranges; only one total per task is added up in a single place.
+    """
+    order = ["page", "digest", "row"]
+    parts = written(records.withColumn("row", F.monotonically_increasing_id()).repartitionByRange(*order)
+                    .sortWithinPartitions(*order)
+                    .mapInArrow(_running_size, "page long, digest string, record binary, row long, before long")
+                    .withColumn("part", F.spark_partition_id()), "warc-records")
+    totals = parts.groupBy("part").agg(F.sum(F.octet_length("record")).alias("n"))
+    earlier = totals.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("earlier"))
+    return parts.join(earlier, "part").withColumn("file", F.floor((F.col("earlier") + F.col("before")) / max_bytes))
 
 
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
                    max_file_bytes: int = MAX_FILE_BYTES) -> DataFrame:
-    """Write a WARC record per row under ``folder`` (a URI) and return the manifest.
+    """Write a WARC record per row under ``folder``, any path that Spark accepts, and return the manifest.
 
     Of rows with equal payloads of at least 100 bytes, the smallest id is a
     response and other ids are revisits of it. A null text is an empty payload,
     a null URL an empty one; rows without an id are always responses. Repeated
-    rows each get a record. Within a range of ids, records are sorted by id and digest.
+    rows each get a record. Records are sorted by id and digest over all files;
+    a file ends with the record that reaches ``max_file_bytes``.
     """
     rows = pages.select(F.col(id_col).cast("long").alias("page"), F.col(url_col).alias("url"),
                         F.coalesce(F.col(html_col), F.lit("")).alias("html"))
@@ -108,12 +108,16 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
               .where("refers_to != last").select("digest", "refers_to"))
     revisits = written(join_per_key(large, shared, ["digest"]).where("page != refers_to").distinct(), "warc-revisits")
     records = (rows.withColumn("digest", F.sha2("html", 256)).join(revisits, ["page", "digest"], "left")
-               .select("page", "url", "html", "digest", "refers_to").mapInArrow(_encode, "page long, record binary"))
-    store, root = fs.FileSystem.from_uri(folder)
-    store.create_dir(root, recursive=True)
-    manifest = (records.withColumn("span", F.floor(F.col("page") / PAGES_PER_RANGE)).repartition("span")
-                .sortWithinPartitions("span", "page", "record").mapInArrow(_writer(folder, max_file_bytes), _MANIFEST))
-    manifest.write.parquet(f"{folder}/manifest")
+               .select("page", "url", "html", "digest", "refers_to")
+               .mapInArrow(_encode, "page long, digest string, record binary"))
+    filed = _in_files(records, max_file_bytes)
+    # The text writer ends each record with the zero byte that is cut off here.
+    (filed.repartition("file").sortWithinPartitions("file", "page", "digest", "row")
+     .select("file", F.expr("cast(substring(record, 1, octet_length(record) - 1) as string)").alias("value"))
+     .write.partitionBy("file").option("lineSep", "\0").text(f"{folder}/archives"))
+    (filed.groupBy("file").agg(F.min("page").alias("first_page"), F.max("page").alias("last_page"),
+                               F.count(F.lit(1)).alias("n_records"), F.sum(F.octet_length("record")).alias("n_bytes"))
+     .write.parquet(f"{folder}/manifest"))
     return pages.sparkSession.read.parquet(f"{folder}/manifest")
 
 
@@ -131,42 +135,48 @@ def _page(name: str) -> int | None:
     return int(number) if number else None
 
 
-def _reader(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    schema = pa.schema([("page", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
-                        ("record_type", pa.string()), ("refers_to", pa.int64())])
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
-        for name in (x for batch in batches for x in batch.column("file").to_pylist()):
-            found = []
-            with store.open_input_stream(f"{root}/{name}", compression=None) as raw, gzip.GzipFile(fileobj=raw) as stream:
-                while stream.readline():
-                    head = _headers(_until_blank(stream))
-                    block = stream.read(int(head["Content-Length"]))
-                    stream.read(4)
-                    http, _, payload = block.partition(b"\r\n\r\n")
-                    size = int(_headers(iter(http.split(b"\r\n")))["Content-Length"])
-                    digest = head["WARC-Payload-Digest"].removeprefix("sha256:")
-                    response = head["WARC-Type"] == "response"
-                    if response and (len(payload) != size or hashlib.sha256(payload).hexdigest() != digest):
-                        raise ValueError(f"damaged record {head['WARC-Record-ID']} in {name}")
-                    found.append({"page": _page(head["WARC-Record-ID"]), "payload_bytes": size, "payload_digest": digest,
-                                  "record_type": head["WARC-Type"],
-                                  "refers_to": None if response else _page(head["WARC-Refers-To"])})
-                    if len(found) == 10_000:
-                        yield pa.RecordBatch.from_pylist(found, schema)
-                        found = []
-            yield pa.RecordBatch.from_pylist(found, schema)
-
-    return read
+_SPARK_FOUND = "page long, payload_bytes long, payload_digest string, record_type string, refers_to long"
+_FOUND = pa.schema([("page", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
+                    ("record_type", pa.string()), ("refers_to", pa.int64())])
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file, content in ((f, c) for batch in batches for f, c in zip(batch.column("file"), batch.column("content"))):
+        found = []
+        with gzip.GzipFile(fileobj=pa.BufferReader(content.as_buffer())) as stream:
+            while stream.readline():
+                head = _headers(_until_blank(stream))
+                block = stream.read(int(head["Content-Length"]))
+                stream.read(4)
+                http, _, payload = block.partition(b"\r\n\r\n")
+                size = int(_headers(iter(http.split(b"\r\n")))["Content-Length"])
+                digest = head["WARC-Payload-Digest"].removeprefix("sha256:")
+                response = head["WARC-Type"] == "response"
+                if response and (len(payload) != size or hashlib.sha256(payload).hexdigest() != digest):
+                    raise ValueError(f"damaged record {head['WARC-Record-ID']} in file {file}")
+                found.append({"page": _page(head["WARC-Record-ID"]), "payload_bytes": size, "payload_digest": digest,
+                              "record_type": head["WARC-Type"],
+                              "refers_to": None if response else _page(head["WARC-Refers-To"])})
+                if len(found) == 10_000:
+                    yield pa.RecordBatch.from_pylist(found, _FOUND)
+                    found = []
+        yield pa.RecordBatch.from_pylist(found, _FOUND)
 
 
 def read_archives(spark: SparkSession, folder: str, id_col: str = "page_id") -> DataFrame:
-    """A row per record of the files in the manifest, with payload digests verified."""
-    files = spark.read.parquet(f"{folder}/manifest").select("file")
-    return files.repartition("file").mapInArrow(
-        _reader(folder), "page long, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    ).withColumnRenamed("page", id_col)
+    """A row per record of the files in the manifest, with payload digests verified.
+
+    Fails when a file is missing or its size is not the manifest's.
+    """
+    manifest = spark.read.parquet(f"{folder}/manifest").select("file", "n_bytes")
+    if manifest.isEmpty():
+        return spark.createDataFrame([], _SPARK_FOUND).withColumnRenamed("page", id_col)
+    files = spark.read.format("binaryFile").load(f"{folder}/archives")
+    sizes = files.groupBy("file").agg(F.sum("length").alias("length"))
+    if not manifest.join(sizes, "file", "left").where("length is null or length != n_bytes").isEmpty():
+        raise ValueError(f"files under {folder} do not match the manifest")
+    return (files.join(manifest, "file", "left_semi").select("file", "content")
+            .mapInArrow(_read, _SPARK_FOUND).withColumnRenamed("page", id_col))
 
 
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:

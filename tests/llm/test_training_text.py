@@ -1,5 +1,6 @@
 """Training-text operators on small made-up rows, odd ones included."""
 
+import glob
 import hashlib
 import itertools
 import os
@@ -11,6 +12,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from layerkit.llm.chat import conversation_digests, format_conversations, format_turn, parse_turns
@@ -173,13 +175,33 @@ def test_conversation_digests(spark):
 
 def test_archives_round_trip(spark, scratch):
     html = "<p>" + "é" * 100
-    pages = spark.createDataFrame([(5, "http://a/\nb", html), (7, None, html), (20_001, "u", html), (8, "u", "x"), (9, "u", "x"), (10, "u", None)],
-                                  "page_id long, url string, html string")
-    write_archives(pages, f"file://{scratch}/warc", max_file_bytes=600)
-    got = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in read_archives(spark, f"file://{scratch}/warc").collect()}
-    assert got == {5: (203, "response", None), 7: (203, "revisit", 5), 20_001: (203, "revisit", 5), 8: (1, "response", None),
-                   9: (1, "response", None), 10: (0, "response", None)}
-    assert not [f for f in os.listdir(f"{scratch}/warc") if f.endswith(".tmp")]
+    long = "<p>made-up" * 1_700_000
+    pages = spark.createDataFrame(
+        [(5, "http://a/\nb", html, "x"), (7, None, html, "x"), (20_001, "u", html, "x"), (8, "u", "x", None), (9, "u", "x", None),
+         (10, "u", None, "x"), (11, "u", long, "x"), (None, "u", html, "x"), (10, "u", None, "x")],
+        "page_id long, url string, html string, digest string")
+    manifest = write_archives(pages, f"{scratch}/warc", max_file_bytes=600).collect()
+    got = Counter((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in read_archives(spark, f"{scratch}/warc").collect())
+    assert got == Counter([(5, 203, "response", None), (7, 203, "revisit", 5), (20_001, 203, "revisit", 5), (8, 1, "response", None),
+                           (9, 1, "response", None), (10, 0, "response", None), (10, 0, "response", None),
+                           (11, 17_000_000, "response", None), (None, 203, "response", None)])
+    assert len(manifest) > 3 and sum(r.n_records for r in manifest) == 9
+    files = glob.glob(f"{scratch}/warc/archives/file=*/*.txt")
+    assert len(files) == len(manifest)
+    os.truncate(files[0], 10)
+    with pytest.raises(ValueError, match="manifest"):
+        read_archives(spark, f"{scratch}/warc")
+    write_archives(pages.limit(0), f"{scratch}/none")
+    assert read_archives(spark, f"{scratch}/none").count() == 0
+
+
+def test_archived_pages_with_spread_ids_share_files_whatever_the_partitions(spark, scratch):
+    pages = spark.range(300).select((F.col("id") * 1_000_003).alias("page_id"), F.lit("u").alias("url"), F.sha2(F.col("id").cast("string"), 256).alias("html"))
+    kept = []
+    for n in (1, 7):
+        write_archives(pages.repartition(n), f"{scratch}/{n}", max_file_bytes=30_000)
+        kept.append({f.split("/")[-2]: open(f, "rb").read() for f in glob.glob(f"{scratch}/{n}/archives/file=*/*.txt")})
+    assert kept[0] == kept[1] and 3 <= len(kept[0]) <= 8
 
 
 def test_packed_pieces_fill_sequences_without_gaps(spark):
