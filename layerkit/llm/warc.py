@@ -16,7 +16,8 @@ from __future__ import annotations
 import gzip
 import hashlib
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,13 +25,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerkit.operators.joins import join_per_key
-from layerkit.workspace import new_work_dir, written
+from layerkit.workspace import new_work_dir, numbered, written
 
 # Equal payloads shorter than this are stored again rather than referred to.
 MIN_REVISIT_BYTES = 100
 MAX_FILE_BYTES = 64 << 20
 RECORD_DATE = "2000-01-01T00:00:00Z"
 
+# Records are sorted by these; "row" only tells repeated rows apart.
+_ORDER = ["page", "digest", "row"]
 # Follows a record of 16 MB or more, whose own last byte is not zero.
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 
@@ -61,33 +64,46 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(at, 200)
             records = [_record(p, u or "", (h or "").encode(), d, r) for p, u, h, d, r in zip(
                 *(part.column(c).to_pylist() for c in ("page", "url", "html", "digest", "refers_to")))]
-            yield pa.RecordBatch.from_arrays([part.column("page"), part.column("digest"), pa.array(records, pa.binary())],
-                                             ["page", "digest", "record"])
+            yield pa.RecordBatch.from_arrays([part.column("page"), part.column("digest"), pa.array(map(len, records), pa.int64()),
+                                              pa.array(records, pa.binary())], ["page", "digest", "size", "record"])
 
 
 def _running_size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add ``before``, the bytes of all records that precede one in its task."""
     total = 0
     for batch in batches:
-        size = pc.cast(pc.binary_length(batch.column("record")), pa.int64())
-        end = pc.add(pc.cumulative_sum(size), total)
-        yield batch.append_column("before", pc.subtract(end, size))
+        end = pc.add(pc.cumulative_sum(batch.column("size")), total)
+        yield batch.append_column("before", pc.subtract(end, batch.column("size")))
         total = end[-1].as_py() if len(end) else total
 
 
-def _in_files(records: DataFrame, max_bytes: int) -> DataFrame:
-    """Give each record the number of its ``file``: the bytes of all records sorted before it, over ``max_bytes``.
+def _files(records: DataFrame, max_bytes: int) -> DataFrame:
+    """The files that sorted ``records`` fill: a new one begins wherever their total size passes a multiple of ``max_bytes``.
 
     Tasks sum up the sizes of their own ranges; only one total per task is added up in a single place.
     """
-    order = ["page", "digest", "row"]
-    parts = written(records.withColumn("row", F.monotonically_increasing_id()).repartitionByRange(*order)
-                    .sortWithinPartitions(*order)
-                    .mapInArrow(_running_size, "page long, digest string, record binary, row long, before long")
-                    .withColumn("part", F.spark_partition_id()), "warc-records")
-    totals = parts.groupBy("part").agg(F.sum(F.octet_length("record")).alias("n"))
+    parts = written(records.select(*_ORDER, "size").repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
+                    .mapInArrow(_running_size, "page long, digest string, row long, size long, before long")
+                    .withColumn("part", F.spark_partition_id()), "warc-sizes")
+    totals = parts.groupBy("part").agg(F.sum("size").alias("n"))
     earlier = totals.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("earlier"))
-    return parts.join(earlier, "part").withColumn("file", F.floor((F.col("earlier") + F.col("before")) / max_bytes))
+    return (parts.join(earlier, "part").groupBy(F.floor((F.col("earlier") + F.col("before")) / max_bytes).alias("file"))
+            .agg(F.min(F.struct(*_ORDER)).alias("first"), F.max("page").alias("last_page"),
+                 F.count(F.lit(1)).alias("n_records"), F.sum("size").alias("n_bytes")))
+
+
+def _key(page: int | None, digest: str, row: int) -> tuple[bool, int, str, int]:
+    """Sorts as Spark does: records without a page come first."""
+    return page is not None, page or 0, digest, row
+
+
+def _assign(firsts: list[tuple], files: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = map(_key, *(batch.column(c).to_pylist() for c in _ORDER))
+            yield batch.append_column("file", pa.array([files[bisect_right(firsts, k) - 1] for k in keys], pa.int64()))
+
+    return assign
 
 
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -109,15 +125,18 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     revisits = written(join_per_key(large, shared, ["digest"]).where("page != refers_to").distinct(), "warc-revisits")
     records = (rows.withColumn("digest", F.sha2("html", 256)).join(revisits, ["page", "digest"], "left")
                .select("page", "url", "html", "digest", "refers_to")
-               .mapInArrow(_encode, "page long, digest string, record binary"))
-    filed = _in_files(records, max_file_bytes)
+               .mapInArrow(_encode, "page long, digest string, size long, record binary"))
+    records = numbered(records, "warc-records").withColumnRenamed("_row", "row")
+    files = written(_files(records, max_file_bytes), "warc-files")
+    # Every task needs the first key of each file: some hundred bytes for each file of 64 MB.
+    bounds = files.select("first.*", "file").orderBy("file").collect()
+    assign = _assign([_key(b.page, b.digest, b.row) for b in bounds], [b.file for b in bounds])
     # The text writer ends each record with the zero byte that is cut off here.
-    (filed.repartition("file").sortWithinPartitions("file", "page", "digest", "row")
+    (records.select(*_ORDER, "record").mapInArrow(assign, "page long, digest string, row long, record binary, file long")
+     .repartition("file").sortWithinPartitions("file", *_ORDER)
      .select("file", F.expr("cast(substring(record, 1, octet_length(record) - 1) as string)").alias("value"))
      .write.partitionBy("file").option("lineSep", "\0").text(f"{folder}/archives"))
-    (filed.groupBy("file").agg(F.min("page").alias("first_page"), F.max("page").alias("last_page"),
-                               F.count(F.lit(1)).alias("n_records"), F.sum(F.octet_length("record")).alias("n_bytes"))
-     .write.parquet(f"{folder}/manifest"))
+    files.select("file", F.col("first.page").alias("first_page"), "last_page", "n_records", "n_bytes").write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.parquet(f"{folder}/manifest")
 
 
