@@ -5,9 +5,10 @@ place is a street and ZIP code, a phone and ZIP code, or coordinates to about
 ten metres; a shared name and city are not enough, since chains have several
 houses in one city. Names are close when they become equal once at most one
 letter of each is left out, which covers a lost, doubled, changed or swapped
-letter. Each entry is keyed by its places and shortened names, entries of
-equal keys are linked to the key's smallest id, never pairwise, and the links
-are closed transitively with connected components.
+letter. Only entries that share a place with another are looked at further: each
+is keyed by its places and shortened names, entries of equal keys are linked to
+the key's smallest id, never pairwise, and the links are closed transitively
+with connected components.
 
 Each group is merged into one record: the newest version's
 values, with gaps filled from the other members, newest first.
@@ -22,8 +23,9 @@ from layerkit.functions.contact import zip5
 from layerkit.functions.geo import coordinate_status, parse_coordinate
 from layerkit.functions.text import parse_timestamp
 from layerkit.operators.components import connected_components, key_links
+from layerkit.operators.joins import maybe_in
 from layerkit.plans import feed
-from layerkit.workspace import checkpointed
+from layerkit.workspace import written
 
 MERGED_COLUMNS = ["name", "street", "city", "state", "postal_code", "phone", "website_url", "brewery_type"]
 
@@ -33,10 +35,10 @@ def squashed(c: str) -> F.Column:
     return F.nullif(F.regexp_replace(F.lower(F.col(c)), r"[^\p{L}\p{N}]+", ""), F.lit(""))
 
 
-def match_keys(d: DataFrame) -> DataFrame:
-    """(id, key) of directory rows: every known place with every shortened name.
+def placed_names(d: DataFrame) -> DataFrame:
+    """(id, place, name) of directory rows: every known place, once each.
 
-    Case, spacing and punctuation are ignored. Entries without a name have no key.
+    Case, spacing and punctuation are ignored. Entries without a name have no row.
     """
     name, street, z = squashed("name"), squashed("street"), zip5("postal_code")
     digits = F.right(F.regexp_replace("phone", "[^0-9]", ""), F.lit(10))
@@ -47,17 +49,32 @@ def match_keys(d: DataFrame) -> DataFrame:
         F.concat(F.lit("street|"), street, F.lit("|"), z),
         F.when(F.length(digits) == 10, F.concat(F.lit("phone|"), digits, F.lit("|"), z)),
         F.when(valid, F.concat(F.lit("point|"), lat, F.lit("|"), lon))))
-    shorter = F.transform(F.sequence(F.lit(1), F.length("_name")), lambda i: F.concat(
-        F.substring("_name", F.lit(1), i - 1), F.substring("_name", i + 1, F.length("_name"))))
-    return (d.select("id", name.alias("_name"), F.explode(places).alias("_place")).where("_name is not null")
-            .select("id", "_place", F.explode(F.array_distinct(F.array_append(shorter, F.col("_name")))).alias("_short"))
-            .select("id", F.md5(F.concat_ws("|", "_place", "_short")).alias("key")))
+    return d.select("id", name.alias("name"), F.explode(places).alias("place")).where("name is not null")
+
+
+def at_shared_places(named: DataFrame) -> DataFrame:
+    """The rows of ``named`` whose place has several rows; only these, and hashes of the others, are shuffled."""
+    hashed = named.withColumn("_place", F.xxhash64("place"))
+    shared = written(hashed.groupBy("_place").count().where("count > 1").select("_place"), "shared-places")
+    return maybe_in(hashed, shared, ["_place"]).join(shared, "_place", "left_semi").drop("_place")
+
+
+def match_links(d: DataFrame) -> DataFrame:
+    """Edges (src, dst) between directory rows that agree on a place and have close names."""
+    together = written(at_shared_places(placed_names(d)), "placed-names")
+    equal = key_links(together.select("id", F.struct("place", "name").alias("key")), "id", "key")
+    # Entries of one place and name are linked already: one of them stands for all.
+    shorter = F.transform(F.sequence(F.lit(1), F.length("name")), lambda i: F.concat(
+        F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, F.length("name"))))
+    keys = (together.groupBy("place", "name").agg(F.min("id").alias("id"))
+            .select("id", "place", F.explode(F.array_distinct(F.array_append(shorter, F.col("name")))).alias("short"))
+            .select("id", F.md5(F.concat_ws("|", "place", "short")).alias("key")))
+    return equal.unionByName(key_links(keys, "id", "key"))
 
 
 def duplicate_groups(d: DataFrame) -> DataFrame:
     """(id, match_id): ids of groups of two or more, with the group's smallest id."""
-    links = key_links(match_keys(d), "id", "key")
-    return connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("match_id"))
+    return connected_components(match_links(d)).select(F.col("node").alias("id"), F.col("component").alias("match_id"))
 
 
 def merge_groups(d: DataFrame, groups: DataFrame) -> DataFrame:
@@ -70,7 +87,7 @@ def merge_groups(d: DataFrame, groups: DataFrame) -> DataFrame:
 
 def fuzzy_duplicate_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids that match another entry, each with its group id, size and merged record."""
-    d = checkpointed(feed.directory(spark, tables_dir))
-    groups = checkpointed(duplicate_groups(d))
-    merged = merge_groups(d, groups)
+    d = written(feed.directory(spark, tables_dir), "directory")
+    groups = written(duplicate_groups(d), "duplicate-groups")
+    merged = merge_groups(maybe_in(d, groups, ["id"]), groups)
     return groups.join(merged, "match_id").select("id", "match_id", "group_size", *MERGED_COLUMNS)

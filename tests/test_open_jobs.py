@@ -63,3 +63,12 @@ def test_type_model_learns_types_from_submitted_names(spark, scratch):
 def test_type_model_beats_guessing_the_majority(spark, data_root):
     report = type_model.type_model_accuracy(spark, f"{data_root}/sf0.01").first()
     assert report["accuracy"] > report["majority_rate"] + 0.3
+
+
+def test_only_entries_at_shared_places_are_compared(spark, scratch):
+    # Invented entries: most stand alone at their street and phone.
+    raw = [raw_row(f"x{n}", name=f"House {n}", street=f"{n} Main St", postal_code="80205", phone=f"30355501{n}") for n in range(10, 60)]
+    raw += [raw_row("a1", name="Owl Ales", street="1 Elm St", postal_code="80205"), raw_row("a2", name="Owl Ale", street="1 Elm St.", postal_code="80205")]
+    d = feed.directory(spark, write_tables(spark, f"{scratch}/t", brewery_raw=raw, load_runs=[run_row(1, T0)]))
+    assert {r["id"] for r in matching.at_shared_places(matching.placed_names(d)).collect()} == {"a1", "a2"}
+    assert {(r["id"], r["match_id"]) for r in matching.duplicate_groups(d).collect()} == {("a1", "a1"), ("a2", "a1")}
