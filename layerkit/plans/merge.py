@@ -9,6 +9,7 @@ therefore change nothing.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -35,26 +36,44 @@ def _stored(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], _STORED_SCHEMA)
 
 
-def _newest(rows: DataFrame) -> DataFrame:
-    return latest_by(rows, ["id"], version_rank(), [c for c in _STORED if c != "id"]).select(*_STORED)
+def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return latest_by(rows, keys, version_rank(), [c for c in _STORED if c not in keys]).select(*_STORED)
 
 
 def read_directory(spark: SparkSession, path: str) -> DataFrame:
     """The newest version of each id among the loads merged at ``path``."""
-    return _newest(_stored(spark, path)).select(*feed.DIRECTORY_COLUMNS)
+    return _newest(_stored(spark, path), ["id"]).select(*feed.DIRECTORY_COLUMNS)
 
 
 def merge_loads(raw: DataFrame, loads: Iterable[int | None], path: str) -> None:
     """Merge each of ``loads`` into the directory at ``path``, one after the other.
 
-    Merging a load again replaces its own partition and nothing else. Rows
-    without a load id form a load of their own.
+    The newest rows of every load in ``raw`` are written first, in one pass over
+    it; a merge then moves its load's partition into place. Merging a load again
+    replaces its own partition and nothing else. Rows without a load id form a
+    load of their own.
     """
+    spark = raw.sparkSession
     rows = raw.select(*[F.col(source).alias(name) for source, name in SILVER_PROJECTION],
                       "updated_at", "load_id", "fetched_at", "page")
-    for load in loads:
-        (_newest(rows.where(F.col("load_id").eqNullSafe(F.lit(load).cast("long"))))
-         .write.partitionBy("load_id").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path))
+    # Readers of the directory ignore folders that begin with an underscore.
+    prepared = f"{path}/_prepared-{uuid.uuid4().hex}"
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path
+    files = hadoop(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    try:
+        _newest(rows, ["load_id", "id"]).hint("rebalance", "load_id").write.partitionBy("load_id").parquet(prepared)
+        for load in loads:
+            partition = f"load_id={'__HIVE_DEFAULT_PARTITION__' if load is None else load}"
+            source, target = hadoop(f"{prepared}/{partition}"), hadoop(f"{path}/{partition}")
+            if not files.exists(source):
+                continue
+            if files.exists(target):
+                (_stored(spark, prepared).where(F.col("load_id").eqNullSafe(F.lit(load).cast("long")))
+                 .write.partitionBy("load_id").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path))
+            elif not files.rename(source, target):
+                raise OSError(f"could not move {source.toString()} to {target.toString()}")
+    finally:
+        files.delete(hadoop(prepared), True)
 
 
 def unmerged_loads(raw: DataFrame, runs: DataFrame, path: str) -> DataFrame:
@@ -73,5 +92,6 @@ def silver_incremental_merge(spark: SparkSession, tables_dir: str, path: str | N
     path = path or new_work_dir(spark, "incremental_directory")
     raw = feed.raw(spark, tables_dir)
     todo = written(unmerged_loads(raw, feed.load_runs(spark, tables_dir), path), "unmerged_loads")
-    merge_loads(raw, (r.load_id for r in todo.toLocalIterator()), path)
+    new = raw.join(F.broadcast(todo.withColumnRenamed("load_id", "_load")), F.col("load_id").eqNullSafe(F.col("_load")), "left_semi")
+    merge_loads(new, (r.load_id for r in todo.toLocalIterator()), path)
     return read_directory(spark, path)

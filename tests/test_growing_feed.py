@@ -1,6 +1,7 @@
 """Jobs that run again after more data has landed, and tables stored as folders."""
 
 import datetime as dt
+import glob
 
 import pytest
 
@@ -63,3 +64,15 @@ def test_one_seed_gives_one_sample_under_any_file_split(spark, data_root):
         samples.append(rows(raw_profile.stratified_sample_by_state(spark, f"{data_root}/sf0.01", fraction=0.1)))
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert samples[0] == samples[1] and samples[0]
+
+
+def test_merging_more_loads_takes_no_more_jobs(spark, scratch):
+    raw = spark.createDataFrame([raw_row(f"b{n % 5}", load_id=n) for n in range(40)], TABLE_SCHEMAS["brewery_raw"])
+    spark.sparkContext.setJobGroup("merge-many-loads", "merge")
+    try:
+        merge.merge_loads(raw, range(40), f"{scratch}/directory")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("merge-many-loads")) < 10
+    assert merge.read_directory(spark, f"{scratch}/directory").count() == 5
+    assert sorted(p.rsplit("/", 1)[1] for p in glob.glob(f"{scratch}/directory/*")) == sorted(f"load_id={n}" for n in range(40))
