@@ -22,11 +22,18 @@ from layerkit.sources.schemas import API_PAGES_SCHEMA, RAW_SCHEMA, SILVER_PROJEC
 from layerkit.streaming.sinks import batch_folder_writer, latest_per_key, run_stream
 from layerkit.workspace import new_work_dir
 
+# Bytes of new files that one micro-batch reads.
+BATCH_BYTES = 1 << 30
 
-def table_stream(spark: SparkSession, folder: str, schema,
-                 files_per_batch: int = 1) -> DataFrame:
-    """A file stream over the Parquet files of a folder, a few files per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+def table_stream(spark: SparkSession, folder: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A file stream over the Parquet files of a folder.
+
+    A micro-batch takes about a gigabyte of new files, or ``files_per_batch``
+    when given. Limited by size, many small files don't become many batches.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(schema).option(*limit).parquet(folder)
 
 
 def _source(spark: SparkSession, tables_dir: str, table: str, schema, source: str | None) -> DataFrame:

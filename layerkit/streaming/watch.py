@@ -31,7 +31,7 @@ LATENESS = "1 minute"
 def _arrivals(spark: SparkSession, tables_dir: str, table: str, schema, source: str | None) -> DataFrame:
     """New files under ``source``, one at a time, or else the whole stored table."""
     if source is not None:
-        return table_stream(spark, source, schema)
+        return table_stream(spark, source, schema, files_per_batch=1)
     return table_stream(spark, f"{tables_dir}/{table}.parque[t]", schema, files_per_batch=1_000_000)
 
 

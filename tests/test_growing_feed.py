@@ -66,6 +66,15 @@ def test_one_seed_gives_one_sample_under_any_file_split(spark, data_root):
     assert samples[0] == samples[1] and samples[0]
 
 
+@pytest.mark.parametrize("job, table", [(jobs.streaming_current_directory, "brewery_raw")])
+def test_many_small_files_are_one_micro_batch(spark, scratch, job, table):
+    made = {"brewery_raw": [raw_row(f"b{n}", state="Ohio") for n in range(12)], "api_pages": [page_row(n, "[]") for n in range(12)]}[table]
+    spark.createDataFrame(made, TABLE_SCHEMAS[table]).repartition(6).write.parquet(f"{scratch}/t/{table}.parquet")
+    assert job(spark, f"{scratch}/t", out=f"{scratch}/out", checkpoint=f"{scratch}/ckpt").count() > 0
+    # Other batches hold no files: the last one only closes the stream.
+    assert len(glob.glob(f"{scratch}/out/batch_id=*")) == 1
+
+
 def test_merging_more_loads_takes_no_more_jobs(spark, scratch):
     raw = spark.createDataFrame([raw_row(f"b{n % 5}", load_id=n) for n in range(40)], TABLE_SCHEMAS["brewery_raw"])
     spark.sparkContext.setJobGroup("merge-many-loads", "merge")
