@@ -66,7 +66,8 @@ def test_one_seed_gives_one_sample_under_any_file_split(spark, data_root):
     assert samples[0] == samples[1] and samples[0]
 
 
-@pytest.mark.parametrize("job, table", [(jobs.streaming_current_directory, "brewery_raw"), (jobs.streaming_fetch_counts_by_day, "brewery_raw")])
+@pytest.mark.parametrize("job, table", [(jobs.streaming_current_directory, "brewery_raw"), (jobs.streaming_fetch_counts_by_day, "brewery_raw"),
+                                        (jobs.streaming_page_status_counts, "api_pages")])
 def test_many_small_files_are_one_micro_batch(spark, scratch, job, table):
     made = {"brewery_raw": [raw_row(f"b{n}", state="Ohio") for n in range(12)], "api_pages": [page_row(n, "[]") for n in range(12)]}[table]
     spark.createDataFrame(made, TABLE_SCHEMAS[table]).repartition(6).write.parquet(f"{scratch}/t/{table}.parquet")
