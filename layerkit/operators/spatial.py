@@ -2,9 +2,8 @@
 
 Points are placed on a sphere in kilometres and bucketed into cubes. Two
 points within great-circle distance d are within straight-line distance d, so
-with cubes of side d they lie in the same or adjacent cubes: each point is
-compared only with points in its 27 surrounding cubes. The grid works the same
-at the poles and across the date line. Points sharing an exact position are
+each point is compared only with points in the cubes that lie within d of it
+along each axis. The grid works the same at the poles and across the date line. Points sharing an exact position are
 collapsed first, so piles of duplicates never become pairs.
 """
 
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerkit.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_xyz
-from layerkit.workspace import checkpointed
+from layerkit.workspace import written
 
 _OFFSETS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
 
@@ -29,27 +28,34 @@ def _cells(df: DataFrame, lat: str, lon: str, side_km: float) -> list[Column]:
 def positions(points: DataFrame, id_col: str = "id", lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Distinct positions with their point count and two smallest ids."""
     pos = points.groupBy(lat, lon).agg(F.count(F.lit(1)).alias("n"), F.min(id_col).alias("first_id"))
-    second = (points.join(pos.select(lat, lon, "first_id"), [lat, lon])
+    second = (points.join(pos.where("n > 1").select(lat, lon, "first_id"), [lat, lon])
               .where(F.col(id_col) != F.col("first_id"))
               .groupBy(lat, lon).agg(F.min(id_col).alias("second_id")))
     return pos.join(second, [lat, lon], "left")
 
 
-def candidate_pairs(query: DataFrame, target: DataFrame, lat: str, lon: str, side_km: float) -> DataFrame:
-    """Pairs of a query row and a target row in the same or adjacent cubes of side ``side_km``.
+def within_reach(query: DataFrame, lat: str, lon: str, reach_km: float) -> DataFrame:
+    """Each row once for every cube (``_cx``, ``_cy``, ``_cz``) that may hold a point at most ``reach_km`` away.
+
+    The cubes are twice as wide as the reach, so these are one or two along each
+    axis, 3.4 on average.
+    """
+    for name, c in zip(("_cx", "_cy", "_cz"), unit_xyz(lat, lon)):
+        # A millimetre more than the reach, so that rounding loses no pair.
+        ends = [F.floor((c * EARTH_RADIUS_KM + sign * (reach_km + 1e-6)) / (2 * reach_km)).cast("long") for sign in (-1, 1)]
+        query = query.withColumn(name, F.explode(F.sequence(*ends)))
+    return query
+
+
+def candidate_pairs(query: DataFrame, target: DataFrame, lat: str, lon: str, reach_km: float) -> DataFrame:
+    """Pairs of a query row and a target row, with all that are at most ``reach_km`` apart.
 
     Columns of ``query`` keep their names; target columns get a ``t_`` prefix.
     """
-    qx, qy, qz = _cells(query, lat, lon, side_km)
-    offsets = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(k).alias("k"))
-                        for i, j, k in _OFFSETS])
-    q = (query.withColumn("_o", F.explode(offsets))
-         .withColumn("_cx", qx + F.col("_o.i")).withColumn("_cy", qy + F.col("_o.j"))
-         .withColumn("_cz", qz + F.col("_o.k")).drop("_o"))
-    tx, ty, tz = _cells(target, lat, lon, side_km)
+    tx, ty, tz = _cells(target, lat, lon, 2 * reach_km)
     t = target.select(*[F.col(c).alias(f"t_{c}") for c in target.columns],
                       tx.alias("_cx"), ty.alias("_cy"), tz.alias("_cz"))
-    return q.join(t, ["_cx", "_cy", "_cz"]).drop("_cx", "_cy", "_cz")
+    return within_reach(query, lat, lon, reach_km).join(t, ["_cx", "_cy", "_cz"]).drop("_cx", "_cy", "_cz")
 
 
 def neighbourhood_sizes(pos: DataFrame, side_km: float) -> DataFrame:
@@ -67,14 +73,20 @@ def neighbourhood_sizes(pos: DataFrame, side_km: float) -> DataFrame:
             .agg(F.sum("_n").alias("_around")))
 
 
-def _closest(pending: DataFrame, target: DataFrame, side: float, max_km: float) -> DataFrame:
-    """Per pending position: the nearest other position within ``min(side, max_km)``."""
-    pairs = candidate_pairs(pending, target, "lat", "lon", side).where(F.col("pid") != F.col("t_pid"))
-    d = haversine_km("lat", "lon", "t_lat", "t_lon")
-    return (pairs.select("pid", d.alias("dist"), F.col("t_pid").alias("nid"))
-            .where(F.col("dist") <= min(side, max_km))
-            .groupBy("pid").agg(F.min(F.struct("dist", "nid")).alias("_b"))
-            .select("pid", F.col("_b.nid").alias("neighbor_id"), F.col("_b.dist").alias("distance_km")))
+def _closest(pending: DataFrame, target: DataFrame, reach: float) -> DataFrame:
+    """Per pending position: the nearest other position within ``reach`` (ties: smallest id).
+
+    The smallest distance comes first, then the id that has it: a lone number per
+    position is kept in a hash table, while distance and id together would have
+    every pair sorted.
+    """
+    def pairs(query: DataFrame) -> DataFrame:
+        return (candidate_pairs(query, target, "lat", "lon", reach).where(F.col("pid") != F.col("t_pid"))
+                .withColumn("dist", haversine_km("lat", "lon", "t_lat", "t_lon")))
+
+    nearest = written(pairs(pending).where(F.col("dist") <= reach).groupBy("pid").agg(F.min("dist").alias("distance_km")), "distances")
+    return (pairs(pending.join(nearest, "pid")).where("dist = distance_km")
+            .groupBy("pid", "distance_km").agg(F.min("t_pid").alias("neighbor_id")).select("pid", "neighbor_id", "distance_km"))
 
 
 def nearest_neighbours(points: DataFrame, max_km: float, id_col: str = "id", lat: str = "lat",
@@ -84,16 +96,16 @@ def nearest_neighbours(points: DataFrame, max_km: float, id_col: str = "id", lat
 
     Returns (id, neighbor_id, distance_km). Points sharing a position are each
     other's neighbours at distance 0. Other points compare with the positions
-    in the 27 cubes of side ``max_km`` around them, unless those hold more than
+    in the cubes around them, unless the 27 nearest of side ``max_km`` hold more than
     ``direct_budget`` positions: such points in dense areas are first searched
-    on finer grids (``levels_km``), where a match within the cube side is
+    on finer grids (``levels_km``), where a match within the grid's reach is
     final, and only the rest reach the coarse grid. So the number of pairs per
     point stays small in cities while sparse areas take one pass.
     """
-    pts = points.select(F.col(id_col).alias("id"), F.col(lat).alias("lat"), F.col(lon).alias("lon"))
-    # Every grid level reads the positions: checkpoint them once instead of
-    # recomputing the input per level.
-    pos = checkpointed(positions(pts))
+    # The points and their positions are read several times: write them once
+    # instead of recomputing the input each time.
+    pts = written(points.select(F.col(id_col).alias("id"), F.col(lat).alias("lat"), F.col(lon).alias("lon")), "points")
+    pos = written(positions(pts), "positions")
     # Positions holding several points: the neighbour is the smallest other id there.
     stacked = (pts.join(pos.where(F.col("n") > 1), ["lat", "lon"])
                .select("id", F.when(F.col("id") == F.col("first_id"), F.col("second_id"))
@@ -114,10 +126,10 @@ def nearest_neighbours(points: DataFrame, max_km: float, id_col: str = "id", lat
         direct, pending = single, single.limit(0)
     found = []
     for side in sorted({s for s in levels_km if s < max_km}) if dense else []:
-        best = _closest(pending, target, side, max_km)
+        best = written(_closest(pending, target, side), "neighbours")
         found.append(best)
         pending = pending.join(best.select("pid"), "pid", "left_anti")
-    found.append(_closest(direct.unionByName(pending), target, max_km, max_km))
+    found.append(_closest(direct.unionByName(pending), target, max_km))
     out = stacked
     for f in found:
         out = out.unionByName(f.withColumnRenamed("pid", "id"))
@@ -132,7 +144,7 @@ def proximity_links(points: DataFrame, within_km: float, id_col: str = "id", lat
     positions in adjacent cubes are compared once per pair.
     """
     pts = points.select(F.col(id_col).alias("id"), F.col(lat).alias("lat"), F.col(lon).alias("lon"))
-    pos = checkpointed(positions(pts))
+    pos = written(positions(pts), "positions")
     same = (pts.join(pos.select("lat", "lon", "first_id"), ["lat", "lon"])
             .where(F.col("id") != F.col("first_id")).select(F.col("id").alias("src"), F.col("first_id").alias("dst")))
     reps = pos.select("lat", "lon", F.col("first_id").alias("pid"))

@@ -133,3 +133,11 @@ def test_clusters_match_brute_force(spark, odd):
     want = {m: (min(g), len(g)) for g in groups.values() for m in g}
     got = {r["id"]: (r["cluster_id"], r["cluster_size"]) for r in links.nearby_brewery_clusters(spark, odd).collect()}
     assert got == want
+
+
+def test_a_point_looks_into_few_cubes(spark):
+    from layerkit.operators.spatial import candidate_pairs, within_reach
+
+    points = spark.range(2000).selectExpr("id", "id * 0.08 - 80 as lat", "id * 0.17 - 170 as lon")
+    assert within_reach(points, "lat", "lon", 50.0).count() < 4 * 2000
+    assert candidate_pairs(points, points, "lat", "lon", 50.0).where("id = t_id").count() == 2000
