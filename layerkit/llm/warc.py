@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerkit.operators.joins import join_per_key
-from layerkit.workspace import new_work_dir, numbered, written
+from layerkit.workspace import finished, new_work_dir, numbered, written
 
 # Equal payloads shorter than this are stored again rather than referred to.
 MIN_REVISIT_BYTES = 100
@@ -118,16 +118,21 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     """
     rows = pages.select(F.col(id_col).cast("long").alias("page"), F.col(url_col).alias("url"),
                         F.coalesce(F.col(html_col), F.lit("")).alias("html"))
-    digests = written(rows.select("page", F.sha2("html", 256).alias("digest"), F.octet_length("html").alias("n")), "warc-digests")
-    large = digests.where(f"page is not null and n >= {MIN_REVISIT_BYTES}").select("page", "digest")
-    shared = (large.groupBy("digest").agg(F.min("page").alias("refers_to"), F.max("page").alias("last"))
-              .where("refers_to != last").select("digest", "refers_to"))
-    revisits = written(join_per_key(large, shared, ["digest"]).where("page != refers_to").distinct(), "warc-revisits")
+
+    def repeats() -> DataFrame:
+        digests = written(rows.select("page", F.sha2("html", 256).alias("digest"), F.octet_length("html").alias("n")), "warc-digests")
+        large = digests.where(f"page is not null and n >= {MIN_REVISIT_BYTES}").select("page", "digest")
+        shared = (large.groupBy("digest").agg(F.min("page").alias("refers_to"), F.max("page").alias("last"))
+                  .where("refers_to != last").select("digest", "refers_to"))
+        return join_per_key(large, shared, ["digest"]).where("page != refers_to").distinct()
+
+    # Work tables with a row per page are deleted before the records are written twice more.
+    revisits = finished(pages.sparkSession, repeats, "warc-revisits")
     records = (rows.withColumn("digest", F.sha2("html", 256)).join(revisits, ["page", "digest"], "left")
                .select("page", "url", "html", "digest", "refers_to")
                .mapInArrow(_encode, "page long, digest string, size long, record binary"))
     records = numbered(records, "warc-records").withColumnRenamed("_row", "row")
-    files = written(_files(records, max_file_bytes), "warc-files")
+    files = finished(pages.sparkSession, lambda: _files(records, max_file_bytes), "warc-files")
     # Every task needs the first key of each file: some hundred bytes for each file of 64 MB.
     bounds = files.select("first.*", "file").orderBy("file").collect()
     assign = _assign([_key(b.page, b.digest, b.row) for b in bounds], [b.file for b in bounds])

@@ -289,3 +289,20 @@ def test_long_runs_of_backslashes_are_escaped_quickly():
     formatted = format_turn("user", text)[0]
     assert parse_turns(formatted) == [("user", text)]
     assert time.perf_counter() - start < 10
+
+
+def test_archiving_keeps_no_work_table_of_digests_or_sizes(spark, scratch):
+    from glob import glob
+
+    from layerkit.llm import warc
+    from layerkit.workspace import work_root
+
+    def kept():
+        root = work_root(spark).removeprefix("file:")
+        return {f for name in ("digests", "sizes") for f in glob(f"{root}/layerkit/warc-{name}-*")}
+
+    before = kept()
+    pages = spark.createDataFrame([(n, f"https://a.example/{n}", "x" * 200) for n in range(3)], "page_id long, url string, html string")
+    warc.write_archives(pages, f"{scratch}/warc")
+    assert kept() == before
+    assert [r.record_type for r in warc.read_archives(spark, f"{scratch}/warc").orderBy("page_id").collect()] == ["response", "revisit", "revisit"]
