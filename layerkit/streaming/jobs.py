@@ -95,7 +95,7 @@ def start_current_directory(raw: DataFrame, out: str, checkpoint: str, trigger:
     latest = raw.groupBy("id").agg(F.max(ranked).alias("_v"))
     updates = latest.select("id", *[F.col(f"_v.{name}").alias(name) for name, _ in _DIRECTORY_PAYLOAD])
     writer = batch_folder_writer(out)
-    return run_stream(updates, writer, checkpoint, output_mode="update", trigger=trigger)
+    return run_stream(updates, writer, checkpoint, output_mode="update", trigger=trigger, large_state=True)
 
 
 def read_current_directory(spark: SparkSession, out: str) -> DataFrame:
@@ -120,11 +120,12 @@ def start_fetch_counts(raw: DataFrame, out: str, checkpoint: str, trigger: dict
     counts = (raw.select(utc_date("fetched_at").alias("day"), "state", "id")
               .groupBy("day", "state", "id").agg(F.count(F.lit(1)).alias("n_rows")))
     writer = batch_folder_writer(out)
-    return run_stream(counts, writer, checkpoint, output_mode="update", trigger=trigger)
+    return run_stream(counts, writer, checkpoint, output_mode="update", trigger=trigger, large_state=True)
 
 
 def read_fetch_counts(spark: SparkSession, out: str) -> DataFrame:
-    per_id = latest_per_key(spark.read.parquet(out), ["day", "state", "id"], ["n_rows"])
+    # A count only grows, so the greatest is the newest.
+    per_id = spark.read.parquet(out).groupBy("day", "state", "id").agg(F.max("n_rows").alias("n_rows"))
     return (per_id.groupBy("day", "state")
             .agg(F.sum("n_rows").alias("n_rows"), F.count("id").alias("n_ids")))
 

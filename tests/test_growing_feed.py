@@ -76,6 +76,28 @@ def test_many_small_files_are_one_micro_batch(spark, scratch, job, table):
     assert len(glob.glob(f"{scratch}/out/batch_id=*")) == 1
 
 
+@pytest.mark.parametrize("start", [jobs.start_current_directory, jobs.start_fetch_counts])
+def test_state_that_grows_with_the_feed_is_kept_on_disk(spark, scratch, start):
+    spark.createDataFrame([raw_row(f"b{n}") for n in range(3)], TABLE_SCHEMAS["brewery_raw"]).write.parquet(f"{scratch}/raw")
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    query = start(jobs.table_stream(spark, f"{scratch}/raw", TABLE_SCHEMAS["brewery_raw"]), f"{scratch}/out", f"{scratch}/ckpt")
+    assert "rocksdbPutCount" in query.recentProgress[0].stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
+def test_a_stream_begun_with_state_in_memory_goes_on(spark, scratch):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    try:
+        for _ in range(2):
+            spark.createDataFrame([raw_row("b1", state="Ohio")], TABLE_SCHEMAS["brewery_raw"]).write.mode("append").parquet(f"{scratch}/raw")
+            got = jobs.streaming_fetch_counts_by_day(spark, scratch, f"{scratch}/out", f"{scratch}/ckpt", f"{scratch}/raw")
+            spark.conf.unset(provider)
+    finally:
+        spark.conf.unset(provider)
+    assert [(r.n_rows, r.n_ids) for r in got.collect()] == [(2, 1)]
+
+
 def test_merging_more_loads_takes_no_more_jobs(spark, scratch):
     raw = spark.createDataFrame([raw_row(f"b{n % 5}", load_id=n) for n in range(40)], TABLE_SCHEMAS["brewery_raw"])
     spark.sparkContext.setJobGroup("merge-many-loads", "merge")
