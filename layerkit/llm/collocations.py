@@ -13,6 +13,9 @@ end most of them early: where a sequence is too rare for a phrase, so is any tha
 goes on from it, and no count of a frequent phrase changes. Where a corpus has
 so many words that rare sequences fill the table, fewer end early: more rows are
 shuffled, with the same results.
+
+Nearly every task meets the frequent sequences and passes each on once. So the
+number of tasks that count them follows the cores, not the size of the corpus.
 """
 
 from __future__ import annotations
@@ -36,9 +39,11 @@ TOP = 2000
 
 # The table of upper bounds: 2^27 counters for each length, dealt out in parts of 2^20.
 TABLE_BITS, PART_BITS = 27, 20
-# Sequences a task gathers before it combines equal ones and passes them on.
-GATHERED = 1 << 22
+# Sequences a task gathers before it combines equal ones.
+GATHERED = 1 << 21
 BLOCK_BYTES = 1 << 22
+# Tasks for each core when sequences are counted: a few, so that cores finish together.
+TASKS_PER_CORE = 2
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _EDGES = pa.schema([("lang", pa.string()), ("gram", pa.list_(pa.int64())), ("text", pa.string()), ("n", pa.int64())])
@@ -88,7 +93,7 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _, _, grams, fits = _sequences(block)
             gathered += [_slots(grams[k][fits[k]], k) for k in range(LONGEST)]
             size += sum(map(len, gathered[-LONGEST:]))
-            if size >= 2 * GATHERED:
+            if size >= 4 * GATHERED:
                 yield combined(gathered)
                 gathered, size = [], 0
     if size:
@@ -130,15 +135,21 @@ class _Gathered:
             column.append(values)
         self.size += len(keys)
 
-    def combined(self) -> pa.RecordBatch:
-        _, first, back = np.unique(np.concatenate(self.keys), return_index=True, return_inverse=True)
-        grams = np.concatenate(self.grams)[first]
+    def combine(self) -> None:
+        """Add up equal sequences."""
+        keys, first, back = np.unique(np.concatenate(self.keys), return_index=True, return_inverse=True)
+        times = np.bincount(back, np.concatenate(self.times), len(keys)).astype(np.int64)
+        self.keys, self.grams, self.times = [keys], [np.concatenate(self.grams)[first]], [times]
+        self.langs, self.texts = ([pa.concat_arrays(column).take(pa.array(first))] for column in (self.langs, self.texts))
+        self.size = len(keys)
+
+    def rows(self) -> pa.RecordBatch:
+        """What was gathered, after ``combine``."""
+        grams = self.grams[0]
         used = grams != 0
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(used.sum(axis=1))]), pa.int32()),
                                          pa.array(grams[used].view(np.int64)))
-        times = np.bincount(back, np.concatenate(self.times), len(first)).astype(np.int64)
-        return pa.RecordBatch.from_arrays([pa.concat_arrays(self.langs).take(pa.array(first)), lists,
-                                           pa.concat_arrays(self.texts).take(pa.array(first)), pa.array(times)], schema=_EDGES)
+        return pa.RecordBatch.from_arrays([self.langs[0], lists, self.texts[0], pa.array(self.times[0])], schema=_EDGES)
 
 
 def _edges(frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -193,16 +204,20 @@ def _edges(frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
             for block in blocks(batch, "_text", BLOCK_BYTES):
                 edges_of(block, frequent.value, out)
                 if out.size >= GATHERED:
-                    yield out.combined()
-                    out = _Gathered()
+                    out.combine()
+                    # Go on gathering while most sequences are met again.
+                    if 2 * out.size >= GATHERED:
+                        yield out.rows()
+                        out = _Gathered()
         if out.size:
-            yield out.combined()
+            out.combine()
+            yield out.rows()
 
     return find
 
 
-def _graph(rows: DataFrame, min_count: int) -> DataFrame:
-    """Counted edges of the whole corpus (lang, gram, text, n)."""
+def _edges_by_task(rows: DataFrame, min_count: int) -> DataFrame:
+    """Edges as each task has counted them (lang, gram, text, n)."""
     marks = (rows.mapInArrow(_tally, "part int, size int, first long, steps binary, times binary")
              .repartition("part").sortWithinPartitions("part")
              .mapInArrow(_frequent_slots(min_count), "part int, bits binary"))
@@ -210,8 +225,15 @@ def _graph(rows: DataFrame, min_count: int) -> DataFrame:
     table = np.zeros(LONGEST << TABLE_BITS - 3, np.uint8)
     for part, bits in marks.toLocalIterator():
         table[part * part_bytes:][:part_bytes] = np.frombuffer(pa.decompress(bytes(bits), part_bytes, "zstd"), np.uint8)
-    frequent = rows.sparkSession.sparkContext.broadcast(table)
-    return written(rows.mapInArrow(_edges(frequent), "lang string, gram array<long>, text string, n long"), "phrase-edges")
+    context = rows.sparkSession.sparkContext
+    return (rows.coalesce(TASKS_PER_CORE * context.defaultParallelism)
+            .mapInArrow(_edges(context.broadcast(table)), "lang string, gram array<long>, text string, n long"))
+
+
+def _graph(rows: DataFrame, min_count: int) -> DataFrame:
+    """Counted edges of the whole corpus (lang, gram, text, n), each once."""
+    edges = _edges_by_task(rows, min_count).groupBy("lang", "gram", "text").agg(F.sum("n").alias("n"))
+    return written(edges, "phrase-edges")
 
 
 def _frequent_phrases(edges: DataFrame, min_count: int) -> DataFrame:

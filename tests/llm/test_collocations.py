@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from layerkit.llm.collocations import collocations, document_collocations
+from layerkit.llm.collocations import _edges_by_task, _graph, collocations, document_collocations
 
 SCHEMA = "doc_id long, text string, lang string, gram string, n string, word string"
 
@@ -51,6 +51,14 @@ def test_no_rows_give_no_phrases(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_rows_passed_on_follow_the_cores_and_not_the_partitions(spark):
+    cores = spark.sparkContext.defaultParallelism
+    docs = spark.range(0, 16 * cores, 1, 8 * cores).selectExpr("'en' _lang", "7L _lang_hash", "'one two three. four five' _text")
+    stored = _graph(docs, 2)
+    assert stored.count() == stored.select("lang", "gram").distinct().count()
+    assert _edges_by_task(docs, 2).count() <= 2 * cores * stored.count()
+
+
 def test_table_query_counts_all_documents(spark, scratch):
     rows = [("New York is far. " + f"w{i} x{i % 3}", "en") for i in range(150)]
     (spark.createDataFrame([(i, t, lang, "x", "y", "z") for i, (t, lang) in enumerate(rows)], SCHEMA).repartition(7)
