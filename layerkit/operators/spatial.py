@@ -1,14 +1,14 @@
-"""Neighbour search over points on the Earth with a 3-D grid.
+"""Neighbour search over points on the Earth with a grid.
 
-Points are placed on a sphere in kilometres and bucketed into cubes. Two
-points within great-circle distance d are within straight-line distance d, so
-each point is compared only with points in the cubes that lie within d of it
-along each axis. The grid works the same at the poles and across the date line. Points sharing an exact position are
+Bands of latitude are cut into cells of about equal width. Each point is compared
+only with points in the cells that a circle around it may touch, also over the
+poles and across the date line. Points sharing an exact position are
 collapsed first, so piles of duplicates never become pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from layerkit.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_xyz
 from layerkit.workspace import written
 
+# Width of a cell in reaches: wider cells make more pairs, narrower ones more rows for each point.
+CELL_WIDTH = 2.25
+
 _OFFSETS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
 
 
@@ -34,17 +37,35 @@ def positions(points: DataFrame, id_col: str = "id", lat: str = "lat", lon: str
     return pos.join(second, [lat, lon], "left")
 
 
+def _band(lat: str, side_km: float, shift_km: float = 0.0) -> Column:
+    return F.floor((F.radians(lat) * EARTH_RADIUS_KM + shift_km) / side_km).cast("long")
+
+
+def _cells_around(band: str, side_km: float) -> Column:
+    """How many cells about ``side_km`` wide a band of latitude has around the Earth."""
+    length = F.cos((F.col(band) + 0.5) * (side_km / EARTH_RADIUS_KM)) * (2 * math.pi * EARTH_RADIUS_KM)
+    return F.greatest(F.floor(length / side_km), F.lit(1)).cast("long")
+
+
 def within_reach(query: DataFrame, lat: str, lon: str, reach_km: float) -> DataFrame:
-    """Each row once for every cube (``_cx``, ``_cy``, ``_cz``) that may hold a point at most ``reach_km`` away.
+    """Each row once for every cell (``_band``, ``_cell``) that may hold a point at most ``reach_km`` away.
 
-    The cubes are twice as wide as the reach, so these are one or two along each
-    axis, 3.4 on average.
+    The cells are 2.25 times as wide as the reach, so these are one or two along
+    each axis, 3.6 on average; near the poles there are more.
     """
-    for name, c in zip(("_cx", "_cy", "_cz"), unit_xyz(lat, lon)):
-        # A millimetre more than the reach, so that rounding loses no pair.
-        ends = [F.floor((c * EARTH_RADIUS_KM + sign * (reach_km + 1e-6)) / (2 * reach_km)).cast("long") for sign in (-1, 1)]
-        query = query.withColumn(name, F.explode(F.sequence(*ends)))
-    return query
+    side = CELL_WIDTH * reach_km
+    # A millimetre more than the reach, so that rounding loses no pair.
+    reach = reach_km + 1e-6
+    angle = reach / EARTH_RADIUS_KM
+    # How far east and west the reach goes, in turns; all around where it touches a pole.
+    aside = (F.when(F.abs(F.radians(lat)) + angle < math.pi / 2, F.asin(math.sin(angle) / F.cos(F.radians(lat))) / (2 * math.pi))
+             .otherwise(0.5))
+    turn = F.radians(lon) / (2 * math.pi)
+    around = _cells_around("_band", side)
+    west, east = (F.floor((turn + sign * aside) * around).cast("long") for sign in (-1, 1))
+    return (query.withColumn("_band", F.explode(F.sequence(_band(lat, side, -reach), _band(lat, side, reach))))
+            .withColumn("_cell", F.explode(F.sequence(west, F.least(east, west + around - 1))))
+            .withColumn("_cell", F.pmod("_cell", around)))
 
 
 def candidate_pairs(query: DataFrame, target: DataFrame, lat: str, lon: str, reach_km: float) -> DataFrame:
@@ -52,10 +73,11 @@ def candidate_pairs(query: DataFrame, target: DataFrame, lat: str, lon: str, rea
 
     Columns of ``query`` keep their names; target columns get a ``t_`` prefix.
     """
-    tx, ty, tz = _cells(target, lat, lon, 2 * reach_km)
-    t = target.select(*[F.col(c).alias(f"t_{c}") for c in target.columns],
-                      tx.alias("_cx"), ty.alias("_cy"), tz.alias("_cz"))
-    return within_reach(query, lat, lon, reach_km).join(t, ["_cx", "_cy", "_cz"]).drop("_cx", "_cy", "_cz")
+    side = CELL_WIDTH * reach_km
+    around = _cells_around("_band", side)
+    t = (target.select(*[F.col(c).alias(f"t_{c}") for c in target.columns], _band(lat, side).alias("_band"))
+         .withColumn("_cell", F.pmod(F.floor(F.radians(f"t_{lon}") / (2 * math.pi) * around).cast("long"), around)))
+    return within_reach(query, lat, lon, reach_km).join(t, ["_band", "_cell"]).drop("_band", "_cell")
 
 
 def neighbourhood_sizes(pos: DataFrame, side_km: float) -> DataFrame:
@@ -96,7 +118,7 @@ def nearest_neighbours(points: DataFrame, max_km: float, id_col: str = "id", lat
 
     Returns (id, neighbor_id, distance_km). Points sharing a position are each
     other's neighbours at distance 0. Other points compare with the positions
-    in the cubes around them, unless the 27 nearest of side ``max_km`` hold more than
+    in the cells around them, unless the 27 nearest cubes of side ``max_km`` hold more than
     ``direct_budget`` positions: such points in dense areas are first searched
     on finer grids (``levels_km``), where a match within the grid's reach is
     final, and only the rest reach the coarse grid. So the number of pairs per

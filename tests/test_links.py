@@ -141,3 +141,17 @@ def test_a_point_looks_into_few_cubes(spark):
     points = spark.range(2000).selectExpr("id", "id * 0.08 - 80 as lat", "id * 0.17 - 170 as lon")
     assert within_reach(points, "lat", "lon", 50.0).count() < 4 * 2000
     assert candidate_pairs(points, points, "lat", "lon", 50.0).where("id = t_id").count() == 2000
+
+
+@pytest.mark.parametrize("reach", [50.0, 700.0, 12000.0])
+def test_pairs_over_the_poles_and_the_date_line_match_brute_force(spark, reach):
+    from layerkit.operators.spatial import candidate_pairs
+
+    # Made-up places: close to both poles, on both sides of the date line, and on the equator.
+    places = [(s * lat, lon) for s in (-1, 1) for lat in (90.0, 89.9, 89.6, 84.0, 45.0, 0.0)
+              for lon in (-180.0, -179.8, -90.0, 0.0, 0.3, 90.1, 179.9, 180.0)]
+    points = spark.createDataFrame([(i, *p) for i, p in enumerate(places)], "id long, lat double, lon double")
+    lat, lon = np.array(places).T
+    want = {(i, int(j)) for i in range(len(places)) for j in np.where(_haversine(lat[i], lon[i], lat, lon) <= reach)[0]}
+    got = [tuple(r) for r in candidate_pairs(points, points, "lat", "lon", reach).select("id", "t_id").collect()]
+    assert len(got) == len(set(got)) and want <= set(got)
