nearest_brewery: search all points on fine grids first where the directory is dense

Symptom: nearest_brewery read its work tables many times over and compared 58.5 million pairs for 333,226 positions.
Evidence: The split into dense and sparse areas was worked out anew for every search, and sparse points met all others in cells 112 km wide, twice; those two stages took 73 of 146 task seconds on 1,200,000 raw rows.
Fix: All points now go through the 1 km and 10 km grids before the 50 km one, so no split is needed; what is left over is written once, both steps of a search share one shuffle of the positions, and the second step looks no further than the distance found.
Effect: at 1 GB of input CPU 1364 -> 873 s, shuffle 9.66 -> 6.20 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 3.24 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4229 -> 3230 s, shuffle 58.59 -> 36.53 GB, spill 0.00 -> 0.00 GB, read 31.79 -> 18.77 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1297 -> 876 s, shuffle 9.67 -> 6.21 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 3.24 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -37,7 +37,7 @@ def positions(points: DataFrame, id_col: str = "id", lat: str = "lat", lon: str
     return pos.join(second, [lat, lon], "left")
 
 
-def _band(lat: str, side_km: float, shift_km: float = 0.0) -> Column:
+def _band(lat: str, side_km: float, shift_km: Column | float = 0.0) -> Column:
     return F.floor((F.radians(lat) * EARTH_RADIUS_KM + shift_km) / side_km).cast("long")
 
 
@@ -47,18 +47,19 @@ def _cells_around(band: str, side_km: float) -> Column:
     return F.greatest(F.floor(length / side_km), F.lit(1)).cast("long")
 
 
-def within_reach(query: DataFrame, lat: str, lon: str, reach_km: float) -> DataFrame:
+def within_reach(query: DataFrame, lat: str, lon: str, reach_km: float, row_reach_km: str | None = None) -> DataFrame:
     """Each row once for every cell (``_band``, ``_cell``) that may hold a point at most ``reach_km`` away.
 
     The cells are 2.25 times as wide as the reach, so these are one or two along
-    each axis, 3.6 on average; near the poles there are more.
+    each axis, 3.6 on average; near the poles there are more. ``row_reach_km``
+    names a column with a shorter reach of each row's own, which takes fewer of the same cells.
     """
     side = CELL_WIDTH * reach_km
     # A millimetre more than the reach, so that rounding loses no pair.
-    reach = reach_km + 1e-6
+    reach = (F.col(row_reach_km) if row_reach_km else F.lit(reach_km)) + 1e-6
     angle = reach / EARTH_RADIUS_KM
     # How far east and west the reach goes, in turns; all around where it touches a pole.
-    aside = (F.when(F.abs(F.radians(lat)) + angle < math.pi / 2, F.asin(math.sin(angle) / F.cos(F.radians(lat))) / (2 * math.pi))
+    aside = (F.when(F.abs(F.radians(lat)) + angle < math.pi / 2, F.asin(F.sin(angle) / F.cos(F.radians(lat))) / (2 * math.pi))
              .otherwise(0.5))
     turn = F.radians(lon) / (2 * math.pi)
     around = _cells_around("_band", side)
@@ -68,16 +69,18 @@ def within_reach(query: DataFrame, lat: str, lon: str, reach_km: float) -> DataF
             .withColumn("_cell", F.pmod("_cell", around)))
 
 
-def candidate_pairs(query: DataFrame, target: DataFrame, lat: str, lon: str, reach_km: float) -> DataFrame:
+def candidate_pairs(query: DataFrame, target: DataFrame, lat: str, lon: str, reach_km: float,
+                    row_reach_km: str | None = None) -> DataFrame:
     """Pairs of a query row and a target row, with all that are at most ``reach_km`` apart.
 
+    With ``row_reach_km``, a column of ``query``, those within each row's own shorter reach.
     Columns of ``query`` keep their names; target columns get a ``t_`` prefix.
     """
     side = CELL_WIDTH * reach_km
     around = _cells_around("_band", side)
     t = (target.select(*[F.col(c).alias(f"t_{c}") for c in target.columns], _band(lat, side).alias("_band"))
          .withColumn("_cell", F.pmod(F.floor(F.radians(f"t_{lon}") / (2 * math.pi) * around).cast("long"), around)))
-    return within_reach(query, lat, lon, reach_km).join(t, ["_band", "_cell"]).drop("_band", "_cell")
+    return within_reach(query, lat, lon, reach_km, row_reach_km).join(t, ["_band", "_cell"]).drop("_band", "_cell")
 
 
 def neighbourhood_sizes(pos: DataFrame, side_km: float) -> DataFrame:
@@ -100,14 +103,14 @@ def _closest(pending: DataFrame, target: DataFrame, reach: float) -> DataFrame:
 
     The smallest distance comes first, then the id that has it: a lone number per
     position is kept in a hash table, while distance and id together would have
-    every pair sorted.
+    every pair sorted. The second search goes no further than that distance.
     """
-    def pairs(query: DataFrame) -> DataFrame:
-        return (candidate_pairs(query, target, "lat", "lon", reach).where(F.col("pid") != F.col("t_pid"))
+    def pairs(query: DataFrame, row_reach: str | None = None) -> DataFrame:
+        return (candidate_pairs(query, target, "lat", "lon", reach, row_reach).where(F.col("pid") != F.col("t_pid"))
                 .withColumn("dist", haversine_km("lat", "lon", "t_lat", "t_lon")))
 
-    nearest = written(pairs(pending).where(F.col("dist") <= reach).groupBy("pid").agg(F.min("dist").alias("distance_km")), "distances")
-    return (pairs(pending.join(nearest, "pid")).where("dist = distance_km")
+    nearest = pairs(pending).where(F.col("dist") <= reach).groupBy("pid").agg(F.min("dist").alias("distance_km"))
+    return (pairs(pending.join(nearest, "pid"), "distance_km").where("dist = distance_km")
             .groupBy("pid", "distance_km").agg(F.min("t_pid").alias("neighbor_id")).select("pid", "neighbor_id", "distance_km"))
 
 
@@ -118,15 +121,17 @@ def nearest_neighbours(points: DataFrame, max_km: float, id_col: str = "id", lat
 
     Returns (id, neighbor_id, distance_km). Points sharing a position are each
     other's neighbours at distance 0. Other points compare with the positions
-    in the cells around them, unless the 27 nearest cubes of side ``max_km`` hold more than
-    ``direct_budget`` positions: such points in dense areas are first searched
+    in the cells around them, in one pass unless some 27 adjoining cubes of side ``max_km``
+    hold more than ``direct_budget`` positions. Then all are first searched
     on finer grids (``levels_km``), where a match within the grid's reach is
     final, and only the rest reach the coarse grid. So the number of pairs per
-    point stays small in cities while sparse areas take one pass.
+    point stays small, in cities and around them.
     """
     # The points and their positions are read several times: write them once
     # instead of recomputing the input each time.
     pts = written(points.select(F.col(id_col).alias("id"), F.col(lat).alias("lat"), F.col(lon).alias("lon")), "points")
+    # Said here, so that all reads of the points are alike and Spark shares their shuffle.
+    pts = pts.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     pos = written(positions(pts), "positions")
     # Positions holding several points: the neighbour is the smallest other id there.
     stacked = (pts.join(pos.where(F.col("n") > 1), ["lat", "lon"])
@@ -136,22 +141,13 @@ def nearest_neighbours(points: DataFrame, max_km: float, id_col: str = "id", lat
     # Other positions search all positions, each represented by its smallest id.
     target = pos.select("lat", "lon", F.col("first_id").alias("pid"))
     single = pos.where(F.col("n") == 1).select("lat", "lon", F.col("first_id").alias("pid"))
-    dense_cells = neighbourhood_sizes(pos, max_km).where(F.col("_around") > direct_budget).select(
-        "_cx", "_cy", "_cz")
-    dense = dense_cells.limit(1).count() > 0
-    if dense:
-        cx, cy, cz = _cells(single, "lat", "lon", max_km)
-        keyed = single.select("*", cx.alias("_cx"), cy.alias("_cy"), cz.alias("_cz"))
-        direct = keyed.join(dense_cells, ["_cx", "_cy", "_cz"], "left_anti").select("lat", "lon", "pid")
-        pending = keyed.join(dense_cells, ["_cx", "_cy", "_cz"], "left_semi").select("lat", "lon", "pid")
-    else:
-        direct, pending = single, single.limit(0)
-    found = []
-    for side in sorted({s for s in levels_km if s < max_km}) if dense else []:
-        best = written(_closest(pending, target, side), "neighbours")
+    dense = not neighbourhood_sizes(pos, max_km).where(F.col("_around") > direct_budget).isEmpty()
+    pending, found = single, []
+    for reach in sorted({s for s in levels_km if s < max_km}) if dense else []:
+        best = written(_closest(pending, target, reach), "neighbours")
         found.append(best)
-        pending = pending.join(best.select("pid"), "pid", "left_anti")
-    found.append(_closest(direct.unionByName(pending), target, max_km))
+        pending = written(pending.join(best.select("pid"), "pid", "left_anti"), "pending")
+    found.append(_closest(pending, target, max_km))
     out = stacked
     for f in found:
         out = out.unionByName(f.withColumnRenamed("pid", "id"))

@@ -1,5 +1,6 @@
 """Components, nearest neighbours and clusters against brute-force versions."""
 
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -143,6 +144,42 @@ def test_a_point_looks_into_few_cubes(spark):
     assert candidate_pairs(points, points, "lat", "lon", 50.0).where("id = t_id").count() == 2000
 
 
+def test_a_shorter_reach_takes_fewer_of_the_same_cells(spark):
+    from layerkit.operators.spatial import candidate_pairs, within_reach
+
+    points = spark.range(2000).selectExpr("id", "id * 0.08 - 80 as lat", "id * 0.17 - 170 as lon", "id % 5 * 1D as near")
+    assert within_reach(points, "lat", "lon", 50.0, "near").count() < 1.2 * 2000
+    # Made-up places up to 4 km north or east of the points.
+    moved = points.selectExpr("id", "lat + if(id % 2 = 0, near * 0.00899, 0) as lat",
+                              "lon + if(id % 2 = 1, near * 0.00899 / cos(radians(lat)), 0) as lon")
+    assert candidate_pairs(points, moved, "lat", "lon", 50.0, "near").where("id = t_id").count() == 2000
+
+
+def test_crowded_search_reads_positions_few_times(spark):
+    from layerkit.operators.spatial import nearest_neighbours
+
+    points = spark.range(300).selectExpr("string(id) as id", "id * 0.01 as lat", "id % 7 * 0.01 as lon")
+    result = nearest_neighbours(points, 50.0, direct_budget=0)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    # Once for shared positions, and as the target of either step of the last search.
+    assert len(re.findall(r"FileScan .*/positions-", plan)) <= 3
+    assert result.count() == 300
+
+
+@pytest.mark.parametrize("budget", [0, 2000])
+def test_neighbours_of_odd_points(spark, budget):
+    from layerkit.operators.spatial import nearest_neighbours
+
+    # Made-up points: a shared position, no coordinates, and ids that come twice, in one place and in two.
+    rows = [("a", 10.0, 20.0), ("b", 10.0, 20.0), ("c", 10.001, 20.0), ("d", None, 20.0), ("e", None, None), ("f", 40.0, 0.0),
+            ("f", 40.0, 0.0), ("g", 50.0, 0.0), ("g", 50.3, 0.0), ("h", 50.1, 0.0), ("i", -60.0, 0.0)]
+    schema = "id string, lat double, lon double"
+    got = nearest_neighbours(spark.createDataFrame(rows, schema), 50.0, direct_budget=budget).collect()
+    assert sorted((r.id, r.neighbor_id or "", round(r.distance_km, 3)) for r in got) == [
+        ("a", "b", 0.0), ("b", "a", 0.0), ("c", "a", 0.111), ("f", "", 0.0), ("f", "", 0.0), ("g", "h", 11.12), ("h", "g", 11.12)]
+    assert nearest_neighbours(spark.createDataFrame([], schema), 50.0, direct_budget=budget).count() == 0
+
+
 @pytest.mark.parametrize("reach", [50.0, 700.0, 12000.0])
 def test_pairs_over_the_poles_and_the_date_line_match_brute_force(spark, reach):
     from layerkit.operators.spatial import candidate_pairs
