silver_incremental_merge: shuffle rows once instead of twice to prepare loads

Symptom: silver_incremental_merge shuffled over eight times the size of its input, and with 1,200,000 raw rows it ran into a disk limit of 0.71 GB.
Evidence: Whole rows were shuffled three times: by load and id to find the newest version (295 MB), by load to write its folder (267 MB), and by id to read the directory (300 MB, in a local run).
Fix: Rows are dealt out in ranges of load and id, which serves both of the first two steps; large loads are still split among tasks, and nothing is broadcast that was not before.
Effect: at 1 GB of input CPU 1157 -> 1218 s, shuffle 8.70 -> 5.67 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 3.52 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 436 -> 143 MB; at 6 GB of input CPU 5451 -> 4913 s, shuffle 52.49 -> 34.13 GB, spill 0.00 -> 0.00 GB, read 16.09 -> 21.13 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 539 -> 185 MB; with hot keys, at 1 GB of input CPU 1037 -> 1224 s, shuffle 8.52 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 3.48 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 436 -> 369 MB.

@@ -40,6 +40,15 @@ def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
     return latest_by(rows, keys, version_rank(), [c for c in _STORED if c not in keys]).select(*_STORED)
 
 
+def newest_by_load(rows: DataFrame) -> DataFrame:
+    """The newest version of each id in each load, with a load's rows in few tasks.
+
+    Ranges of load and id serve both the choice of the version and the writing
+    of a folder for each load, so the rows are shuffled once. A large load is split among tasks.
+    """
+    return _newest(rows.repartitionByRange("load_id", "id"), ["load_id", "id"])
+
+
 def read_directory(spark: SparkSession, path: str) -> DataFrame:
     """The newest version of each id among the loads merged at ``path``."""
     return _newest(_stored(spark, path), ["id"]).select(*feed.DIRECTORY_COLUMNS)
@@ -61,7 +70,7 @@ def merge_loads(raw: DataFrame, loads: Iterable[int | None], path: str) -> None:
     hadoop = spark._jvm.org.apache.hadoop.fs.Path
     files = hadoop(path).getFileSystem(spark._jsc.hadoopConfiguration())
     try:
-        _newest(rows, ["load_id", "id"]).hint("rebalance", "load_id").write.partitionBy("load_id").parquet(prepared)
+        newest_by_load(rows).write.partitionBy("load_id").parquet(prepared)
         for load in loads:
             partition = f"load_id={'__HIVE_DEFAULT_PARTITION__' if load is None else load}"
             source, target = hadoop(f"{prepared}/{partition}"), hadoop(f"{path}/{partition}")

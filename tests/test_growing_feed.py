@@ -4,6 +4,7 @@ import datetime as dt
 import glob
 
 import pytest
+from pyspark.sql import functions as F
 
 from layerkit.plans import directory, feed, loads, merge, raw_profile
 from layerkit.sources.api_pages import classify_pages
@@ -108,3 +109,24 @@ def test_merging_more_loads_takes_no_more_jobs(spark, scratch):
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("merge-many-loads")) < 10
     assert merge.read_directory(spark, f"{scratch}/directory").count() == 5
     assert sorted(p.rsplit("/", 1)[1] for p in glob.glob(f"{scratch}/directory/*")) == sorted(f"load_id={n}" for n in range(40))
+
+
+def test_loads_are_prepared_with_one_shuffle(spark):
+    raw = spark.createDataFrame([raw_row(f"b{n % 50}", load_id=n % 3) for n in range(300)], TABLE_SCHEMAS["brewery_raw"])
+    newest = merge.newest_by_load(raw.withColumn("village", F.col("address_2")))
+    assert newest._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert newest.count() == len({(n % 3, n % 50) for n in range(300)})
+
+
+def test_merge_of_odd_rows_equals_the_batch_directory(spark, scratch):
+    # Made-up rows: one id on most of them, repeats, no id, no load, and times that are no times.
+    raw = [raw_row("hot", load_id=n % 4, page=n, updated_at=f"2024-01-{n % 28 + 1:02}T00:00:00.000Z") for n in range(200)]
+    raw += [raw_row(f"b{n % 9}", load_id=n % 4, name=f"Name {n % 5}") for n in range(60)] * 2
+    raw += [raw_row(None, load_id=1), raw_row(None, load_id=2, name="Later"), raw_row("b1", load_id=None, city=""),
+            raw_row("b2", load_id=3, updated_at="soon"), raw_row("only", load_id=3, updated_at=None)]
+    tables = write_tables(spark, f"{scratch}/tables", brewery_raw=raw, load_runs=[run_row(n, T0) for n in range(3)])
+    got = merge.silver_incremental_merge(spark, tables, f"{scratch}/directory")
+    assert rows(got) == rows(directory.silver_current_directory(spark, tables).select(got.columns))
+    assert got.count() == 12
+    empty = write_tables(spark, f"{scratch}/empty")
+    assert merge.silver_incremental_merge(spark, empty, f"{scratch}/none").count() == 0
