column_value_profile: count values one column at a time so that tasks don't spill

Symptom: column_value_profile spilled to disk on large inputs.
Evidence: Each task held the distinct values of all 20 columns in one hash table, and then all distinct values were sorted to pick the most frequent one; a local run on 7,200,000 raw rows (906 MB) spilled 485 MB and held up to 738 MB in a task.
Fix: Each column is counted and reduced to its row by itself, without a sort, so a task holds one column's values. Columnar files are read one column at a time; the number of column values read stays the same.
Effect: at 1 GB of input CPU 746 -> 556 s, shuffle 2.04 -> 1.56 GB, spill 0.41 -> 0.00 GB, read 1.04 -> 1.06 GB, longest task 59 -> 5 s, peak JVM execution memory of a task 885 -> 101 MB; at 6 GB of input CPU 5258 -> 1873 s, shuffle 9.32 -> 9.71 GB, spill 8.16 -> 0.00 GB, read 6.21 -> 6.37 GB, longest task 85 -> 8 s, peak JVM execution memory of a task 906 -> 403 MB; with hot keys, at 1 GB of input CPU 801 -> 520 s, shuffle 2.06 -> 1.57 GB, spill 0.39 -> 0.00 GB, read 1.04 -> 1.06 GB, longest task 63 -> 3 s, peak JVM execution memory of a task 940 -> 101 MB.

@@ -1,19 +1,21 @@
 """Column profiling: nulls, redundancy, pruning, partition keys, value profiles.
 
 Each profile is one or two aggregations over the whole table, however many
-columns it has; only results whose size depends on the number of columns
-(never on the number of rows) reach the driver.
+columns it has, except the value profile, which counts each column by itself.
+Only results whose size depends on the number of columns (never on the number
+of rows) reach the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from layerkit.functions.text import as_text, same_value
+from layerkit.functions.text import as_text, same_value, utc_text
 
 
 def _comparable(dt: T.DataType) -> bool:
@@ -181,44 +183,31 @@ def rank_partition_keys(df: DataFrame, candidates: Sequence[str], max_share: flo
             .select("column_name", "n_partitions", "max_rows", "top_share", "eligible", "chosen"))
 
 
+def _value_profile(df: DataFrame, field: T.StructField) -> DataFrame:
+    """One row: the profile of a single column."""
+    c = F.col(f"`{field.name}`")
+    timed = isinstance(field.dataType, T.TimestampType)
+    value = F.unix_micros(c) if timed else c.cast("string")
+    counts = (df.select(value.alias("value")).where(F.col("value").isNotNull())
+              .groupBy("value").agg(F.count(F.lit(1)).alias("n")))
+    shown = utc_text(F.timestamp_micros("value")) if timed else F.col("value")
+    length = F.char_length("value") if isinstance(field.dataType, T.StringType) else F.lit(None).cast("int")
+    return (counts.agg(F.count(F.lit(1)).alias("n_distinct"),
+                       F.min(length).alias("min_length"), F.max(length).alias("max_length"),
+                       F.min(F.struct((-F.col("n")).alias("neg_n"), shown.alias("shown"))).alias("_top"))
+            .select(F.lit(field.name).alias("column_name"), "n_distinct", "min_length", "max_length",
+                    F.col("_top.shown").alias("top_value"), F.coalesce(-F.col("_top.neg_n"), F.lit(0)).cast("bigint").alias("top_count")))
+
+
 def column_value_profile(df: DataFrame) -> DataFrame:
     """Per column: exact distinct count, text lengths and the most frequent value.
 
-    Columns are unpivoted to (column, value-as-text) pairs and counted per
-    pair with a hash aggregation (only fixed-size counters per group), then
-    reduced per column over the distinct values. Timestamps are grouped by
-    their exact instant and shown in UTC to the second.
+    Values are counted with a hash aggregation for each column, then reduced to
+    a row without sorting them. So a task holds the distinct values of one column,
+    not of all, and columnar files are still read once, column by column.
+    Timestamps are grouped by their exact instant and shown in UTC to the second.
     """
-    from layerkit.functions.text import utc_text
-
-    spark = df.sparkSession
-    parts = []
-    for i, f in enumerate(df.schema.fields):
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, T.TimestampType):
-            kind, key = "timestamp", F.unix_micros(c).cast("string")
-        else:
-            kind, key = ("string" if isinstance(f.dataType, T.StringType) else "other"), c.cast("string")
-        parts.append(F.struct(F.lit(i + 1).alias("position"), F.lit(kind).alias("kind"), key.alias("key")))
-    long = df.select(F.explode(F.array(*parts)).alias("_p")).select("_p.*").where(F.col("key").isNotNull())
-    per_value = long.groupBy("position", "kind", "key").agg(F.count(F.lit(1)).alias("n"))
-    display = F.when(F.col("kind") == "timestamp", utc_text(F.timestamp_micros(F.col("key").cast("long")))) \
-               .otherwise(F.col("key"))
-    length = F.when(F.col("kind") == "string", F.char_length("key"))
-    per_column = (per_value.select("position", "n", display.alias("display"), length.alias("len"))
-                  .groupBy("position").agg(
-                      F.count(F.lit(1)).alias("n_distinct"),
-                      F.min("len").alias("min_length"), F.max("len").alias("max_length"),
-                      F.min_by(F.struct("display", "n"), F.struct((-F.col("n")).alias("neg_n"), F.col("display")))
-                      .alias("_top")))
-    names = spark.createDataFrame([(i + 1, f.name) for i, f in enumerate(df.schema.fields)],
-                                  "position int, column_name string")
-    return (names.join(per_column, "position", "left")
-            .select("column_name",
-                    F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
-                    F.col("min_length").cast("int"), F.col("max_length").cast("int"),
-                    F.col("_top.display").alias("top_value"),
-                    F.coalesce(F.col("_top.n"), F.lit(0)).cast("bigint").alias("top_count")))
+    return reduce(DataFrame.unionByName, [_value_profile(df, f) for f in df.schema.fields])
 
 
 def approx_distinct_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
